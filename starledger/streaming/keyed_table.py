@@ -1,0 +1,43 @@
+"""A keyed table upserted by streaming micro-batches.
+
+Each micro-batch writes only the rows it changed, into a folder named after
+its batch id; the table's current content is, per key, the row of the
+highest batch id. Writing a batch is O(batch), and a replayed batch (after a
+restart from the checkpoint) overwrites its own folder with the same rows,
+so replays change nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+_BATCH = "batch_id"
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = keys
+        self.schema = schema
+        self.values = [f.name for f in schema.fields if f.name not in keys]
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        """Record the changed rows of one micro-batch (idempotent per id)."""
+        rows = batch.select([f.name for f in self.schema.fields])
+        rows.write.mode("overwrite").parquet(f"{self.path}/{_BATCH}={batch_id}")
+
+    def read(self) -> DataFrame:
+        """Current rows: for every key, the newest recorded value."""
+        log_schema = T.StructType([*self.schema.fields, T.StructField(_BATCH, T.LongType())])
+        try:
+            log = self.spark.read.schema(log_schema).parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema)
+        newest = F.max(F.struct(F.col(_BATCH), *[F.col(v) for v in self.values])).alias("_newest")
+        return log.groupBy(*self.keys).agg(newest).select(
+            *self.keys, *[F.col("_newest").getField(v).alias(v) for v in self.values]
+        )
