@@ -49,14 +49,24 @@ def _text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
-    """Headered CSV, bound by header name and cast from text."""
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    multi_line: bool = False,
+    null_token: str | None = None,
+) -> DataFrame:
+    """Headered CSV, bound by header name and cast from text.
+
+    An unquoted empty field is null and a quoted one ("") the empty string;
+    ``null_token`` names a further spelling of null (such as ``\\N``).
+    """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", _CSV_NULL_SENTINEL)
+        .option("nullValue", null_token or _CSV_NULL_SENTINEL)
         .option("multiLine", multi_line)
         .csv(path)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starledger.sources.readers import TEXT_TIMESTAMP_FORMAT, read_table
+from starledger.sources.readers import TEXT_TIMESTAMP_FORMAT, read_csv, read_table
 
 WRITE_FORMATS = ("csv", "parquet", "json", "orc")
 
@@ -34,15 +34,23 @@ def _text_ready(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
-def _writer_options(fmt: str) -> dict[str, str]:
+# A one-column CSV row holding null would be a blank line, which CSV readers
+# skip, so one-column tables spell null with this conventional marker.
+SINGLE_COLUMN_NULL = "\\N"
+
+
+def _writer_options(fmt: str, n_columns: int = 2) -> dict[str, str]:
     if fmt == "csv":
         # Null is an unquoted empty field, "" a quoted one; white space is data.
-        return {
+        options = {
             "header": "true",
             "timestampNTZFormat": TEXT_TIMESTAMP_FORMAT,
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
         }
+        if n_columns == 1:
+            options["nullValue"] = SINGLE_COLUMN_NULL
+        return options
     if fmt == "json":
         return {"timestampNTZFormat": TEXT_TIMESTAMP_FORMAT}
     return {}
@@ -84,7 +92,7 @@ def save_table(
         # tasks by the sort key, and leaves files with disjoint key ranges.
         keys = [*partition_by, *sort_by]
         out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    writer = out.write.format(fmt).mode("overwrite").options(**_writer_options(fmt))
+    writer = out.write.format(fmt).mode("overwrite").options(**_writer_options(fmt, len(df.columns)))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if replace == "partitions":
@@ -96,8 +104,8 @@ def save_table(
 def read_saved(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read back a table written by :func:`save_table` with its declared types."""
     check_format(fmt)
-    if fmt == "orc":
-        return read_table(spark, path, schema, "orc")
+    if fmt == "csv" and len(schema.fields) == 1:
+        return read_csv(spark, path, schema, null_token=SINGLE_COLUMN_NULL)
     return read_table(spark, path, schema, fmt)
 
 
