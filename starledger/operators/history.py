@@ -54,8 +54,13 @@ def intervals_from_events(events: DataFrame) -> DataFrame:
 def user_level_intervals(user_levels: DataFrame) -> DataFrame:
     """Level validity intervals per account and jurisdiction; the current
     level has a null ``valid_to``. Intervals never overlap and each
-    ``valid_to`` equals the next ``valid_from``."""
-    return intervals_from_events(level_events(user_levels))
+    ``valid_to`` equals the next ``valid_from``.
+
+    One shuffle: hashing on (account, jurisdiction) already co-locates
+    identical events for the deduplication and every event of a window
+    partition, so neither needs its own exchange.
+    """
+    return intervals_from_events(level_events(user_levels.repartition(*LEVEL_KEYS)))
 
 
 def latest_user_level(user_levels: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +33,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else None.
 
     The count stops after ``max_rows + 1`` rows, so a large side costs no
-    more than reading that many rows.
+    more than reading that many rows. The side is cached while it is
+    counted, so a small side that passes is not computed a second time by
+    the join; a side that fails is released.
     """
     if max_rows <= 0:
         return None
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else None
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return None
 
 
 def join_dimension(

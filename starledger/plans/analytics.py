@@ -479,8 +479,14 @@ def unknown_user_transactions(
         .where(F.col("user_id").isNotNull())
     )
     counts = rows.groupBy("feed", "user_id").agg(F.count(F.lit(1)).alias("row_count"))
-    known = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    return counts.join(known, "user_id", "left_anti").select("feed", "user_id", "row_count")
+    known = users.select("user_id").where(F.col("user_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
+    # A left join plus a null test rather than an anti join: Catalyst would
+    # push an anti join below the count, onto the raw (skewed) feed rows.
+    return (
+        counts.join(known, "user_id", "left")
+        .where(F.col("_known").isNull())
+        .select("feed", "user_id", "row_count")
+    )
 
 
 UNKNOWN_USER_TRANSACTIONS_SQL = """
@@ -664,7 +670,9 @@ def avg_deposit_by_level(
         .distinct()
         .join(_registered(users_dim), "user_id", "left_semi")
     )
-    per_account = _per_account_deposits(deposits_fact).join(qualifying, "user_id", "left_semi")
+    # An inner join with a distinct key set (not a semi join, which Catalyst
+    # would push below the per-account sums onto the raw deposit rows).
+    per_account = _per_account_deposits(deposits_fact).join(qualifying, "user_id", "inner")
     return per_account.agg(
         F.try_divide(F.sum("_sum").cast("double"), F.sum("_cnt")).alias("avg_deposit")
     )
@@ -751,3 +759,99 @@ WHERE d.tx_status = 'complete'
       AND (iv.valid_to IS NULL OR d.event_timestamp < iv.valid_to)
   )
 """
+
+
+# --------------------------------------------------------------------------
+# Balances, login failures and new depositors
+
+
+def account_currency_balances(deposits_fact: DataFrame, withdrawals_fact: DataFrame) -> DataFrame:
+    """Net ledger position per account and currency from completed money
+    movements: deposited, withdrawn and their difference (amounts as sent,
+    so reversals and zero amounts count as they are).
+
+    One tagged union and one aggregation; a hot account becomes one row per
+    currency per map task before the shuffle.
+    """
+    zero = F.lit(0).cast("decimal(30,8)")
+    rows = deposits_fact.select("user_id", "currency", "amount", F.lit(True).alias("_in")).unionByName(
+        withdrawals_fact.select("user_id", "currency", "amount", F.lit(False).alias("_in"))
+    )
+    sums = (
+        rows.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "currency")
+        .agg(
+            F.count_if(F.col("_in")).alias("deposit_count"),
+            F.count_if(~F.col("_in")).alias("withdrawal_count"),
+            F.coalesce(F.sum(F.when(F.col("_in"), F.col("amount"))), zero).alias("deposited"),
+            F.coalesce(F.sum(F.when(~F.col("_in"), F.col("amount"))), zero).alias("withdrawn"),
+        )
+    )
+    return sums.withColumn("balance", F.col("deposited") - F.col("withdrawn"))
+
+
+ACCOUNT_CURRENCY_BALANCES_SQL = """
+WITH t AS (
+  SELECT user_id, currency, amount, 1 AS is_in FROM deposits WHERE tx_status = 'complete'
+  UNION ALL
+  SELECT user_id, currency, amount, 0 FROM withdrawals WHERE tx_status = 'complete'
+)
+SELECT user_id, currency,
+       SUM(is_in) AS deposit_count,
+       SUM(1 - is_in) AS withdrawal_count,
+       COALESCE(SUM(CASE WHEN is_in = 1 THEN amount END), 0) AS deposited,
+       COALESCE(SUM(CASE WHEN is_in = 0 THEN amount END), 0) AS withdrawn,
+       COALESCE(SUM(CASE WHEN is_in = 1 THEN amount END), 0)
+         - COALESCE(SUM(CASE WHEN is_in = 0 THEN amount END), 0) AS balance
+FROM t WHERE user_id IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def login_failure_rate(login_events: DataFrame) -> DataFrame:
+    """Per day: login attempts (events named exactly 'login' or
+    'login_failed'), failures, their ratio, and the accounts that failed.
+    Days without attempts keep a row with a null rate."""
+    name = F.col("event_name")
+    failed = name == "login_failed"
+    return (
+        login_events.groupBy(event_date("event_timestamp").alias("activity_date"))
+        .agg(
+            F.count_if(name.isin("login", "login_failed")).alias("attempts"),
+            F.count_if(failed).alias("failures"),
+            F.count_distinct(F.when(failed, F.col("user_id"))).alias("failing_users"),
+        )
+        .withColumn("failure_rate", F.try_divide(F.col("failures").cast("double"), F.col("attempts")))
+        .select("activity_date", "attempts", "failures", "failure_rate", "failing_users")
+    )
+
+
+LOGIN_FAILURE_RATE_SQL = """
+SELECT CAST(event_timestamp AS DATE) AS activity_date,
+       COUNT(*) FILTER (WHERE event_name IN ('login', 'login_failed')) AS attempts,
+       COUNT(*) FILTER (WHERE event_name = 'login_failed') AS failures,
+       CAST(COUNT(*) FILTER (WHERE event_name = 'login_failed') AS DOUBLE)
+         / NULLIF(COUNT(*) FILTER (WHERE event_name IN ('login', 'login_failed')), 0) AS failure_rate,
+       COUNT(DISTINCT CASE WHEN event_name = 'login_failed' THEN user_id END) AS failing_users
+FROM login_events GROUP BY 1
+"""
+
+
+def new_depositors(deposits_fact: DataFrame) -> DataFrame:
+    """Accounts whose first completed deposit fell on each day."""
+    firsts = (
+        deposits_fact.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
+        .groupBy("user_id")
+        .agg(F.min("event_timestamp").alias("_first"))
+    )
+    return firsts.groupBy(event_date("_first").alias("first_deposit_date")).agg(
+        F.count(F.lit(1)).alias("new_depositors")
+    )
+
+
+NEW_DEPOSITORS_SQL = """
+SELECT CAST(first_ts AS DATE) AS first_deposit_date, COUNT(*) AS new_depositors
+FROM (SELECT user_id, MIN(event_timestamp) AS first_ts FROM deposits
+      WHERE tx_status = 'complete' AND user_id IS NOT NULL AND event_timestamp IS NOT NULL
+      GROUP BY user_id) f
+GROUP BY 1
+"""

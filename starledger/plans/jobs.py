@@ -296,6 +296,18 @@ def avg_deposit_by_level_asof(
     )
 
 
+def account_currency_balances(spark: SparkSession, root: str) -> DataFrame:
+    return qa.account_currency_balances(_fact_deposits(spark, root), _fact_withdrawals(spark, root))
+
+
+def login_failure_rate(spark: SparkSession, root: str) -> DataFrame:
+    return qa.login_failure_rate(_read(spark, root, "login_events"))
+
+
+def new_depositors(spark: SparkSession, root: str) -> DataFrame:
+    return qa.new_depositors(_fact_deposits(spark, root))
+
+
 # --------------------------------------------------------------------------
 # Loading and quality
 

@@ -31,40 +31,36 @@ LOAD_FEEDS_SQL = "\nUNION ALL\n".join(
 
 
 def _feed_quality(name: str, feed: DataFrame, known: DataFrame) -> DataFrame:
-    """Quality counts of one feed.
+    """Quality counts of one feed in one scan.
 
-    Identical rows are first collapsed with their multiplicity (a partial
-    aggregation, so repeats and hot accounts shrink map-side); every count
-    is then a sum over that table, and the unknown-account check joins one
-    row per account.
+    Identical rows are collapsed with their multiplicity, then folded to one
+    row per account (both partial aggregations, so repeats and a hot account
+    shrink map-side). Only then is each account looked up among the known
+    ids, with a left join that Catalyst keeps above the aggregations; a final
+    global aggregate sums the per-account counts.
     """
     grouped = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_n"))
     n = F.col("_n")
-    totals = grouped.agg(
-        F.sum(n).alias("row_count"),
-        F.sum(F.when(F.col("user_id").isNull(), n).otherwise(0)).alias("null_user_rows"),
-        F.sum(F.when(F.col("event_timestamp").isNull(), n).otherwise(0)).alias("null_time_rows"),
-        (F.sum(n) - F.count(F.lit(1))).alias("repeated_rows"),
-        F.lit(0).cast("bigint").alias("unknown_user_rows"),
+    per_account = grouped.groupBy("user_id").agg(
+        F.sum(n).alias("_rows"),
+        F.count(F.lit(1)).alias("_distinct"),
+        F.sum(F.when(F.col("event_timestamp").isNull(), n).otherwise(0)).alias("_null_time"),
     )
-    unknown = (
-        grouped.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.sum(n).alias("_n"))
-        .join(known, "user_id", "left_anti")
-        .agg(
-            F.lit(0).cast("bigint").alias("row_count"),
-            F.lit(0).cast("bigint").alias("null_user_rows"),
-            F.lit(0).cast("bigint").alias("null_time_rows"),
-            F.lit(0).cast("bigint").alias("repeated_rows"),
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("unknown_user_rows"),
-        )
-    )
-    metrics = ["row_count", "null_user_rows", "null_time_rows", "repeated_rows", "unknown_user_rows"]
-    return (
-        totals.unionByName(unknown)
-        .agg(*[F.sum(m).cast("bigint").alias(m) for m in metrics])
-        .select(F.lit(name).alias("feed_name"), *metrics)
+    flagged = per_account.join(known.withColumn("_known", F.lit(True)), "user_id", "left")
+    rows = F.col("_rows")
+    unknown = F.col("user_id").isNotNull() & F.col("_known").isNull()
+    return flagged.agg(
+        F.sum(rows).alias("row_count"),
+        F.sum(F.when(F.col("user_id").isNull(), rows).otherwise(0)).alias("null_user_rows"),
+        F.sum("_null_time").alias("null_time_rows"),
+        (F.sum(rows) - F.sum("_distinct")).alias("repeated_rows"),
+        F.sum(F.when(unknown, rows).otherwise(0)).alias("unknown_user_rows"),
+    ).select(
+        F.lit(name).alias("feed_name"),
+        *[
+            F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m)
+            for m in ("row_count", "null_user_rows", "null_time_rows", "repeated_rows", "unknown_user_rows")
+        ],
     )
 
 

@@ -42,6 +42,9 @@ QUERIES = {
     "weekday_deposit_totals": (jobs.weekday_deposit_totals, jobs.WEEKDAY_DEPOSIT_TOTALS_SQL),
     "unknown_user_transactions": (jobs.unknown_user_transactions, qa.UNKNOWN_USER_TRANSACTIONS_SQL),
     "avg_deposit_by_currency": (jobs.avg_deposit_by_currency, qa.AVG_DEPOSIT_BY_CURRENCY_SQL),
+    "account_currency_balances": (jobs.account_currency_balances, qa.ACCOUNT_CURRENCY_BALANCES_SQL),
+    "login_failure_rate": (jobs.login_failure_rate, qa.LOGIN_FAILURE_RATE_SQL),
+    "new_depositors": (jobs.new_depositors, qa.NEW_DEPOSITORS_SQL),
     "dim_users": (jobs.dim_users, dims.DIM_USERS_SQL),
     "dim_user_levels": (jobs.dim_user_levels, dims.DIM_USER_LEVELS_SQL),
     "dim_products": (jobs.dim_products, dims.DIM_PRODUCTS_SQL),
