@@ -22,7 +22,7 @@ CALENDAR_ANCHOR = dt.date(2019, 1, 1)
 CALENDAR_START = dt.date(2019, 1, 2)
 CALENDAR_END = dt.date(2024, 6, 22)
 
-# The catalogues are small by contract; this bound is checked before a broadcast.
+# Catalogues list products and regulated entities; this bound is checked before a broadcast.
 CATALOGUE_MAX_ROWS = 100_000
 
 
@@ -118,7 +118,7 @@ def product_jurisdiction(products: DataFrame, jurisdictions: DataFrame) -> DataF
     )
 
 
-# Reference answers in SQL over the raw feeds (DuckDB dialect), used by tests.
+# Expected answers in SQL over the raw feeds (DuckDB dialect), used by tests.
 
 # The currency key in SQL: first 15 hex digits of md5(code) as a number.
 CURRENCY_KEY_SQL = "CAST(('0x' || substr(md5({code}), 1, 15)) AS BIGINT)"

@@ -173,7 +173,7 @@ def with_activity_ids(activity: DataFrame) -> DataFrame:
     )
 
 
-# Reference answers in SQL over the raw feeds (DuckDB dialect), used by tests.
+# Expected answers in SQL over the raw feeds (DuckDB dialect), used by tests.
 
 _KEY = "CAST(('0x' || substr(md5(currency), 1, 15)) AS BIGINT)"
 

@@ -5,7 +5,7 @@ Beside each one is ``<NAME>_SQL``: the same question in standard SQL over
 the raw feeds (tables ``users``, ``user_levels``, ``deposits``,
 ``withdrawals``, ``login_events``, ``products``, ``jurisdictions``), written
 independently of the DataFrame plan. It runs on DuckDB and serves as the
-reference answer in tests; its parameters are the defaults.
+expected answer in tests; its parameters are the defaults.
 
 Scale notes: every query that meets a feed on ``user_id`` aggregates the feed
 per account first, so a hot account shrinks to one row per map task before

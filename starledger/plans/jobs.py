@@ -432,7 +432,7 @@ def streaming_last_login(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference answers in SQL over the raw feeds (DuckDB dialect) for the jobs
+# Expected answers in SQL over the raw feeds (DuckDB dialect) for the jobs
 # above whose result SQL can state; used by tests.
 
 PRODUCTS_AVAILABLE_ON_DATE_SQL = f"""

@@ -12,10 +12,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from starledger.functions.calendar import as_date, dated_segment
 from starledger.operators.dimensions import (
@@ -92,7 +94,7 @@ def snapshot_state(spark: SparkSession, output_root: str, logical_date: str | dt
         rows = spark.read.schema("logical_date string, state string, run_id string").json(
             f"{folder}/{STATUS_MARKER}"
         ).collect()
-    except Exception:
+    except AnalysisException:
         return None
     return rows[0]["state"] if rows else None
 
@@ -103,15 +105,24 @@ def write_snapshot(
     output_root: str,
     logical_date: str | dt.date,
     fmt: str = "parquet",
+    parallel_writes: int = 4,
 ) -> str:
-    """Write all tables of one logical date, marker last; returns the folder."""
+    """Write all tables of one logical date, marker last; returns the folder.
+
+    The ten writes are independent jobs, submitted together so that small
+    dimensions do not wait behind the large facts; the scheduler shares the
+    executors among them. Any failed write fails the snapshot, which then
+    stays marked ``building``.
+    """
     check_format(fmt)
     day = as_date(logical_date)
     folder = snapshot_folder(output_root, day)
     run_id = uuid.uuid4().hex
     _set_status(spark, folder, day, "building", run_id)
-    for name in STAR_TABLES:
-        save_table(tables[name], f"{folder}/{name}", fmt)
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        futures = [pool.submit(save_table, tables[name], f"{folder}/{name}", fmt) for name in STAR_TABLES]
+        for future in futures:
+            future.result()
     _set_status(spark, folder, day, "complete", run_id)
     return folder
 

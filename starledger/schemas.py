@@ -69,7 +69,7 @@ FEEDS: dict[str, T.StructType] = {
     "login_events": LOGIN_EVENTS,
 }
 
-# The two reference catalogues, which never grow with the feeds.
+# The two catalogues, which never grow with the feeds.
 CATALOGUES: dict[str, T.StructType] = {
     "products": PRODUCTS,
     "jurisdictions": JURISDICTIONS,

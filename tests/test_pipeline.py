@@ -5,8 +5,10 @@ import os
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from edge_data import edge_feeds, write_edge_tables
 from helpers import bag_difference
 from starledger.operators import history
@@ -97,13 +99,9 @@ def test_level_merge_in_any_order_equals_batch_intervals(spark, workdir):
 
 
 def test_interval_law_on_dirty_levels(spark):
-    from conftest import data_dir
-
     levels = spark.read.parquet(f"{data_dir('odd')}/user_levels.parquet")
     iv = history.user_level_intervals(levels)
-    w = F.lead("valid_from").over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy("user_id", "jurisdiction").orderBy("valid_from")
-    )
+    w = F.lead("valid_from").over(Window.partitionBy("user_id", "jurisdiction").orderBy("valid_from"))
     broken = iv.withColumn("_next", w).where(
         (F.col("_next").isNotNull() & (F.col("valid_to") != F.col("_next")))
         | (F.col("_next").isNull() & F.col("valid_to").isNotNull())
