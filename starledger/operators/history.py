@@ -51,16 +51,60 @@ def intervals_from_events(events: DataFrame) -> DataFrame:
     )
 
 
-def user_level_intervals(user_levels: DataFrame) -> DataFrame:
+def user_level_intervals(
+    user_levels: DataFrame,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+) -> DataFrame:
     """Level validity intervals per account and jurisdiction; the current
     level has a null ``valid_to``. Intervals never overlap and each
     ``valid_to`` equals the next ``valid_from``.
 
-    One shuffle: hashing on (account, jurisdiction) already co-locates
+    Usually one shuffle: hashing on (account, jurisdiction) co-locates
     identical events for the deduplication and every event of a window
-    partition, so neither needs its own exchange.
+    partition, so neither needs its own exchange. When some account and
+    jurisdiction has more events than one task should take, the events are
+    range-partitioned by (account, jurisdiction, time) instead, which splits
+    that history across tasks (see :func:`next_in_group`).
     """
-    return intervals_from_events(level_events(user_levels.repartition(*LEVEL_KEYS)))
+    hot = hot_keys(user_levels, LEVEL_KEYS, rows_per_task, max_hot_keys)
+    if not hot.salts:
+        return intervals_from_events(level_events(user_levels.repartition(*LEVEL_KEYS)))
+    events = level_events(user_levels)
+    with_next = next_in_group(events, LEVEL_KEYS, ["event_timestamp", "level"], "event_timestamp", "valid_to")
+    return with_next.select(
+        "user_id", "jurisdiction", "level", F.col("event_timestamp").alias("valid_from"), "valid_to"
+    ).where(F.col("valid_to").isNull() | (F.col("valid_to") != F.col("valid_from")))
+
+
+def next_in_group(df: DataFrame, keys: list[str], order: list[str], value: str, out: str) -> DataFrame:
+    """``lead(value)`` over groups of ``keys`` ordered by ``order``, without
+    putting any group into a single task. Keys and order columns must be
+    non-null.
+
+    Rows are range-partitioned on (keys, order), so a large group spans
+    several consecutive partitions. ``lead`` runs within each (partition,
+    group); the last row of a group in a partition then takes the first row
+    of the next non-empty partition when that row continues the same group.
+    The boundary table has one row per partition, so it is broadcast.
+    """
+    ordered = [*keys, *order]
+    ranged = df.repartitionByRange(*ordered).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn(out, F.lead(value).over(Window.partitionBy("_part", *keys).orderBy(*order)))
+    # First row of each partition in (keys, order) order, fields by position.
+    first = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(ordered)], F.col(value).alias("_v"))
+    firsts = ranged.groupBy("_part").agg(F.min(first).alias("_first"))
+    boundary = firsts.select(
+        "_part", F.lead("_first").over(Window.orderBy("_part")).alias("_succ")
+    ).where(F.col("_succ").isNotNull())
+    same_group = F.lit(True)
+    for i, k in enumerate(keys):
+        same_group = same_group & (F.col("_succ").getField(f"_o{i}") == F.col(k))
+    patched = local.join(F.broadcast(boundary), "_part", "left").withColumn(
+        out,
+        F.when(F.col(out).isNull() & same_group, F.col("_succ").getField("_v")).otherwise(F.col(out)),
+    )
+    return patched.drop("_part", "_succ")
 
 
 def latest_user_level(user_levels: DataFrame) -> DataFrame:

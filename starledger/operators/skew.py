@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A side is broadcast only when it has at most this many rows.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -65,31 +66,38 @@ def join_dimension(
 class HotKeys:
     """Hot keys with the number of salted sub-keys each one is split into."""
 
-    key: str
-    salts: dict[str, int]
+    keys: list[str]
+    salts: dict[tuple, int]
+    schema: T.StructType
 
     def frame(self, spark) -> DataFrame:
-        rows = [(k, n) for k, n in self.salts.items()]
-        return spark.createDataFrame(rows, f"{self.key} string, _salts int")
+        """The hot keys as a small DataFrame (key columns plus ``_salts``)."""
+        schema = T.StructType([*self.schema.fields, T.StructField("_salts", T.IntegerType())])
+        return spark.createDataFrame([(*k, n) for k, n in self.salts.items()], schema)
 
 
 def hot_keys(
     df: DataFrame,
-    key: str,
+    keys: str | list[str],
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     max_keys: int = DEFAULT_MAX_HOT_KEYS,
     max_salts: int = DEFAULT_MAX_SALTS,
 ) -> HotKeys:
-    """Keys of ``df`` with more than ``rows_per_task`` rows.
+    """Key groups of ``df`` with more than ``rows_per_task`` rows.
 
     Counting is a partial aggregation, so even a hot key costs one row per
-    map task in the shuffle. At most ``max_keys`` keys (the largest) come
+    map task in the shuffle. At most ``max_keys`` groups (the largest) come
     back to the driver, which bounds what is later broadcast.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    counts = df.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     top = counts.where(F.col("_n") > rows_per_task).orderBy(F.col("_n").desc()).limit(max_keys).collect()
-    salts = {r[key]: min(max_salts, math.ceil(r["_n"] / rows_per_task)) for r in top}
-    return HotKeys(key, salts)
+    salts = {tuple(r[k] for k in keys): min(max_salts, math.ceil(r["_n"] / rows_per_task)) for r in top}
+    schema = T.StructType([df.schema[k] for k in keys])
+    return HotKeys(keys, salts, schema)
 
 
 def salt_rows(df: DataFrame, hot: DataFrame, key: str, spread_cols: list[str]) -> DataFrame:

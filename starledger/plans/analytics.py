@@ -569,10 +569,19 @@ FROM ranked WHERE rn = 1 GROUP BY 1, 2
 
 def level_transitions(intervals: DataFrame) -> DataFrame:
     """Monthly upgrades, downgrades and unchanged re-confirmations per
-    jurisdiction, comparing each interval with the one before it."""
-    prev = F.lag("level").over(Window.partitionBy("user_id", "jurisdiction").orderBy("valid_from"))
-    steps = intervals.select("jurisdiction", "valid_from", "level", prev.alias("_prev")).where(
-        F.col("_prev").isNotNull()
+    jurisdiction, comparing each interval with the one before it.
+
+    Intervals of an account and jurisdiction are contiguous, so the one
+    before an interval is the one whose ``valid_to`` equals its
+    ``valid_from``: an equi-join on (account, jurisdiction, instant), which
+    spreads even a very long history over many tasks, where a ``lag``
+    window would hold it in one.
+    """
+    before = intervals.where(F.col("valid_to").isNotNull()).select(
+        "user_id", "jurisdiction", F.col("valid_to").alias("valid_from"), F.col("level").alias("_prev")
+    )
+    steps = intervals.join(before, ["user_id", "jurisdiction", "valid_from"], "inner").select(
+        "jurisdiction", "valid_from", "level", "_prev"
     )
     direction = (
         F.when(F.col("level") > F.col("_prev"), "upgrade")

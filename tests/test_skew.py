@@ -28,10 +28,42 @@ def test_hot_keys_are_bounded(spark):
     hot = skew.hot_keys(logins, "user_id", rows_per_task=100, max_keys=3)
     assert 0 < len(hot.salts) <= 3
     top = logins.groupBy("user_id").count().orderBy("count", ascending=False).first()
-    assert hot.salts[top.user_id] == -(-top["count"] // 100)
+    assert hot.salts[(top.user_id,)] == -(-top["count"] // 100)
 
 
 def test_bounded_broadcast_checks_size(spark):
     small = spark.range(10)
     assert skew.bounded_broadcast(small, 10) is not None
     assert skew.bounded_broadcast(small, 9) is None
+
+
+def test_next_in_group_splits_a_huge_group_across_partitions(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    # One group of 3,000 events and a few small ones, made up for the test.
+    big = spark.range(3000).select(F.lit("hot").alias("user_id"), F.lit("MX").alias("jurisdiction"), F.col("id").alias("t"))
+    small = spark.range(40).select(
+        (F.col("id") % 7).cast("string").alias("user_id"), F.lit("US").alias("jurisdiction"), F.col("id").alias("t")
+    )
+    df = big.unionByName(small)
+    # Keep the small test partitions apart so the group really spans several.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spans = df.repartitionByRange("user_id", "jurisdiction", "t").where(F.col("user_id") == "hot")
+        assert spans.select(F.spark_partition_id()).distinct().count() > 2
+        got = history.next_in_group(df, ["user_id", "jurisdiction"], ["t"], "t", "nxt").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    expected = df.withColumn("nxt", F.lead("t").over(Window.partitionBy("user_id", "jurisdiction").orderBy("t")))
+    assert bag_difference(got, expected.collect()) is None
+
+
+def test_intervals_and_transitions_same_on_every_plan(spark):
+    from starledger.plans import analytics as qa
+
+    levels = spark.read.parquet(f"{data_dir('odd')}/user_levels.parquet")
+    plain = history.user_level_intervals(levels)
+    ranged = history.user_level_intervals(levels, rows_per_task=3)
+    assert bag_difference(ranged.collect(), plain.collect()) is None
+    assert bag_difference(qa.level_transitions(ranged).collect(), qa.level_transitions(plain).collect()) is None
