@@ -133,7 +133,10 @@ def currency_enrichment(
     """
     dim = currencies.select(F.col("currency_code").alias("currency"), "currency_id")
     base = fact.drop("currency_id") if "currency_id" in fact.columns else fact
-    return join_dimension(base, dim, "currency", "left", max_broadcast_rows).select(*base.columns, "currency_id")
+    # The dimension is distilled from whole feeds, so keep it between the
+    # size check and the join rather than deriving it twice.
+    joined = join_dimension(base, dim, "currency", "left", max_broadcast_rows, cache=True)
+    return joined.select(*base.columns, "currency_id")
 
 
 def calendar_enrichment(fact: DataFrame, calendar: DataFrame, date_col: str = "deposit_date") -> DataFrame:

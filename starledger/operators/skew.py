@@ -30,21 +30,25 @@ DEFAULT_MAX_HOT_KEYS = 1_000
 DEFAULT_MAX_SALTS = 1_024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame | None:
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, cache: bool = False
+) -> DataFrame | None:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else None.
 
     The count stops after ``max_rows + 1`` rows, so a large side costs no
-    more than reading that many rows. The side is cached while it is
-    counted, so a small side that passes is not computed a second time by
-    the join; a side that fails is released.
+    more than reading that many rows. With ``cache`` the side is kept while
+    it is counted, so a side that is expensive to derive (e.g. a dimension
+    distilled from whole feeds) is not computed again by the join; a side
+    that fails the bound is released.
     """
     if max_rows <= 0:
         return None
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.limit(max_rows + 1).count()
+    side = df.persist(StorageLevel.MEMORY_AND_DISK) if cache else df
+    n = side.limit(max_rows + 1).count()
     if n <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
+        return F.broadcast(side)
+    if cache:
+        side.unpersist()
     return None
 
 
@@ -54,11 +58,12 @@ def join_dimension(
     on: str | list[str] | Column,
     how: str = "left",
     max_rows: int = DEFAULT_BROADCAST_ROWS,
+    cache: bool = False,
 ) -> DataFrame:
     """Join a fact to a dimension, broadcasting the dimension only when its
     size is checked to be within ``max_rows``; otherwise a shuffle join,
     where adaptive execution splits skewed partitions."""
-    small = bounded_broadcast(dim, max_rows)
+    small = bounded_broadcast(dim, max_rows, cache)
     return fact.join(small if small is not None else dim, on, how)
 
 
