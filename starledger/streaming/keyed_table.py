@@ -5,6 +5,11 @@ its batch id; the table's current content is, per key, the row of the
 highest batch id. Writing a batch is O(batch), and a replayed batch (after a
 restart from the checkpoint) overwrites its own folder with the same rows,
 so replays change nothing.
+
+:meth:`KeyedTable.compact` folds the log into a base folder that covers every
+batch up to a given id; reads then take the newest base plus only the later
+batch folders (older ones are pruned by their ``batch_id``), so read cost
+stays proportional to the table, not to its history.
 """
 
 from __future__ import annotations
@@ -15,6 +20,8 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 _BATCH = "batch_id"
+_BASE = "_base"
+_UPTO = "upto"
 
 
 class KeyedTable:
@@ -30,14 +37,40 @@ class KeyedTable:
         rows = batch.select([f.name for f in self.schema.fields])
         rows.write.mode("overwrite").parquet(f"{self.path}/{_BATCH}={batch_id}")
 
+    def _read_or_none(self, path: str, schema: T.StructType) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException:
+            return None
+
+    def base_version(self) -> int | None:
+        """The batch id the newest compacted base covers, if any."""
+        schema = T.StructType([*self.schema.fields, T.StructField(_UPTO, T.LongType())])
+        bases = self._read_or_none(f"{self.path}/{_BASE}", schema)
+        if bases is None:
+            return None
+        return bases.agg(F.max(_UPTO)).first()[0]
+
     def read(self) -> DataFrame:
         """Current rows: for every key, the newest recorded value."""
+        upto = self.base_version()
         log_schema = T.StructType([*self.schema.fields, T.StructField(_BATCH, T.LongType())])
-        try:
-            log = self.spark.read.schema(log_schema).parquet(self.path)
-        except AnalysisException:
+        log = self._read_or_none(self.path, log_schema)
+        parts = []
+        if upto is not None:
+            base = self.spark.read.schema(self.schema).parquet(f"{self.path}/{_BASE}/{_UPTO}={upto}")
+            parts.append(base.withColumn(_BATCH, F.lit(upto).cast("long")))
+        if log is not None:
+            parts.append(log if upto is None else log.where(F.col(_BATCH) > upto))
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
+        entries = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         newest = F.max(F.struct(F.col(_BATCH), *[F.col(v) for v in self.values])).alias("_newest")
-        return log.groupBy(*self.keys).agg(newest).select(
+        return entries.groupBy(*self.keys).agg(newest).select(
             *self.keys, *[F.col("_newest").getField(v).alias(v) for v in self.values]
         )
+
+    def compact(self, upto: int) -> None:
+        """Write the current rows as the base covering batches up to ``upto``
+        (the newest batch id written so far). Safe to repeat."""
+        self.read().write.mode("overwrite").parquet(f"{self.path}/{_BASE}/{_UPTO}={upto}")
