@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from starledger.functions.calendar import as_date, event_date, month_start
 from starledger.operators.facts import activity_rows, is_complete
+from starledger.operators.dimensions import CATALOGUE_MAX_ROWS
 from starledger.operators.history import asof_join, latest_user_level
+from starledger.operators.skew import join_dimension
 
 MONEY_TYPES = ("deposit", "withdrawal")
 
@@ -864,3 +866,43 @@ FROM (SELECT user_id, MIN(event_timestamp) AS first_ts FROM deposits
       GROUP BY user_id) f
 GROUP BY 1
 """
+
+
+def local_currency_deposits(
+    deposits_fact: DataFrame, intervals: DataFrame, jurisdictions: DataFrame, **join_options
+) -> DataFrame:
+    """Completed deposits per month and jurisdiction the account held a level
+    in at the time, counting only deposits in that jurisdiction's local
+    settlement currency (several jurisdictions may share one, e.g. USD).
+
+    The as-of join is skew-aware (see :func:`asof_join`); the catalogue of
+    jurisdictions passes the broadcast bound and is joined on
+    (jurisdiction, currency).
+    """
+    matched = deposit_level_asof(deposits_fact, intervals, **join_options)
+    local = jurisdictions.select(
+        F.col("country_code").alias("jurisdiction"), F.col("currency").alias("local_currency")
+    )
+    joined = join_dimension(
+        matched,
+        local,
+        (matched["jurisdiction"] == local["jurisdiction"]) & (matched["currency"] == local["local_currency"]),
+        "inner",
+        CATALOGUE_MAX_ROWS,
+    )
+    return joined.groupBy(
+        month_start(matched["event_timestamp"]).alias("deposit_month"), matched["jurisdiction"], "local_currency"
+    ).agg(F.count(F.lit(1)).alias("deposit_count"), F.sum(matched["amount"]).alias("total_amount"))
+
+
+LOCAL_CURRENCY_DEPOSITS_SQL = f"""
+WITH {INTERVALS_CTE}
+SELECT CAST(date_trunc('month', d.event_timestamp) AS DATE) AS deposit_month, iv.jurisdiction,
+       j.currency AS local_currency, COUNT(*) AS deposit_count, SUM(d.amount) AS total_amount
+FROM deposits d
+JOIN iv ON iv.user_id = d.user_id AND iv.valid_from <= d.event_timestamp
+       AND (iv.valid_to IS NULL OR d.event_timestamp < iv.valid_to)
+JOIN jurisdictions j ON j.country_code = iv.jurisdiction AND j.currency = d.currency
+WHERE d.tx_status = 'complete'
+GROUP BY 1, 2, 3
+"""

@@ -296,6 +296,10 @@ def avg_deposit_by_level_asof(
     )
 
 
+def local_currency_deposits(spark: SparkSession, root: str) -> DataFrame:
+    return qa.local_currency_deposits(_fact_deposits(spark, root), _intervals(spark, root), _read(spark, root, "jurisdictions"))
+
+
 def account_currency_balances(spark: SparkSession, root: str) -> DataFrame:
     return qa.account_currency_balances(_fact_deposits(spark, root), _fact_withdrawals(spark, root))
 
