@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from starledger.functions.calendar import event_date
 from starledger.functions.keys import currency_key, row_fingerprint
-from starledger.operators.skew import DEFAULT_BROADCAST_ROWS, join_dimension
+from starledger.operators.skew import (
+    DEFAULT_BROADCAST_ROWS,
+    DEFAULT_COPIES_PER_TASK,
+    expand_copies,
+    join_dimension,
+)
 from starledger.schemas import AMOUNT_TYPE
 
 COMPLETE = "complete"
@@ -158,18 +163,19 @@ def with_row_ids(fact: DataFrame) -> DataFrame:
     return fact.select(F.monotonically_increasing_id().alias("row_id"), *fact.columns)
 
 
-def with_activity_ids(activity: DataFrame) -> DataFrame:
+def with_activity_ids(activity: DataFrame, copies_per_task: int = DEFAULT_COPIES_PER_TASK) -> DataFrame:
     """Add a reproducible unique ``activity_id``.
 
     Exact repeats are legitimate rows, so the id hashes the row's values
     together with its occurrence number among identical rows. Identical rows
     are first collapsed with a count (a partial aggregation, so repeats cost
     one shuffled row) and then regenerated with their occurrence numbers,
-    which makes the ids independent of partitioning and row order.
+    which makes the ids independent of partitioning and row order. A row
+    repeated very many times is regenerated in chunks spread over tasks.
     """
     cols = activity.columns
     counted = activity.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    numbered = counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_occurrence"))
+    numbered = expand_copies(counted, per_task=copies_per_task)
     return numbered.select(
         row_fingerprint(cols, F.col("_occurrence")).alias("activity_id"),
         *cols,

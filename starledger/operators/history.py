@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from starledger.operators.skew import (
     DEFAULT_BROADCAST_ROWS,
+    DEFAULT_COPIES_PER_TASK,
     DEFAULT_MAX_HOT_KEYS,
     DEFAULT_ROWS_PER_TASK,
     bounded_broadcast,
+    expand_copies,
     hot_keys,
     replicate_rows,
-    salt_rows,
 )
 
 LEVEL_KEYS = ["user_id", "jurisdiction"]
@@ -137,6 +138,7 @@ def asof_join(
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    copies_per_task: int = DEFAULT_COPIES_PER_TASK,
 ) -> DataFrame:
     """Pair each fact with every interval of its account that holds at the
     fact's instant (``valid_from <= ts < valid_to``, open end allowed): one
@@ -147,25 +149,44 @@ def asof_join(
     ``jurisdiction`` and ``level``.
 
     Plan: when the intervals fit the checked broadcast bound the facts are
-    never shuffled. Otherwise both sides shuffle on (account, salt): the few
-    accounts with more facts than one task should take are split into salted
-    sub-keys by a hash of each fact row, and their intervals (a handful per
-    account) are copied to every sub-key.
+    never shuffled. Otherwise accounts with more facts than one task should
+    take are found with a capped count. Other accounts take a plain shuffle
+    join on ``user_id``. A hot account's facts are first collapsed into
+    distinct rows with a copy count (so even one row repeated endlessly is a
+    single shuffled row), the distinct rows are spread over salted sub-keys
+    by a hash of their values, the account's few intervals are copied to
+    every sub-key, and after the join the copies are regenerated in bounded
+    chunks spread over tasks.
     """
     fact_cols = facts.columns
+    out_cols = [*fact_cols, "jurisdiction", "level"]
     facts = facts.where(F.col("user_id").isNotNull() & F.col(ts).isNotNull())
     ivals = intervals.select("user_id", "jurisdiction", "level", "valid_from", "valid_to")
     small = bounded_broadcast(ivals, broadcast_rows)
     if small is not None:
-        joined = facts.join(small, "user_id", "inner").where(_in_interval(ts))
-        return joined.select(*fact_cols, "jurisdiction", "level")
+        return facts.join(small, "user_id", "inner").where(_in_interval(ts)).select(*out_cols)
 
     hot = hot_keys(facts, "user_id", rows_per_task, max_hot_keys)
     if not hot.salts:
-        joined = facts.join(ivals, "user_id", "inner").where(_in_interval(ts))
-        return joined.select(*fact_cols, "jurisdiction", "level")
-    hot_df = hot.frame(facts.sparkSession)
-    salted_facts = salt_rows(facts, hot_df, "user_id", fact_cols)
-    salted_ivals = replicate_rows(ivals, hot_df, "user_id")
-    joined = salted_facts.join(salted_ivals, ["user_id", "_salt"], "inner").where(_in_interval(ts))
-    return joined.select(*fact_cols, "jurisdiction", "level")
+        return facts.join(ivals, "user_id", "inner").where(_in_interval(ts)).select(*out_cols)
+
+    hot_df = F.broadcast(hot.frame(facts.sparkSession))
+    tagged = facts.join(hot_df, "user_id", "left")
+    cold = tagged.where(F.col("_salts").isNull()).drop("_salts")
+    cold_joined = cold.join(ivals, "user_id", "inner").where(_in_interval(ts)).select(*out_cols)
+
+    distinct_hot = (
+        tagged.where(F.col("_salts").isNotNull())
+        .groupBy(*fact_cols, "_salts")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in fact_cols]), F.col("_salts")))
+        .drop("_salts")
+    )
+    hot_ivals = replicate_rows(ivals.join(hot_df.select("user_id"), "user_id", "left_semi"), hot_df, "user_id")
+    hot_joined = (
+        distinct_hot.join(hot_ivals, ["user_id", "_salt"], "inner")
+        .where(_in_interval(ts))
+        .select(*out_cols, "_copies")
+    )
+    expanded = expand_copies(hot_joined, per_task=copies_per_task).select(*out_cols)
+    return cold_joined.unionByName(expanded)

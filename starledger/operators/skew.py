@@ -7,7 +7,11 @@ One account can hold a large share of every feed, so a plain shuffle join on
   a row bound; beyond the bound the caller takes a shuffle plan.
 * :func:`hot_keys` finds the few keys whose row count exceeds a per-task
   budget, with a proven bound on how many keys it returns, so the caller can
-  salt exactly those keys.
+  salt exactly those keys (:func:`replicate_rows` copies the small side to
+  every salt).
+* :func:`expand_copies` regenerates rows that were collapsed into a copy
+  count, in bounded chunks spread over tasks, so a group of identical rows
+  never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ DEFAULT_ROWS_PER_TASK = 1_000_000
 DEFAULT_MAX_HOT_KEYS = 1_000
 # A hot key is split into at most this many salted sub-keys.
 DEFAULT_MAX_SALTS = 1_024
+# Copies of one row regenerated by one task at most.
+DEFAULT_COPIES_PER_TASK = 100_000
 
 
 def bounded_broadcast(
@@ -105,20 +111,6 @@ def hot_keys(
     return HotKeys(keys, salts, schema)
 
 
-def salt_rows(df: DataFrame, hot: DataFrame, key: str, spread_cols: list[str]) -> DataFrame:
-    """Give each row of a hot key a deterministic salt in ``[0, salts)``.
-
-    The salt is a hash of the row's own values, so a retried task assigns
-    the same salt (unlike ``rand()``); cold keys get salt 0.
-    """
-    spread = F.xxhash64(*[F.col(c) for c in spread_cols])
-    return (
-        df.join(F.broadcast(hot), key, "left")
-        .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(spread, F.col("_salts"))))
-        .drop("_salts")
-    )
-
-
 def replicate_rows(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     """Copy each row of a hot key once per salt so every salted sub-key
     finds its partners; cold rows keep one copy with salt 0."""
@@ -127,3 +119,35 @@ def replicate_rows(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
         .drop("_salts")
     )
+
+
+def expand_copies(
+    df: DataFrame,
+    copies: str = "_copies",
+    occurrence: str = "_occurrence",
+    per_task: int = DEFAULT_COPIES_PER_TASK,
+) -> DataFrame:
+    """Turn rows carrying a copy count back into that many rows, numbered
+    1..n in ``occurrence``.
+
+    Rows with at most ``per_task`` copies are expanded where they are. A row
+    with more is first cut into chunks of ``per_task`` copies, and the chunks
+    are spread over tasks (with an explicit partition count, so adaptive
+    execution cannot fold the small chunk table back into one task) before
+    each chunk is expanded: no task ever builds or emits one huge group.
+    """
+    cols = [c for c in df.columns if c != copies]
+    n = F.col(copies)
+    few = df.where(n <= per_task).select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), n)).alias(occurrence))
+    chunk = F.col("_chunk")
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    many = (
+        df.where(n > per_task)
+        .select(*cols, copies, F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / per_task))).alias("_chunk"))
+        .repartition(tasks, "_chunk", *cols)
+        .select(
+            *cols,
+            F.explode(F.sequence(chunk * per_task + 1, F.least((chunk + 1) * per_task, n))).alias(occurrence),
+        )
+    )
+    return few.unionByName(many)

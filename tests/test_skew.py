@@ -67,3 +67,48 @@ def test_intervals_and_transitions_same_on_every_plan(spark):
     ranged = history.user_level_intervals(levels, rows_per_task=3)
     assert bag_difference(ranged.collect(), plain.collect()) is None
     assert bag_difference(qa.level_transitions(ranged).collect(), qa.level_transitions(plain).collect()) is None
+
+
+def test_expand_copies_spreads_a_huge_group(spark):
+    from pyspark.sql import functions as F
+
+    rows = spark.createDataFrame([("x", 10_000), ("y", 3), ("z", 1)], "k string, _copies long")
+    out = skew.expand_copies(rows, per_task=700)
+    got = out.groupBy("k").agg(F.count("*").alias("n"), F.min("_occurrence").alias("lo"), F.max("_occurrence").alias("hi"))
+    assert {(r.k, r.n, r.lo, r.hi) for r in got.collect()} == {("x", 10_000, 1, 10_000), ("y", 3, 1, 3), ("z", 1, 1, 1)}
+    assert out.where("k = 'x'").select("_occurrence").distinct().count() == 10_000
+    tasks = out.where("k = 'x'").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert tasks > 1
+
+
+def test_salted_asof_join_with_a_huge_group_of_copies(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from starledger import schemas
+
+    folder = data_dir("odd")
+    fd = facts.fact_deposits(spark.read.parquet(f"{folder}/deposits.parquet"))
+    iv = history.user_level_intervals(spark.read.parquet(f"{folder}/user_levels.parquet"))
+    account = iv.where("valid_to IS NULL").first()
+    # One made-up deposit repeated 4,000 times for an account with levels.
+    copy = (account.user_id, dt.datetime(2030, 1, 1), Decimal("1.5"), "USD", "complete")
+    extra = facts.fact_deposits(spark.createDataFrame([copy] * 4000, schemas.TRANSACTIONS))
+    many = fd.unionByName(extra)
+    expected = qa.deposit_level_asof(many, iv).collect()
+    salted = qa.deposit_level_asof(many, iv, broadcast_rows=0, rows_per_task=300, copies_per_task=250).collect()
+    assert len(expected) >= 4000
+    assert bag_difference(salted, expected) is None
+
+
+def test_activity_ids_with_chunked_copies(spark):
+    folder = data_dir("odd")
+    activity = facts.fact_user_activity(
+        spark.read.parquet(f"{folder}/deposits.parquet"),
+        spark.read.parquet(f"{folder}/withdrawals.parquet"),
+        spark.read.parquet(f"{folder}/login_events.parquet"),
+    )
+    plain = {r.activity_id for r in facts.with_activity_ids(activity).select("activity_id").collect()}
+    chunked = facts.with_activity_ids(activity, copies_per_task=1).select("activity_id").collect()
+    assert len(chunked) == activity.count() == len(plain)
+    assert {r.activity_id for r in chunked} == plain
