@@ -65,6 +65,7 @@ def save_table(
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
     replace: str = "all",
+    cluster: bool | None = None,
 ) -> str:
     """Write ``df`` to ``path``, replacing what was there.
 
@@ -74,6 +75,15 @@ def save_table(
     within each file. ``single_file`` funnels the final write through one
     task, so keep it for extracts that really need one file. Write errors
     propagate to the caller.
+
+    Partitioned and sorted writes sort each task's rows locally and need no
+    shuffle, so no task writes more than its own input, however skewed the
+    partition values; with time-ordered feeds each task touches few
+    partitions. ``cluster=True`` instead range-partitions on the partition
+    and sort columns (plus a row hash, so a dominant key still splits) for
+    fewer, non-overlapping files, at the cost of a shuffle. The default
+    clusters only when the input has fewer partitions than the cluster has
+    cores, i.e. when it is too coarse to write in parallel.
     """
     check_format(fmt)
     if replace not in ("all", "partitions"):
@@ -88,10 +98,13 @@ def save_table(
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
     elif partition_by or sort_by:
-        # Range partitioning spreads a hot partition value over several
-        # tasks by the sort key, and leaves files with disjoint key ranges.
         keys = [*partition_by, *sort_by]
-        out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        if cluster is None:
+            cluster = out.rdd.getNumPartitions() < out.sparkSession.sparkContext.defaultParallelism
+        if cluster:
+            spread = F.xxhash64(*[F.col(c) for c in out.columns]).alias("_spread")
+            out = out.repartitionByRange(*keys, spread)
+        out = out.sortWithinPartitions(*keys)
     writer = out.write.format(fmt).mode("overwrite").options(**_writer_options(fmt, len(df.columns)))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
