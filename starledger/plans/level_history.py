@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from starledger.operators.history import INTERVAL_COLUMNS, LEVEL_KEYS, intervals_from_events, level_events
+from starledger.operators.history import INTERVAL_COLUMNS, LEVEL_KEYS, level_events, user_level_intervals
 
 INTERVAL_SCHEMA = (
     "user_id string, jurisdiction string, level int, valid_from timestamp_ntz, valid_to timestamp_ntz"
@@ -64,7 +64,7 @@ class LevelHistoryTable:
         stored_starts = current.join(touched, LEVEL_KEYS, "left_semi").select(
             "user_id", "jurisdiction", "level", F.col("valid_from").alias("event_timestamp")
         )
-        rebuilt = intervals_from_events(stored_starts.unionByName(events).distinct())
+        rebuilt = user_level_intervals(stored_starts.unionByName(events))
         kept = current.join(touched, LEVEL_KEYS, "left_anti")
         merged = kept.unionByName(rebuilt.select(*INTERVAL_COLUMNS))
 
