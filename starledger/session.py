@@ -24,6 +24,20 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+# Starting points for a large cluster over the full feeds: many initial
+# shuffle partitions, which adaptive execution coalesces toward the advisory
+# size, so no reducer holds more than a few hundred MB; input splits of the
+# same order; and a skew threshold above the advisory size, so only truly
+# oversized join partitions are split. Merge into ``conf`` of
+# :func:`create_session` and scale the partition count with the data.
+LARGE_CLUSTER_CONF: dict[str, str] = {
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+}
+
+
 def create_session(
     app_name: str = "starledger",
     master: str | None = None,
