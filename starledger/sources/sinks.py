@@ -7,6 +7,7 @@ replace only the partitions a write touches.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from starledger.sources.readers import TEXT_TIMESTAMP_FORMAT, read_csv, read_tab
 
 WRITE_FORMATS = ("csv", "parquet", "json", "orc")
 
+log = logging.getLogger(__name__)
+
 
 def check_format(fmt: str) -> str:
     """Reject an unknown format before anything is written."""
@@ -110,7 +113,11 @@ def save_table(
         writer = writer.partitionBy(*partition_by)
     if replace == "partitions":
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.save(path)
+    try:
+        writer.save(path)
+    except Exception:
+        log.exception("writing %s table to %s failed", fmt, path)
+        raise
     return path
 
 

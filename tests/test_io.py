@@ -157,3 +157,12 @@ def test_jdbc_round_trip(spark, tricky):
     sinks.write_jdbc(tricky, url, "T", props)
     back = sinks.read_jdbc(spark, url, "T", schemas.TRANSACTIONS, props)
     assert bag_difference(back.collect(), TRICKY) is None
+
+
+def test_write_errors_are_raised(tricky, workdir, caplog):
+    blocker = f"{workdir}/file"
+    with open(blocker, "w") as fh:
+        fh.write("a plain file where a folder should go")
+    with pytest.raises(Exception):
+        sinks.save_table(tricky, f"{blocker}/t", "parquet")
+    assert "failed" in caplog.text
