@@ -906,3 +906,66 @@ JOIN jurisdictions j ON j.country_code = iv.jurisdiction AND j.currency = d.curr
 WHERE d.tx_status = 'complete'
 GROUP BY 1, 2, 3
 """
+
+
+def level_upgrade_lag(deposits_fact: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Verification friction per jurisdiction: for accounts whose first
+    completed deposit was followed by a level upgrade there, how many such
+    accounts, and the mean and longest wait in days from that deposit to
+    the first upgrade after it.
+
+    An upgrade is an interval whose level is above the interval before it
+    (found by the contiguity equi-join, as in :func:`level_transitions`).
+    Both sides are reduced to a few rows per account before they meet.
+    """
+    before = intervals.where(F.col("valid_to").isNotNull()).select(
+        "user_id", "jurisdiction", F.col("valid_to").alias("valid_from"), F.col("level").alias("_prev")
+    )
+    upgrades = (
+        intervals.join(before, ["user_id", "jurisdiction", "valid_from"], "inner")
+        .where(F.col("level") > F.col("_prev"))
+        .select("user_id", "jurisdiction", "valid_from")
+    )
+    first = (
+        deposits_fact.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
+        .groupBy("user_id")
+        .agg(F.min("event_timestamp").alias("_first"))
+    )
+    waits = (
+        upgrades.join(first, "user_id", "inner")
+        .where(F.col("valid_from") > F.col("_first"))
+        .groupBy("user_id", "jurisdiction", "_first")
+        .agg(F.min("valid_from").alias("_upgraded"))
+        .select("jurisdiction", F.datediff(F.to_date("_upgraded"), F.to_date("_first")).alias("_days"))
+    )
+    return waits.groupBy("jurisdiction").agg(
+        F.count(F.lit(1)).alias("upgraded_accounts"),
+        F.avg("_days").alias("avg_lag_days"),
+        F.max("_days").alias("max_lag_days"),
+    )
+
+
+LEVEL_UPGRADE_LAG_SQL = f"""
+WITH {INTERVALS_CTE},
+t AS (
+  SELECT user_id, jurisdiction, valid_from, level,
+         LAG(level) OVER (PARTITION BY user_id, jurisdiction ORDER BY valid_from) AS prev
+  FROM iv
+),
+up AS (SELECT user_id, jurisdiction, valid_from FROM t WHERE prev IS NOT NULL AND level > prev),
+f AS (
+  SELECT user_id, MIN(event_timestamp) AS first_ts FROM deposits
+  WHERE tx_status = 'complete' AND user_id IS NOT NULL AND event_timestamp IS NOT NULL
+  GROUP BY user_id
+),
+w AS (
+  SELECT up.jurisdiction, f.first_ts, MIN(up.valid_from) AS upgraded
+  FROM up JOIN f ON f.user_id = up.user_id
+  WHERE up.valid_from > f.first_ts
+  GROUP BY up.user_id, up.jurisdiction, f.first_ts
+)
+SELECT jurisdiction, COUNT(*) AS upgraded_accounts,
+       AVG(CAST(upgraded AS DATE) - CAST(first_ts AS DATE)) AS avg_lag_days,
+       CAST(MAX(CAST(upgraded AS DATE) - CAST(first_ts AS DATE)) AS INTEGER) AS max_lag_days
+FROM w GROUP BY jurisdiction
+"""

@@ -300,6 +300,10 @@ def local_currency_deposits(spark: SparkSession, root: str) -> DataFrame:
     return qa.local_currency_deposits(_fact_deposits(spark, root), _intervals(spark, root), _read(spark, root, "jurisdictions"))
 
 
+def level_upgrade_lag(spark: SparkSession, root: str) -> DataFrame:
+    return qa.level_upgrade_lag(_fact_deposits(spark, root), _intervals(spark, root))
+
+
 def account_currency_balances(spark: SparkSession, root: str) -> DataFrame:
     return qa.account_currency_balances(_fact_deposits(spark, root), _fact_withdrawals(spark, root))
 

@@ -46,6 +46,7 @@ QUERIES = {
     "login_failure_rate": (jobs.login_failure_rate, qa.LOGIN_FAILURE_RATE_SQL),
     "new_depositors": (jobs.new_depositors, qa.NEW_DEPOSITORS_SQL),
     "local_currency_deposits": (jobs.local_currency_deposits, qa.LOCAL_CURRENCY_DEPOSITS_SQL),
+    "level_upgrade_lag": (jobs.level_upgrade_lag, qa.LEVEL_UPGRADE_LAG_SQL),
     "dim_users": (jobs.dim_users, dims.DIM_USERS_SQL),
     "dim_user_levels": (jobs.dim_user_levels, dims.DIM_USER_LEVELS_SQL),
     "dim_products": (jobs.dim_products, dims.DIM_PRODUCTS_SQL),
