@@ -24,8 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A side is broadcast only when it has at most this many rows.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# A side is broadcast only when it has at most this many rows: for the
+# widest side broadcast here (level intervals, ~80 bytes a row) about 40 MB
+# shipped to every executor, which stays cheap on a thousand executors.
+DEFAULT_BROADCAST_ROWS = 500_000
 # A key is hot when it has more rows than one task should handle.
 DEFAULT_ROWS_PER_TASK = 1_000_000
 # At most this many hot keys are salted; the list travels to every task.
