@@ -31,7 +31,7 @@ def test_hot_keys_are_bounded(spark):
     assert hot.salts[(top.user_id,)] == -(-top["count"] // 100)
 
 
-def test_bounded_broadcast_checks_size(spark):
+def test_bounded_broadcast_counts_before_broadcasting(spark):
     small = spark.range(10)
     assert skew.bounded_broadcast(small, 10) is not None
     assert skew.bounded_broadcast(small, 9) is None
