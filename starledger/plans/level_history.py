@@ -58,7 +58,8 @@ class LevelHistoryTable:
 
     def merge(self, batch: DataFrame) -> int:
         """Merge a batch of raw level events; returns the committed version."""
-        current = self.read()
+        latest = self.latest_version()
+        current = self.read(latest) if latest is not None else self.read()
         events = level_events(batch)
         touched = events.select(*LEVEL_KEYS).distinct()
         stored_starts = current.join(touched, LEVEL_KEYS, "left_semi").select(
@@ -68,7 +69,7 @@ class LevelHistoryTable:
         kept = current.join(touched, LEVEL_KEYS, "left_anti")
         merged = kept.unionByName(rebuilt.select(*INTERVAL_COLUMNS))
 
-        version = (self.latest_version() or 0) + 1
+        version = (latest or 0) + 1
         merged.write.mode("overwrite").parquet(self._version_path(version))
         commit = self.spark.createDataFrame([(version,)], "version int")
         commit.coalesce(1).write.mode("overwrite").json(f"{self.path}/{_COMMITS}/v{version:06d}")
