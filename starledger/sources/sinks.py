@@ -146,8 +146,12 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] |
 def read_jdbc(
     spark: SparkSession, url: str, table: str, schema: T.StructType, properties: dict[str, str] | None = None
 ) -> DataFrame:
-    """Read a JDBC table back with the declared column types."""
-    raw = spark.read.jdbc(url, table, properties=properties or {})
+    """Read a JDBC table back with the declared column types.
+
+    Database timestamps are read as wall-clock ``TIMESTAMP_NTZ`` values, so
+    the round trip does not depend on the session or JVM time zone.
+    """
+    raw = spark.read.jdbc(url, table, properties={"preferTimestampNTZ": "true", **(properties or {})})
     # Databases may upper-case identifiers; bind case-insensitively by name.
     by_lower = {c.lower(): c for c in raw.columns}
     return raw.select([F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -166,3 +166,16 @@ def test_write_errors_are_raised(tricky, workdir, caplog):
     with pytest.raises(Exception):
         sinks.save_table(tricky, f"{blocker}/t", "parquet")
     assert "failed" in caplog.text
+
+
+def test_jdbc_round_trip_ignores_session_time_zone(spark, tricky):
+    url = "jdbc:derby:memory:starledger_io_tz;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Mexico_City")
+    try:
+        sinks.write_jdbc(tricky, url, "T", props)
+        back = sinks.read_jdbc(spark, url, "T", schemas.TRANSACTIONS, props).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert bag_difference(back, TRICKY) is None
