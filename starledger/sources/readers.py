@@ -55,15 +55,19 @@ def read_csv(
     schema: T.StructType,
     multi_line: bool = False,
     null_token: str | None = None,
+    infer_types: bool = False,
 ) -> DataFrame:
     """Headered CSV, bound by header name and cast from text.
 
     An unquoted empty field is null and a quoted one ("") the empty string;
     ``null_token`` names a further spelling of null (such as ``\\N``).
+    ``infer_types`` adds Spark's type-inference pass over the file before
+    the cast to the declared types; it costs a full extra read and can turn
+    text such as ``007`` into ``7``, so it is off by default.
     """
     raw = (
         spark.read.option("header", True)
-        .option("inferSchema", False)
+        .option("inferSchema", infer_types)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", null_token or _CSV_NULL_SENTINEL)

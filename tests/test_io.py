@@ -179,3 +179,11 @@ def test_jdbc_round_trip_ignores_session_time_zone(spark, tricky):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert bag_difference(back, TRICKY) is None
+
+
+def test_csv_with_optional_type_inference(spark, workdir):
+    path = f"{workdir}/in.csv"
+    with open(path, "w") as fh:
+        fh.write("amount,user_id,event_timestamp,currency,tx_status\n2.5,u1,2024-01-02 03:04:05,USD,complete\n")
+    row = readers.read_csv(spark, path, schemas.TRANSACTIONS, infer_types=True).first()
+    assert row.amount == Decimal("2.5") and row.event_timestamp == dt.datetime(2024, 1, 2, 3, 4, 5)
