@@ -37,7 +37,7 @@ from starledger.sources.readers import (
     load_catalogues,
     load_feeds,
 )
-from starledger.sources.sinks import check_format, read_saved, save_table
+from starledger.sources.sinks import check_format, read_partitioned, read_saved, save_table
 
 # The ten tables of a snapshot, in build order.
 STAR_TABLES = (
@@ -55,6 +55,14 @@ STAR_TABLES = (
 
 STATUS_MARKER = "_STATUS"
 
+# Facts are stored partitioned by their day, so daily questions over a saved
+# snapshot read only the days they need.
+FACT_PARTITIONS = {
+    "FactDeposits": "deposit_date",
+    "FactWithdrawals": "withdrawal_date",
+    "FactUserActivity": "activity_date",
+}
+
 
 class SnapshotIncomplete(RuntimeError):
     """A snapshot was read before all of its tables were written."""
@@ -106,6 +114,7 @@ def write_snapshot(
     logical_date: str | dt.date,
     fmt: str = "parquet",
     parallel_writes: int = 4,
+    partition_facts: bool = True,
 ) -> str:
     """Write all tables of one logical date, marker last; returns the folder.
 
@@ -120,25 +129,40 @@ def write_snapshot(
     run_id = uuid.uuid4().hex
     _set_status(spark, folder, day, "building", run_id)
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-        futures = [pool.submit(save_table, tables[name], f"{folder}/{name}", fmt) for name in STAR_TABLES]
+        futures = [
+            pool.submit(save_table, tables[name], f"{folder}/{name}", fmt, partition_by=_partitions(name, partition_facts))
+            for name in STAR_TABLES
+        ]
         for future in futures:
             future.result()
     _set_status(spark, folder, day, "complete", run_id)
     return folder
 
 
+def _partitions(name: str, partition_facts: bool) -> list[str]:
+    return [FACT_PARTITIONS[name]] if partition_facts and name in FACT_PARTITIONS else []
+
+
 def read_snapshot(
     spark: SparkSession,
     tables: dict[str, DataFrame],
     output_root: str,
     logical_date: str | dt.date,
     fmt: str = "parquet",
+    partition_facts: bool = True,
 ) -> dict[str, DataFrame]:
     """Read a complete snapshot back with the built tables' schemas."""
     if snapshot_state(spark, output_root, logical_date) != "complete":
         raise SnapshotIncomplete(f"snapshot of {logical_date} under {output_root} is not complete")
     folder = snapshot_folder(output_root, logical_date)
-    return {name: read_saved(spark, f"{folder}/{name}", tables[name].schema, fmt) for name in STAR_TABLES}
+    saved = {}
+    for name in STAR_TABLES:
+        path, schema = f"{folder}/{name}", tables[name].schema
+        if _partitions(name, partition_facts):
+            saved[name] = read_partitioned(spark, path, schema, fmt)
+        else:
+            saved[name] = read_saved(spark, path, schema, fmt)
+    return saved
 
 
 def register_views(tables: dict[str, DataFrame]) -> None:

@@ -29,7 +29,7 @@ READ_FORMATS = ("parquet", "orc", "csv", "json")
 TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # The reader needs a null marker that no real field holds, so that an
 # unquoted empty field becomes null while "" stays the empty string.
-_CSV_NULL_SENTINEL = "\u0000"
+CSV_NULL_SENTINEL = "\u0000"
 
 
 class FeedError(ValueError):
@@ -70,7 +70,7 @@ def read_csv(
         .option("inferSchema", infer_types)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", null_token or _CSV_NULL_SENTINEL)
+        .option("nullValue", null_token or CSV_NULL_SENTINEL)
         .option("multiLine", multi_line)
         .csv(path)
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starledger.sources.readers import TEXT_TIMESTAMP_FORMAT, read_csv, read_table
+from starledger.sources.readers import CSV_NULL_SENTINEL, TEXT_TIMESTAMP_FORMAT, read_csv, read_table
 
 WRITE_FORMATS = ("csv", "parquet", "json", "orc")
 
@@ -132,9 +132,12 @@ def read_saved(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a partitioned table with a declared schema, partition columns
     included, so a filter on a partition column prunes directories."""
+    check_format(fmt)
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.options(**_writer_options("csv"))
+        reader = reader.options(**_writer_options("csv")).option("nullValue", CSV_NULL_SENTINEL)
+    elif fmt == "json":
+        reader = reader.options(**_writer_options("json"))
     return reader.load(path).select([f.name for f in schema.fields])
 
 
