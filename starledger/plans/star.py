@@ -55,8 +55,10 @@ STAR_TABLES = (
 
 STATUS_MARKER = "_STATUS"
 
-# Facts are stored partitioned by their day, so daily questions over a saved
-# snapshot read only the days they need.
+# Facts are stored sorted by their day within files, so a day filter over a
+# saved snapshot skips every row group outside that day by its min/max
+# statistics; ``partition_facts`` stores them in one folder per day instead
+# (directory pruning, at the price of a file per day per writing task).
 FACT_PARTITIONS = {
     "FactDeposits": "deposit_date",
     "FactWithdrawals": "withdrawal_date",
@@ -114,7 +116,7 @@ def write_snapshot(
     logical_date: str | dt.date,
     fmt: str = "parquet",
     parallel_writes: int = 4,
-    partition_facts: bool = True,
+    partition_facts: bool = False,
 ) -> str:
     """Write all tables of one logical date, marker last; returns the folder.
 
@@ -130,7 +132,14 @@ def write_snapshot(
     _set_status(spark, folder, day, "building", run_id)
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
         futures = [
-            pool.submit(save_table, tables[name], f"{folder}/{name}", fmt, partition_by=_partitions(name, partition_facts))
+            pool.submit(
+                save_table,
+                tables[name],
+                f"{folder}/{name}",
+                fmt,
+                partition_by=_partitions(name, partition_facts),
+                sort_by=[FACT_PARTITIONS[name]] if name in FACT_PARTITIONS and not partition_facts else [],
+            )
             for name in STAR_TABLES
         ]
         for future in futures:
@@ -149,7 +158,7 @@ def read_snapshot(
     output_root: str,
     logical_date: str | dt.date,
     fmt: str = "parquet",
-    partition_facts: bool = True,
+    partition_facts: bool = False,
 ) -> dict[str, DataFrame]:
     """Read a complete snapshot back with the built tables' schemas."""
     if snapshot_state(spark, output_root, logical_date) != "complete":
@@ -186,6 +195,7 @@ def build_star(
     logical_date: str | dt.date,
     fmt: str = "parquet",
     input_format: str = "parquet",
+    partition_facts: bool = False,
 ) -> DataFrame:
     """Build and save the star of one logical date from the drop in ``input_dir``.
 
@@ -197,8 +207,8 @@ def build_star(
     feeds = load_feeds(spark, input_dir, input_format)
     catalogues = load_catalogues(spark, input_dir, input_format)
     tables = build_tables(spark, feeds, catalogues)
-    write_snapshot(spark, tables, output_root, logical_date, fmt)
-    saved = read_snapshot(spark, tables, output_root, logical_date, fmt)
+    write_snapshot(spark, tables, output_root, logical_date, fmt, partition_facts=partition_facts)
+    saved = read_snapshot(spark, tables, output_root, logical_date, fmt, partition_facts)
     register_views(saved)
     return _row_counts(saved)
 
@@ -211,11 +221,18 @@ def run_daily_etl(
     tier: str = "full",
     fmt: str = "parquet",
     input_format: str = "parquet",
+    partition_facts: bool = False,
 ) -> DataFrame:
     """The daily job: read ``<input_root>/<tier>/<y>/<m>/<d>/`` and save the
     star under ``<output_root>/<y>/<m>/<d>/``."""
     return build_star(
-        spark, input_folder(input_root, tier, logical_date), output_root, logical_date, fmt, input_format
+        spark,
+        input_folder(input_root, tier, logical_date),
+        output_root,
+        logical_date,
+        fmt,
+        input_format,
+        partition_facts,
     )
 
 
@@ -227,6 +244,7 @@ def daily_refresh(
     tier: str = "full",
     fmt: str = "parquet",
     input_format: str = "parquet",
+    partition_facts: bool = False,
 ) -> DataFrame:
     """Rebuild the snapshots of the given dates (each from its own drop),
     leaving other dates untouched. A date listed twice is built once;
@@ -236,6 +254,6 @@ def daily_refresh(
         raise ValueError("daily_refresh needs at least one logical date")
     parts = []
     for day in dates:
-        counts = run_daily_etl(spark, input_root, output_root, day, tier, fmt, input_format)
+        counts = run_daily_etl(spark, input_root, output_root, day, tier, fmt, input_format, partition_facts)
         parts.append(counts.select(F.lit(day).alias("logical_date"), "table_name", "row_count"))
     return reduce(DataFrame.unionByName, parts)

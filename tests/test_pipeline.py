@@ -108,3 +108,17 @@ def test_interval_law_on_dirty_levels(spark):
         | (F.col("valid_to") <= F.col("valid_from"))
     )
     assert broken.count() == 0
+
+
+def test_facts_are_sorted_by_day_or_partitioned(spark, drop, workdir):
+    import glob
+
+    out = f"{workdir}/out"
+    star.build_star(spark, drop, out, "2024-01-31").collect()
+    for f in glob.glob(f"{out}/2024/1/31/FactDeposits/*.parquet"):
+        days = [r.deposit_date for r in spark.read.parquet(f).collect()]
+        assert days == sorted(days, key=lambda d: (d is not None, d))
+    parted = f"{workdir}/parted"
+    counts = star.build_star(spark, drop, parted, "2024-01-31", partition_facts=True).collect()
+    assert {r.table_name: r.row_count for r in counts} == EXPECTED_COUNTS
+    assert glob.glob(f"{parted}/2024/1/31/FactDeposits/deposit_date=2024-01-01")
