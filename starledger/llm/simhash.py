@@ -106,9 +106,11 @@ def similar_fingerprints(distinct: DataFrame, crowded: int = CROWDED) -> DataFra
         .select(F.xxhash64(left, bit).alias("variant"), bit.cast("byte").alias("bit"), "fingerprint"),
         "simhash-index",
     )
-    shared = written(index.groupBy("variant").agg(F.count("*").alias("n")).where("n > 1"), "simhash-shared")
+    counts = index.groupBy("variant").agg(F.count("*").alias("n")).where("n > 1")
+    # A shuffle join at every size: the shared variants grow with the corpus.
+    shared = written(index.join(counts.hint("merge"), "variant"), "simhash-shared")
 
-    few = index.join(shared.where(F.col("n") <= crowded), "variant")
+    few = shared.where(F.col("n") <= crowded)
     left, right = few.alias("l"), few.alias("r")
     differ = F.col("l.fingerprint").bitwiseXOR(F.col("r.fingerprint"))
     # Equal segments share all their variants; the first is enough.
@@ -120,7 +122,7 @@ def similar_fingerprints(distinct: DataFrame, crowded: int = CROWDED) -> DataFra
         .select(F.col("l.fingerprint").alias("a"), F.col("r.fingerprint").alias("b"))
     )
 
-    many = index.join(shared.where(F.col("n") > crowded), "variant", "left_semi").select("fingerprint").distinct()
+    many = shared.where(F.col("n") > crowded).select("fingerprint").distinct()
     flips = F.transform(
         F.sequence(F.lit(0), F.lit(63)),
         lambda i: F.col("fingerprint").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), i)),
