@@ -16,13 +16,16 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starledger.llm.batches import slices
 from starledger.llm.tables import read_table
@@ -36,31 +39,65 @@ GROUP_PIECES = 2048
 TEXT_BYTES = 4 << 20
 
 
+_WORD_MARK = re.compile(r"(?<=[a-z])([,.])(?= )")
+
+
 class WordwiseEncoder:
-    """Token ids of texts by a tokenizer that never joins text across spaces.
+    """Token ids of texts by a tokenizer that folds case and never joins text across spaces.
 
     Such a tokenizer gives a text the ids of its space-separated parts, one
-    after the other, so the ids of frequent parts are remembered.
+    after the other, so the ids of frequent parts are remembered. A comma or
+    full stop between a letter and a space is a part of its own.
     """
 
-    REMEMBERED = 200_000
+    REMEMBERED = 500_000
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
+
+    @staticmethod
+    def parts(text: str) -> list[str]:
+        text = text.replace("\n", " ")
+        # Special tokens are spelt exactly, and a capital sigma has two small forms.
+        if "<|" not in text and "\u03a3" not in text:
+            text = text.lower()
+        return _WORD_MARK.sub(r" \1", text).split(" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        parts = [t.replace("\n", " ").split(" ") for t in texts]
+        parts = [self.parts(t) for t in texts]
         if len(self.known) > self.REMEMBERED:
             self.known = {}
-        new = list({p for own in parts for p in own if p not in self.known})
+        new = set().union(*parts).difference(self.known)
+        self._learn_words([p for p in new if p.isalpha()])
+        self._learn([p for p in new if p not in self.known])
+        return [b"".join(map(self.known.__getitem__, own)) for own in parts]
+
+
+    def _learn(self, new: list[str]) -> None:
         for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[p] = np.array(e.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, own)) for own in parts]
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Many words at once, told apart by the tokens that end a word."""
+        many = [words[k : k + 256] for k in range(0, len(words), 256)]
+        for own, e in zip(many, self.tokenizer.encode_batch_fast([" ".join(w) for w in many], add_special_tokens=False)):
+            ids = np.array(e.ids, dtype="<u4")
+            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            if len(ends) == len(own):  # else a word falls into several; those are left to _learn
+                raw = ids.tobytes()
+                self.known.update((w, raw[a:b]) for w, a, b in zip(own, [0, *ends], ends))
+
+
+@cache
+def _encoder(path: str) -> WordwiseEncoder:
+    """One encoder for all tasks of a worker process."""
+    return WordwiseEncoder(path)
 
 
 def spread(sizes: list[int], windows: int) -> np.ndarray:
@@ -133,7 +170,7 @@ def pack(
     piece = min(PIECE_TOKENS, capacity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder(tokenizer_path)
+        encoder = _encoder(tokenizer_path)
         first_id = TaskContext.get().partitionId() << 36
         used = 0
         rows: list[tuple] = []
