@@ -33,10 +33,10 @@ from starledger.llm.tables import read_table
 
 UNKNOWN = "und"
 ORDERS = 3
-BUCKETS = 1 << 15
+BUCKETS = 1 << 14
 # Labelled texts to learn from, over all languages, and how many of them are landmarks.
-SAMPLE_ROWS = 2000
-LANDMARKS = 400
+SAMPLE_ROWS = 1200
+LANDMARKS = 300
 RIDGE = 1e-3
 TEXT_BYTES = 2 << 20
 BATCH_ROWS = 256
@@ -65,15 +65,10 @@ def gram_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
             if order > 1:
                 code = code[:-1] * np.uint32(0x9E3779B1) + points[order - 1 :]
             mixed = (code + np.uint32(order)) * np.uint32(0x85EBCA6B)
-            row[(mixed >> np.uint32(17)) & np.uint32(BUCKETS - 1)] = 1
+            row[(mixed >> np.uint32(18)) & np.uint32(BUCKETS - 1)] = 1
     return sets, lettered
 
 
-def _unit(sets: np.ndarray) -> np.ndarray:
-    """Gram sets scaled so that the kernel of a text with itself is 1."""
-    return sets / np.sqrt(np.maximum(sets.sum(axis=1, keepdims=True), 1))
-
-
 class Model:
     """Languages and their weights by gram."""
 
@@ -83,7 +78,8 @@ class Model:
     @classmethod
     def fit(cls, sets: np.ndarray, labels: list[str]) -> Model:
         languages = sorted(set(labels))
-        texts = _unit(sets)
+        # Scaled so that the kernel of a text with itself is 1.
+        texts = sets / np.sqrt(np.maximum(sets.sum(axis=1, keepdims=True), 1))
         spaced = np.unique(np.linspace(0, len(texts) - 1, min(LANDMARKS, len(texts))).astype(int))
         landmarks = texts[spaced]
         # Nyström: K(texts, landmarks) K(landmarks, landmarks)^-1/2.
