@@ -33,12 +33,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from starledger.llm.batches import slices, texts_utf8
 from starledger.llm.tables import read_table
 
 WINDOW = 50
-ANCHOR = 12
+ANCHOR = 10
 BATCH_BYTES = 2 << 20
 # Bytes of documents whose windows make up a group, on average.
 GROUP_BYTES = 1 << 20
@@ -131,16 +132,40 @@ def segments(texts: list[bytes], ids: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    """One binary value for the items between each two cuts."""
-    offsets = (cuts * values.itemsize).astype(np.int32)
-    return pa.BinaryArray.from_buffers(
-        pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
-    )
+# What travels of each segment beside its text.
+_FIELDS = {"ids": np.dtype(np.int64), "start": np.dtype(np.int32), "check": np.dtype(np.uint16), "count": np.dtype(np.uint8)}
+
+
+def _packed(fields: dict[str, np.ndarray], text: np.ndarray, press: ZstdCompressor) -> bytes:
+    """Segments of one group, compressed. The ids mostly grow, so their steps are kept."""
+    head = np.array([len(text)], dtype=np.int64).tobytes()
+    columns = {**fields, "ids": np.diff(fields["ids"], prepend=0)}
+    return press.compress(b"".join([head, text.tobytes(), *(columns[f].astype(k).tobytes() for f, k in _FIELDS.items())]))
+
+
+def _unpacked(values: list[bytes]) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The fields and texts of all ``values``, joined."""
+    parts: dict[str, list] = {f: [] for f in _FIELDS}
+    texts, opened = [], ZstdDecompressor()
+    for value in values:
+        raw = opened.decompress(value)
+        at = 8 + int(np.frombuffer(raw, np.int64, 1)[0])
+        texts.append(np.frombuffer(raw, np.uint8, at - 8, 8))
+        n = (len(raw) - at) // sum(k.itemsize for k in _FIELDS.values())
+        for f, k in _FIELDS.items():
+            parts[f].append(np.frombuffer(raw[at : at + n * k.itemsize], k))
+            at += n * k.itemsize
+    parts["ids"] = [np.cumsum(x) for x in parts["ids"]]
+    return {f: np.concatenate(x) for f, x in parts.items()}, np.concatenate(texts)
+
+
+def _checks(texts: list[bytes]) -> np.ndarray:
+    """A short checksum of each text, to tell rows apart that share an id."""
+    return np.array([xxh64_intdigest(t, 42) & 0xFFFF for t in texts], dtype=np.int64)
 
 
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, text_hash, start, count)``: runs of windows, by first byte, that an earlier document has."""
+    """``(id, text_check, start, count)``: runs of windows, by first byte, that an earlier document has."""
     read = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna()
     total = read.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = int(total // GROUP_BYTES + 1)
@@ -148,46 +173,35 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", BATCH_BYTES):
             texts, ids = texts_utf8(batch, "text"), batch.column("id").to_numpy()
-            keys = np.array([xxh64_intdigest(t, 42) for t in texts], dtype=np.uint64)
-            found = segments(texts, ids)
+            found, check = segments(texts, ids), _checks(texts)
             group = (found["hash"] % np.uint64(groups)).astype(np.int64)
             order = np.flatnonzero(~found["repeats"])
             order = order[np.argsort(group[order], kind="stable")]
             if not len(order):
                 continue
-            group, doc, count = group[order], found["doc"][order], found["count"][order]
-            cuts = np.concatenate([[0], np.flatnonzero(np.diff(group)) + 1, [len(group)]])
-            lengths = count + WINDOW - 1
-            text = found["data"][_spans(found["at"][order], lengths)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(group[cuts[:-1]]),
-                    _packed(ids[doc], cuts),
-                    _packed(keys[doc], cuts),
-                    _packed(found["start"][order].astype(np.int32), cuts),
-                    _packed(count.astype(np.int32), cuts),
-                    _packed(text, np.concatenate([[0], np.cumsum(lengths)])[cuts]),
-                ],
-                names=["group", "ids", "keys", "starts", "counts", "texts"],
-            )
+            group, doc, at, count = group[order], found["doc"][order], found["at"][order], found["count"][order]
+            fields = {"ids": ids[doc], "start": found["start"][order], "check": check[doc], "count": count}
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(group)]
+            press, rows = ZstdCompressor(level=3), []
+            for a, b in zip(cuts, cuts[1:]):
+                text = found["data"][_spans(at[a:b], count[a:b] + WINDOW - 1)]
+                rows.append(_packed({f: v[a:b] for f, v in fields.items()}, text, press))
+            yield pa.RecordBatch.from_arrays([pa.array(group[cuts[:-1]]), pa.array(rows)], names=["group", "segments"])
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", BATCH_BYTES):
             texts, ids = texts_utf8(batch, "text"), batch.column("id").to_numpy()
-            keys = np.array([xxh64_intdigest(t, 42) for t in texts], dtype=np.uint64)
             found = segments(texts, ids)
             again = found["repeats"]
-            yield _runs(ids[found["doc"][again]], keys[found["doc"][again]], found["start"][again], found["count"][again])
+            doc = found["doc"][again]
+            yield _runs(ids[doc], _checks(texts)[doc], found["start"][again], found["count"][again])
 
     def compare(table: pa.Table) -> pa.Table:
-        def read_column(name: str, kind) -> np.ndarray:
-            return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
-
-        ids, keys = read_column("ids", np.int64), read_column("keys", np.uint64)
-        starts, counts = read_column("starts", np.int32).astype(np.int64), read_column("counts", np.int32).astype(np.int64)
+        fields, text = _unpacked(table.column("segments").to_pylist())
+        ids, counts = fields["ids"], fields["count"].astype(np.int64)
         lengths = counts + WINDOW - 1
         at = np.cumsum(lengths) - lengths
-        windows = _Hashes(read_column("texts", np.uint8)).all(WINDOW)[_spans(at, counts)]
+        windows = _Hashes(text).all(WINDOW)[_spans(at, counts)]
         of = np.repeat(np.arange(len(ids)), counts)
         order = np.argsort(windows)
         first = np.concatenate([[0], np.flatnonzero(np.diff(windows[order])) + 1])
@@ -201,18 +215,16 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         head = np.flatnonzero(new)
         run, segment = np.diff(np.append(head, len(place))), of[place[head]]
         inside = place[head] - (np.cumsum(counts) - counts)[segment]
-        return pa.Table.from_batches([_runs(ids[segment], keys[segment], starts[segment] + inside, run)])
+        return pa.Table.from_batches([_runs(ids[segment], fields["check"][segment], fields["start"][segment] + inside, run)])
 
-    schema = "id long, text_hash long, start int, count int"
-    sent = read.mapInArrow(send, "group long, ids binary, keys binary, starts binary, counts binary, texts binary")
+    schema = "id long, text_check int, start int, count int"
+    sent = read.mapInArrow(send, "group long, segments binary")
     return sent.groupBy("group").applyInArrow(compare, schema).unionByName(read.mapInArrow(local, schema))
 
 
-def _runs(ids: np.ndarray, keys: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(ids), pa.array(keys.view(np.int64)), pa.array(starts.astype(np.int32)), pa.array(counts.astype(np.int32))],
-        names=["id", "text_hash", "start", "count"],
-    )
+def _runs(ids: np.ndarray, checks: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    rest = [pa.array(x.astype(np.int32)) for x in (checks, starts, counts)]
+    return pa.RecordBatch.from_arrays([pa.array(ids), *rest], names=["id", "text_check", "start", "count"])
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -220,16 +232,29 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     ``kept`` holds the bytes that are left; a cut may fall inside a character.
     """
-    marks = repeated_windows(docs, id_col, text_col).groupBy("id", "text_hash").agg(
+    marks = repeated_windows(docs, id_col, text_col).groupBy("id", "text_check").agg(
         F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts")
     )
-    read = docs.select(F.col(id_col).alias("own_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("own_hash"))
-    joined = read.join(marks, (F.col("own_id") == F.col("id")) & (F.col("own_hash") == F.col("text_hash")), "left")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def press(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", BATCH_BYTES):
+            packed = ZstdCompressor(level=3)
+            texts = texts_utf8(batch, "text")
+            columns = [pa.array(_checks(texts), pa.int32()), pa.array([packed.compress(t) for t in texts], pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("own_id"), *columns], names=["own_id", "own_check", "pressed"])
+
+    # Texts travel compressed to their marks.
+    id_type = docs.schema[id_col].dataType.simpleString()
+    read = docs.select(F.col(id_col).alias("own_id"), F.col(text_col).alias("text"))
+    read = read.mapInArrow(press, f"own_id {id_type}, own_check int, pressed binary")
+    joined = read.join(marks, (F.col("own_id") == F.col("id")) & (F.col("own_check") == F.col("text_check")), "left")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = ZstdDecompressor()
+        for batch in slices(batches, "pressed", BATCH_BYTES // 2):
             rows = []
-            columns = texts_utf8(batch, "text"), batch.column("starts").to_pylist(), batch.column("counts").to_pylist()
+            texts = map(opened.decompress, batch.column("pressed").to_pylist())
+            columns = texts, batch.column("starts").to_pylist(), batch.column("counts").to_pylist()
             for text, starts, counts in zip(*columns):
                 n, removed, spans = len(text), 0, 0
                 if starts:
@@ -246,9 +271,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.RecordBatch.from_arrays([batch.column("own_id"), *arrays], names=names)
 
     names = ["own_id", "n_bytes", "n_removed", "n_spans", "kept"]
-    id_type = docs.schema[id_col].dataType.simpleString()
     schema = f"own_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary"
-    return joined.select("own_id", "text", "starts", "counts").mapInArrow(cut, schema).withColumnRenamed("own_id", id_col)
+    return joined.select("own_id", "pressed", "starts", "counts").mapInArrow(cut, schema).withColumnRenamed("own_id", id_col)
 
 
 def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
