@@ -16,6 +16,7 @@ import sys
 
 from starledger.plans import jobs, star
 from starledger.session import create_session
+from starledger.sources.readers import READ_FORMATS
 from starledger.sources.sinks import WRITE_FORMATS, save_table
 
 
@@ -45,6 +46,12 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--tier", default="full", choices=["full", "sample"])
     refresh.add_argument("--format", default="parquet", choices=WRITE_FORMATS)
 
+    for command in (etl, refresh):
+        command.add_argument("--input-format", default="parquet", choices=READ_FORMATS)
+        command.add_argument(
+            "--file", action="append", default=[], metavar="TABLE=NAME", help="file of an input that isn't TABLE.FORMAT"
+        )
+
     query = sub.add_parser("query", help="run one query over a folder of tables")
     query.add_argument("name", choices=_query_names())
     query.add_argument("--tables", required=True, help="folder holding <table>.parquet")
@@ -54,10 +61,12 @@ def main(argv: list[str] | None = None) -> int:
 
     args = parser.parse_args(argv)
     spark = create_session(f"starledger-{args.command}")
-    if args.command == "etl":
-        star.run_daily_etl(spark, args.input, args.output, args.date, args.tier, args.format).show()
-    elif args.command == "refresh":
-        star.daily_refresh(spark, args.input, args.output, args.date, args.tier, args.format).show(100)
+    if args.command in ("etl", "refresh"):
+        build = star.run_daily_etl if args.command == "etl" else star.daily_refresh
+        paths = dict(x.split("=", 1) for x in args.file)
+        build(
+            spark, args.input, args.output, args.date, args.tier, args.format, args.input_format, paths=paths
+        ).show(100)
     else:
         result = getattr(jobs, args.name)(spark, args.tables)
         if args.out:

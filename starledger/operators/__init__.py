@@ -22,7 +22,6 @@ from starledger.operators.facts import (
 )
 from starledger.operators.history import (
     asof_join,
-    intervals_from_events,
     latest_user_level,
     level_events,
     max_user_level,
@@ -43,7 +42,6 @@ __all__ = [
     "fact_deposits",
     "fact_user_activity",
     "fact_withdrawals",
-    "intervals_from_events",
     "is_complete",
     "latest_user_level",
     "level_events",

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starledger.functions.calendar import as_date, event_date
 from starledger.functions.keys import currency_key
-from starledger.operators.skew import join_dimension
 
 # Default calendar: 1,999 days from 2019-01-02 to 2024-06-22. date_id counts
 # days since the anchor 2019-01-01, which itself is not in the calendar.
@@ -22,9 +21,6 @@ CALENDAR_ANCHOR = dt.date(2019, 1, 1)
 CALENDAR_START = dt.date(2019, 1, 2)
 CALENDAR_END = dt.date(2024, 6, 22)
 
-# Catalogues list products and regulated entities; this bound is checked before a broadcast.
-CATALOGUE_MAX_ROWS = 100_000
-
 
 def dim_date(
     spark: SparkSession,
@@ -112,7 +108,7 @@ def product_jurisdiction(products: DataFrame, jurisdictions: DataFrame) -> DataF
     )
     codes = jurisdictions.select("jurisdiction_id", "country_code")
     return (
-        join_dimension(items, codes, "country_code", "inner", CATALOGUE_MAX_ROWS)
+        items.join(codes, "country_code")
         .select("product_id", "jurisdiction_id", "availability_date")
         .distinct()
     )

@@ -12,17 +12,10 @@ from pyspark.sql import functions as F
 
 from starledger.functions.calendar import event_date
 from starledger.functions.keys import currency_key, row_fingerprint
-from starledger.operators.skew import (
-    DEFAULT_BROADCAST_ROWS,
-    DEFAULT_COPIES_PER_TASK,
-    expand_copies,
-    join_dimension,
-)
+from starledger.operators.skew import DEFAULT_COPIES_PER_TASK, expand_copies
 from starledger.schemas import AMOUNT_TYPE
 
 COMPLETE = "complete"
-# One row per day: a million rows covers more than 2,700 years.
-CALENDAR_MAX_ROWS = 1_000_000
 ACTIVITY_TYPES = ("deposit", "withdrawal", "login")
 ACTIVITY_COLUMNS = [
     "user_id",
@@ -128,9 +121,7 @@ def fact_user_activity(
     )
 
 
-def currency_enrichment(
-    fact: DataFrame, currencies: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def currency_enrichment(fact: DataFrame, currencies: DataFrame) -> DataFrame:
     """Attach ``currency_id`` from the currency dimension by exact code.
 
     A left join: rows are never lost or multiplied (codes are unique in the
@@ -138,22 +129,18 @@ def currency_enrichment(
     """
     dim = currencies.select(F.col("currency_code").alias("currency"), "currency_id")
     base = fact.drop("currency_id") if "currency_id" in fact.columns else fact
-    # The dimension is distilled from whole feeds, so keep it between the
-    # size check and the join rather than deriving it twice.
-    joined = join_dimension(base, dim, "currency", "left", max_broadcast_rows, cache=True)
-    return joined.select(*base.columns, "currency_id")
+    return base.join(dim, "currency", "left").select(*base.columns, "currency_id")
 
 
 def calendar_enrichment(fact: DataFrame, calendar: DataFrame, date_col: str = "deposit_date") -> DataFrame:
     """Attach ``date_id, year, month, day, weekday`` through the date key.
 
-    Dates outside the calendar or null get null attributes. A calendar has
-    one row per day, so it passes the broadcast bound for any real range.
+    Dates outside the calendar or null get null attributes.
     """
     attrs = calendar.select(
         F.col("calendar_date").alias(date_col), "date_id", "year", "month", "day", "weekday"
     )
-    return join_dimension(fact, attrs, date_col, "left", CALENDAR_MAX_ROWS).select(
+    return fact.join(attrs, date_col, "left").select(
         *fact.columns, "date_id", "year", "month", "day", "weekday"
     )
 
@@ -170,8 +157,7 @@ def with_activity_ids(activity: DataFrame, copies_per_task: int = DEFAULT_COPIES
     together with its occurrence number among identical rows. Identical rows
     are first collapsed with a count (a partial aggregation, so repeats cost
     one shuffled row) and then regenerated with their occurrence numbers,
-    which makes the ids independent of partitioning and row order. A row
-    repeated very many times is regenerated in chunks spread over tasks.
+    which makes the ids independent of partitioning and row order.
     """
     cols = activity.columns
     counted = activity.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))

@@ -7,17 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.operators.skew import (
-    DEFAULT_BROADCAST_ROWS,
-    DEFAULT_COPIES_PER_TASK,
-    DEFAULT_MAX_HOT_KEYS,
-    DEFAULT_ROWS_PER_TASK,
-    bounded_broadcast,
-    expand_copies,
-    hot_keys,
-    replicate_rows,
-)
-
 LEVEL_KEYS = ["user_id", "jurisdiction"]
 INTERVAL_COLUMNS = ["user_id", "jurisdiction", "level", "valid_from", "valid_to"]
 
@@ -31,83 +20,38 @@ def level_events(user_levels: DataFrame) -> DataFrame:
     )
 
 
-def intervals_from_events(events: DataFrame) -> DataFrame:
-    """Half-open validity intervals from distinct events.
+def user_level_intervals(user_levels: DataFrame) -> DataFrame:
+    """Half-open level validity intervals per account and jurisdiction.
+
+    Events are ordered by time and then level; each is valid until the next
+    one starts, the last without end (a null ``valid_to``). Intervals never
+    overlap and each ``valid_to`` equals the next ``valid_from``. The lower
+    levels of a tie would get an empty interval and are dropped, so at a tie
+    the highest level holds.
 
-    Within an account and jurisdiction, events are ordered by time and then
-    level; each event is valid until the next one starts (open-ended for the
-    last). The lower levels of a tie would get an empty interval and are
-    dropped, so at a tie the highest level holds.
+    The next event is looked up within the day first. A small table with the
+    first event of each day then links the last event of a day to the next
+    day that has any, so a long history is spread over tasks by day.
     """
-    order = Window.partitionBy(*LEVEL_KEYS).orderBy("event_timestamp", "level")
+    day = [*LEVEL_KEYS, "_day"]
+    events = level_events(user_levels).withColumn("_day", F.to_date("event_timestamp"))
+    within = Window.partitionBy(*day).orderBy("event_timestamp", "level")
+    across = Window.partitionBy(*LEVEL_KEYS).orderBy("_day")
+    firsts = events.groupBy(*day).agg(F.min("event_timestamp").alias("_first"))
+    following = firsts.select(*day, F.lead("_first").over(across).alias("_next_day"))
     return (
-        events.select(
-            "user_id",
-            "jurisdiction",
+        events.withColumn("_next", F.lead("event_timestamp").over(within))
+        .join(following, day)
+        .select(
+            *LEVEL_KEYS,
             "level",
             F.col("event_timestamp").alias("valid_from"),
-            F.lead("event_timestamp").over(order).alias("valid_to"),
+            F.coalesce("_next", "_next_day").alias("valid_to"),
         )
         .where(F.col("valid_to").isNull() | (F.col("valid_to") != F.col("valid_from")))
     )
 
 
-def user_level_intervals(
-    user_levels: DataFrame,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-) -> DataFrame:
-    """Level validity intervals per account and jurisdiction; the current
-    level has a null ``valid_to``. Intervals never overlap and each
-    ``valid_to`` equals the next ``valid_from``.
-
-    Usually one shuffle: hashing on (account, jurisdiction) co-locates
-    identical events for the deduplication and every event of a window
-    partition, so neither needs its own exchange. When some account and
-    jurisdiction has more events than one task should take, the events are
-    range-partitioned by (account, jurisdiction, time) instead, which splits
-    that history across tasks (see :func:`next_in_group`).
-    """
-    hot = hot_keys(user_levels, LEVEL_KEYS, rows_per_task, max_hot_keys)
-    if not hot.salts:
-        return intervals_from_events(level_events(user_levels.repartition(*LEVEL_KEYS)))
-    events = level_events(user_levels)
-    with_next = next_in_group(events, LEVEL_KEYS, ["event_timestamp", "level"], "event_timestamp", "valid_to")
-    return with_next.select(
-        "user_id", "jurisdiction", "level", F.col("event_timestamp").alias("valid_from"), "valid_to"
-    ).where(F.col("valid_to").isNull() | (F.col("valid_to") != F.col("valid_from")))
-
-
-def next_in_group(df: DataFrame, keys: list[str], order: list[str], value: str, out: str) -> DataFrame:
-    """``lead(value)`` over groups of ``keys`` ordered by ``order``, without
-    putting any group into a single task. Keys and order columns must be
-    non-null.
-
-    Rows are range-partitioned on (keys, order), so a large group spans
-    several consecutive partitions. ``lead`` runs within each (partition,
-    group); the last row of a group in a partition then takes the first row
-    of the next non-empty partition when that row continues the same group.
-    The boundary table has one row per partition, so it is broadcast.
-    """
-    ordered = [*keys, *order]
-    ranged = df.repartitionByRange(*ordered).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(out, F.lead(value).over(Window.partitionBy("_part", *keys).orderBy(*order)))
-    # First row of each partition in (keys, order) order, fields by position.
-    first = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(ordered)], F.col(value).alias("_v"))
-    firsts = ranged.groupBy("_part").agg(F.min(first).alias("_first"))
-    boundary = firsts.select(
-        "_part", F.lead("_first").over(Window.orderBy("_part")).alias("_succ")
-    ).where(F.col("_succ").isNotNull())
-    same_group = F.lit(True)
-    for i, k in enumerate(keys):
-        same_group = same_group & (F.col("_succ").getField(f"_o{i}") == F.col(k))
-    patched = local.join(F.broadcast(boundary), "_part", "left").withColumn(
-        out,
-        F.when(F.col(out).isNull() & same_group, F.col("_succ").getField("_v")).otherwise(F.col(out)),
-    )
-    return patched.drop("_part", "_succ")
-
-
 def latest_user_level(user_levels: DataFrame) -> DataFrame:
     """Current level: the level of the most recent change, the higher level
     winning a tie. ``max`` over (time, level) is a partial aggregation, so
@@ -131,15 +75,7 @@ def _in_interval(ts: str = "event_timestamp"):
     return (F.col("valid_from") <= F.col(ts)) & (F.col("valid_to").isNull() | (F.col(ts) < F.col("valid_to")))
 
 
-def asof_join(
-    facts: DataFrame,
-    intervals: DataFrame,
-    ts: str = "event_timestamp",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-    copies_per_task: int = DEFAULT_COPIES_PER_TASK,
-) -> DataFrame:
+def asof_join(facts: DataFrame, intervals: DataFrame, ts: str = "event_timestamp") -> DataFrame:
     """Pair each fact with every interval of its account that holds at the
     fact's instant (``valid_from <= ts < valid_to``, open end allowed): one
     row per jurisdiction where the account held a level then.
@@ -148,45 +84,10 @@ def asof_join(
     repeated facts give repeated rows. Output: the fact's columns plus
     ``jurisdiction`` and ``level``.
 
-    Plan: when the intervals fit the checked broadcast bound the facts are
-    never shuffled. Otherwise accounts with more facts than one task should
-    take are found with a capped count. Other accounts take a plain shuffle
-    join on ``user_id``. A hot account's facts are first collapsed into
-    distinct rows with a copy count (so even one row repeated endlessly is a
-    single shuffled row), the distinct rows are spread over salted sub-keys
-    by a hash of their values, the account's few intervals are copied to
-    every sub-key, and after the join the copies are regenerated in bounded
-    chunks spread over tasks.
+    One join on the account at every size: adaptive execution splits the
+    partition of an account with very many facts, and broadcasts the
+    intervals if they turn out small.
     """
-    fact_cols = facts.columns
-    out_cols = [*fact_cols, "jurisdiction", "level"]
     facts = facts.where(F.col("user_id").isNotNull() & F.col(ts).isNotNull())
     ivals = intervals.select("user_id", "jurisdiction", "level", "valid_from", "valid_to")
-    small = bounded_broadcast(ivals, broadcast_rows)
-    if small is not None:
-        return facts.join(small, "user_id", "inner").where(_in_interval(ts)).select(*out_cols)
-
-    hot = hot_keys(facts, "user_id", rows_per_task, max_hot_keys)
-    if not hot.salts:
-        return facts.join(ivals, "user_id", "inner").where(_in_interval(ts)).select(*out_cols)
-
-    hot_df = F.broadcast(hot.frame(facts.sparkSession))
-    tagged = facts.join(hot_df, "user_id", "left")
-    cold = tagged.where(F.col("_salts").isNull()).drop("_salts")
-    cold_joined = cold.join(ivals, "user_id", "inner").where(_in_interval(ts)).select(*out_cols)
-
-    distinct_hot = (
-        tagged.where(F.col("_salts").isNotNull())
-        .groupBy(*fact_cols, "_salts")
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in fact_cols]), F.col("_salts")))
-        .drop("_salts")
-    )
-    hot_ivals = replicate_rows(ivals.join(hot_df.select("user_id"), "user_id", "left_semi"), hot_df, "user_id")
-    hot_joined = (
-        distinct_hot.join(hot_ivals, ["user_id", "_salt"], "inner")
-        .where(_in_interval(ts))
-        .select(*out_cols, "_copies")
-    )
-    expanded = expand_copies(hot_joined, per_task=copies_per_task).select(*out_cols)
-    return cold_joined.unionByName(expanded)
+    return facts.join(ivals, "user_id").where(_in_interval(ts)).select(*facts.columns, "jurisdiction", "level")

@@ -1,128 +1,15 @@
-"""Join helpers that keep broadcasts bounded and spread hot keys.
-
-One account can hold a large share of every feed, so a plain shuffle join on
-``user_id`` would put that account's rows into one task. Two tools here:
-
-* :func:`bounded_broadcast` broadcasts a side only after counting it against
-  a row bound; beyond the bound the caller takes a shuffle plan.
-* :func:`hot_keys` finds the few keys whose row count exceeds a per-task
-  budget, with a proven bound on how many keys it returns, so the caller can
-  salt exactly those keys (:func:`replicate_rows` copies the small side to
-  every salt).
-* :func:`expand_copies` regenerates rows that were collapsed into a copy
-  count, in bounded chunks spread over tasks, so a group of identical rows
-  never lands whole in one task.
-"""
+"""Regenerating rows that were collapsed into a copy count, without putting a
+large group of identical rows into one task."""
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# A side is broadcast only when it has at most this many rows: for the
-# widest side broadcast here (level intervals, ~80 bytes a row) about 40 MB
-# shipped to every executor, which stays cheap on a thousand executors.
-DEFAULT_BROADCAST_ROWS = 500_000
-# A key is hot when it has more rows than one task should handle.
-DEFAULT_ROWS_PER_TASK = 1_000_000
-# At most this many hot keys are salted; the list travels to every task.
-DEFAULT_MAX_HOT_KEYS = 1_000
-# A hot key is split into at most this many salted sub-keys.
-DEFAULT_MAX_SALTS = 1_024
-# Copies of one row regenerated by one task at most.
+# Copies of one row regenerated together at most.
 DEFAULT_COPIES_PER_TASK = 100_000
 
 
-def bounded_broadcast(
-    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, cache: bool = False
-) -> DataFrame | None:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else None.
-
-    The count stops after ``max_rows + 1`` rows, so a large side costs no
-    more than reading that many rows. With ``cache`` the side is kept while
-    it is counted, so a side that is expensive to derive (e.g. a dimension
-    distilled from whole feeds) is not computed again by the join; a side
-    that fails the bound is released.
-    """
-    if max_rows <= 0:
-        return None
-    side = df.persist(StorageLevel.MEMORY_AND_DISK) if cache else df
-    n = side.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(side)
-    if cache:
-        side.unpersist()
-    return None
-
-
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | list[str] | Column,
-    how: str = "left",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-    cache: bool = False,
-) -> DataFrame:
-    """Join a fact to a dimension, broadcasting the dimension only when its
-    size is checked to be within ``max_rows``; otherwise a shuffle join,
-    where adaptive execution splits skewed partitions."""
-    small = bounded_broadcast(dim, max_rows, cache)
-    return fact.join(small if small is not None else dim, on, how)
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """Hot keys with the number of salted sub-keys each one is split into."""
-
-    keys: list[str]
-    salts: dict[tuple, int]
-    schema: T.StructType
-
-    def frame(self, spark) -> DataFrame:
-        """The hot keys as a small DataFrame (key columns plus ``_salts``)."""
-        schema = T.StructType([*self.schema.fields, T.StructField("_salts", T.IntegerType())])
-        return spark.createDataFrame([(*k, n) for k, n in self.salts.items()], schema)
-
-
-def hot_keys(
-    df: DataFrame,
-    keys: str | list[str],
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_keys: int = DEFAULT_MAX_HOT_KEYS,
-    max_salts: int = DEFAULT_MAX_SALTS,
-) -> HotKeys:
-    """Key groups of ``df`` with more than ``rows_per_task`` rows.
-
-    Counting is a partial aggregation, so even a hot key costs one row per
-    map task in the shuffle. At most ``max_keys`` groups (the largest) come
-    back to the driver, which bounds what is later broadcast.
-    """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    counts = df.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.where(F.col("_n") > rows_per_task).orderBy(F.col("_n").desc()).limit(max_keys).collect()
-    salts = {tuple(r[k] for k in keys): min(max_salts, math.ceil(r["_n"] / rows_per_task)) for r in top}
-    schema = T.StructType([df.schema[k] for k in keys])
-    return HotKeys(keys, salts, schema)
-
-
-def replicate_rows(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
-    """Copy each row of a hot key once per salt so every salted sub-key
-    finds its partners; cold rows keep one copy with salt 0."""
-    return (
-        df.join(F.broadcast(hot), key, "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
-        .drop("_salts")
-    )
-
-
 def expand_copies(
     df: DataFrame,
     copies: str = "_copies",
@@ -132,24 +19,16 @@ def expand_copies(
     """Turn rows carrying a copy count back into that many rows, numbered
     1..n in ``occurrence``.
 
-    Rows with at most ``per_task`` copies are expanded where they are. A row
-    with more is first cut into chunks of ``per_task`` copies, and the chunks
-    are spread over tasks (with an explicit partition count, so adaptive
-    execution cannot fold the small chunk table back into one task) before
-    each chunk is expanded: no task ever builds or emits one huge group.
+    Every row is cut into chunks of ``per_task`` copies, and the chunks are
+    spread over tasks before they are expanded. The partition count is
+    explicit, so adaptive execution can't fold the small table of chunks back
+    into one task.
     """
     cols = [c for c in df.columns if c != copies]
-    n = F.col(copies)
-    few = df.where(n <= per_task).select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), n)).alias(occurrence))
-    chunk = F.col("_chunk")
+    n, chunk = F.col(copies), F.col("_chunk")
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    many = (
-        df.where(n > per_task)
-        .select(*cols, copies, F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / per_task))).alias("_chunk"))
+    return (
+        df.select(*cols, copies, F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / per_task))).alias("_chunk"))
         .repartition(tasks, "_chunk", *cols)
-        .select(
-            *cols,
-            F.explode(F.sequence(chunk * per_task + 1, F.least((chunk + 1) * per_task, n))).alias(occurrence),
-        )
+        .select(*cols, F.explode(F.sequence(chunk * per_task + 1, F.least((chunk + 1) * per_task, n))).alias(occurrence))
     )
-    return few.unionByName(many)

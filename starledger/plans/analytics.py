@@ -21,9 +21,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.calendar import as_date, event_date, month_start
 from starledger.operators.facts import activity_rows, is_complete
-from starledger.operators.dimensions import CATALOGUE_MAX_ROWS
 from starledger.operators.history import asof_join, latest_user_level
-from starledger.operators.skew import join_dimension
 
 MONEY_TYPES = ("deposit", "withdrawal")
 
@@ -610,11 +608,11 @@ FROM t WHERE prev IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
-def deposit_level_asof(deposits_fact: DataFrame, intervals: DataFrame, **join_options) -> DataFrame:
+def deposit_level_asof(deposits_fact: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each completed deposit with the level its account held at that instant,
     one row per jurisdiction where it held one."""
     facts = deposits_fact.select("user_id", "event_timestamp", "amount", "currency")
-    return asof_join(facts, intervals, **join_options)
+    return asof_join(facts, intervals)
 
 
 DEPOSIT_LEVEL_ASOF_SQL = f"""
@@ -627,10 +625,10 @@ WHERE d.tx_status = 'complete'
 """
 
 
-def deposits_by_level_asof(deposits_fact: DataFrame, intervals: DataFrame, **join_options) -> DataFrame:
+def deposits_by_level_asof(deposits_fact: DataFrame, intervals: DataFrame) -> DataFrame:
     """Completed deposits per (jurisdiction, level held at the time, currency)."""
     return (
-        deposit_level_asof(deposits_fact, intervals, **join_options)
+        deposit_level_asof(deposits_fact, intervals)
         .groupBy("jurisdiction", "level", "currency")
         .agg(F.count(F.lit(1)).alias("deposit_count"), F.sum("amount").alias("total_amount"))
     )
@@ -718,11 +716,10 @@ def avg_deposit_by_level_weighted(
         .join(_registered(users_dim), "user_id", "left_semi")
     )
     per_account = _per_account_deposits(deposits_fact).join(weights, "user_id", "inner")
-    # decimal(27,8) x int stays within 38 digits, so the weighted sum keeps
-    # all 8 decimals (ANSI mode raises rather than overflow silently).
-    weighted = F.col("_sum").cast("decimal(27,8)") * F.col("_w").cast("int")
-    return per_account.agg(
-        F.try_divide(F.sum(weighted).cast("double"), F.sum(F.col("_cnt") * F.col("_w"))).alias("avg_deposit")
+    # Summed exactly for each weight; the few sums are then weighted as doubles.
+    per_weight = per_account.groupBy("_w").agg(F.sum("_sum").cast("double").alias("_sum"), F.sum("_cnt").alias("_cnt"))
+    return per_weight.agg(
+        F.try_divide(F.sum(F.col("_sum") * F.col("_w")), F.sum(F.col("_cnt") * F.col("_w"))).alias("avg_deposit")
     )
 
 
@@ -742,7 +739,6 @@ def avg_deposit_by_level_asof(
     intervals: DataFrame,
     level: int = 2,
     jurisdiction: str = "MX",
-    **join_options,
 ) -> DataFrame:
     """Mean completed deposit made while the account held ``level`` in
     ``jurisdiction`` (a deposit at the instant of a change takes the new
@@ -753,7 +749,7 @@ def avg_deposit_by_level_asof(
         .join(_registered(users_dim), "user_id", "left_semi")
     )
     facts = deposits_fact.select("user_id", "event_timestamp", "amount")
-    matched = asof_join(facts, held, **join_options)
+    matched = asof_join(facts, held)
     return matched.agg(_mean(F.col("amount")).alias("avg_deposit"))
 
 
@@ -869,26 +865,20 @@ GROUP BY 1
 
 
 def local_currency_deposits(
-    deposits_fact: DataFrame, intervals: DataFrame, jurisdictions: DataFrame, **join_options
+    deposits_fact: DataFrame, intervals: DataFrame, jurisdictions: DataFrame
 ) -> DataFrame:
     """Completed deposits per month and jurisdiction the account held a level
     in at the time, counting only deposits in that jurisdiction's local
     settlement currency (several jurisdictions may share one, e.g. USD).
 
-    The as-of join is skew-aware (see :func:`asof_join`); the catalogue of
-    jurisdictions passes the broadcast bound and is joined on
-    (jurisdiction, currency).
+    Jurisdictions that share a code and a currency count a deposit once.
     """
-    matched = deposit_level_asof(deposits_fact, intervals, **join_options)
+    matched = deposit_level_asof(deposits_fact, intervals)
     local = jurisdictions.select(
         F.col("country_code").alias("jurisdiction"), F.col("currency").alias("local_currency")
-    )
-    joined = join_dimension(
-        matched,
-        local,
-        (matched["jurisdiction"] == local["jurisdiction"]) & (matched["currency"] == local["local_currency"]),
-        "inner",
-        CATALOGUE_MAX_ROWS,
+    ).distinct()
+    joined = matched.join(
+        local, (matched["jurisdiction"] == local["jurisdiction"]) & (matched["currency"] == local["local_currency"])
     )
     return joined.groupBy(
         month_start(matched["event_timestamp"]).alias("deposit_month"), matched["jurisdiction"], "local_currency"
@@ -902,7 +892,8 @@ SELECT CAST(date_trunc('month', d.event_timestamp) AS DATE) AS deposit_month, iv
 FROM deposits d
 JOIN iv ON iv.user_id = d.user_id AND iv.valid_from <= d.event_timestamp
        AND (iv.valid_to IS NULL OR d.event_timestamp < iv.valid_to)
-JOIN jurisdictions j ON j.country_code = iv.jurisdiction AND j.currency = d.currency
+JOIN (SELECT DISTINCT country_code, currency FROM jurisdictions) j
+  ON j.country_code = iv.jurisdiction AND j.currency = d.currency
 WHERE d.tx_status = 'complete'
 GROUP BY 1, 2, 3
 """

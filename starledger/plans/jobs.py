@@ -403,7 +403,8 @@ def build_star(spark: SparkSession, root: str, logical_date: str = DEFAULT_LOGIC
 
 
 def _stream(spark, root, feed):
-    return streams.read_feed_stream(spark, root, feed, file_glob=f"{feed}.parquet")
+    # The pattern matches a table that is one file and one that is a folder of part files.
+    return streams.read_feed_stream(spark, f"{root}/{feed}.parquet*", feed)
 
 
 def streaming_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -196,16 +196,18 @@ def build_star(
     fmt: str = "parquet",
     input_format: str = "parquet",
     partition_facts: bool = False,
+    paths: dict[str, str] | None = None,
 ) -> DataFrame:
     """Build and save the star of one logical date from the drop in ``input_dir``.
 
     Feeds are read by column name with declared schemas, so a missing feed
     or column fails before anything is written. The saved tables are
     registered as temp views; the result has one row per table with the
-    number of rows read back from storage.
+    number of rows read back from storage. ``paths`` names the files of inputs
+    that aren't called ``<name>.<input_format>``.
     """
-    feeds = load_feeds(spark, input_dir, input_format)
-    catalogues = load_catalogues(spark, input_dir, input_format)
+    feeds = load_feeds(spark, input_dir, input_format, paths)
+    catalogues = load_catalogues(spark, input_dir, input_format, paths)
     tables = build_tables(spark, feeds, catalogues)
     write_snapshot(spark, tables, output_root, logical_date, fmt, partition_facts=partition_facts)
     saved = read_snapshot(spark, tables, output_root, logical_date, fmt, partition_facts)
@@ -222,6 +224,7 @@ def run_daily_etl(
     fmt: str = "parquet",
     input_format: str = "parquet",
     partition_facts: bool = False,
+    paths: dict[str, str] | None = None,
 ) -> DataFrame:
     """The daily job: read ``<input_root>/<tier>/<y>/<m>/<d>/`` and save the
     star under ``<output_root>/<y>/<m>/<d>/``."""
@@ -233,6 +236,7 @@ def run_daily_etl(
         fmt,
         input_format,
         partition_facts,
+        paths,
     )
 
 
@@ -245,6 +249,7 @@ def daily_refresh(
     fmt: str = "parquet",
     input_format: str = "parquet",
     partition_facts: bool = False,
+    paths: dict[str, str] | None = None,
 ) -> DataFrame:
     """Rebuild the snapshots of the given dates (each from its own drop),
     leaving other dates untouched. A date listed twice is built once;
@@ -254,6 +259,6 @@ def daily_refresh(
         raise ValueError("daily_refresh needs at least one logical date")
     parts = []
     for day in dates:
-        counts = run_daily_etl(spark, input_root, output_root, day, tier, fmt, input_format, partition_facts)
+        counts = run_daily_etl(spark, input_root, output_root, day, tier, fmt, input_format, partition_facts, paths)
         parts.append(counts.select(F.lit(day).alias("logical_date"), "table_name", "row_count"))
     return reduce(DataFrame.unionByName, parts)

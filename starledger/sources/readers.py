@@ -10,6 +10,7 @@ case, leading zeros) and a malformed value fails loudly under ANSI casts.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +28,9 @@ READ_FORMATS = ("parquet", "orc", "csv", "json")
 # carry all six fractional digits, white space is data, an unquoted empty
 # field is null and a quoted empty field ("") is the empty string.
 TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-# The reader needs a null marker that no real field holds, so that an
-# unquoted empty field becomes null while "" stays the empty string.
-CSV_NULL_SENTINEL = "\u0000"
+# Unquoted empty fields are null and "" is the empty string, so the reader must
+# not take "" for null: it is given a null marker that no data holds.
+CSV_NO_NULL_MARKER = f"no null marker {uuid.uuid4().hex}"
 
 
 class FeedError(ValueError):
@@ -54,13 +55,14 @@ def read_csv(
     path: str,
     schema: T.StructType,
     multi_line: bool = False,
-    null_token: str | None = None,
     infer_types: bool = False,
 ) -> DataFrame:
     """Headered CSV, bound by header name and cast from text.
 
-    An unquoted empty field is null and a quoted one ("") the empty string;
-    ``null_token`` names a further spelling of null (such as ``\\N``).
+    An unquoted empty field is null and a quoted one ("") the empty string.
+    All files of ``path`` must have the same header; one that differs, in the
+    order of its columns too, fails the read. ``multi_line`` lets quoted
+    fields hold line breaks; such files are read whole by one task each.
     ``infer_types`` adds Spark's type-inference pass over the file before
     the cast to the declared types; it costs a full extra read and can turn
     text such as ``007`` into ``7``, so it is off by default.
@@ -70,7 +72,8 @@ def read_csv(
         .option("inferSchema", infer_types)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", null_token or CSV_NULL_SENTINEL)
+        .option("nullValue", CSV_NO_NULL_MARKER)
+        .option("enforceSchema", False)
         .option("multiLine", multi_line)
         .csv(path)
     )

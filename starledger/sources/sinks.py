@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starledger.sources.readers import CSV_NULL_SENTINEL, TEXT_TIMESTAMP_FORMAT, read_csv, read_table
+from starledger.sources.readers import CSV_NO_NULL_MARKER, TEXT_TIMESTAMP_FORMAT, read_csv, read_table
 
 WRITE_FORMATS = ("csv", "parquet", "json", "orc")
 
@@ -37,23 +37,22 @@ def _text_ready(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
-# A one-column CSV row holding null would be a blank line, which CSV readers
-# skip, so one-column tables spell null with this conventional marker.
-SINGLE_COLUMN_NULL = "\\N"
+# A CSV row of one column that holds null would be a blank line, which readers
+# skip, so tables of one column get a second, constant one.
+FILLER_COLUMN = "_row"
+# Rows in a CSV file at most: files that may hold line breaks can't be split on reading.
+CSV_FILE_ROWS = 1_000_000
 
 
-def _writer_options(fmt: str, n_columns: int = 2) -> dict[str, str]:
+def _writer_options(fmt: str) -> dict[str, str]:
     if fmt == "csv":
         # Null is an unquoted empty field, "" a quoted one; white space is data.
-        options = {
+        return {
             "header": "true",
             "timestampNTZFormat": TEXT_TIMESTAMP_FORMAT,
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
         }
-        if n_columns == 1:
-            options["nullValue"] = SINGLE_COLUMN_NULL
-        return options
     if fmt == "json":
         return {"timestampNTZFormat": TEXT_TIMESTAMP_FORMAT}
     return {}
@@ -68,7 +67,6 @@ def save_table(
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
     replace: str = "all",
-    cluster: bool | None = None,
 ) -> str:
     """Write ``df`` to ``path``, replacing what was there.
 
@@ -79,14 +77,9 @@ def save_table(
     task, so keep it for extracts that really need one file. Write errors
     propagate to the caller.
 
-    Partitioned and sorted writes sort each task's rows locally and need no
-    shuffle, so no task writes more than its own input, however skewed the
-    partition values; with time-ordered feeds each task touches few
-    partitions. ``cluster=True`` instead range-partitions on the partition
-    and sort columns (plus a row hash, so a dominant key still splits) for
-    fewer, non-overlapping files, at the cost of a shuffle. The default
-    clusters only when the input has fewer partitions than the cluster has
-    cores, i.e. when it is too coarse to write in parallel.
+    Partitioned and sorted writes are range-partitioned on the partition and
+    sort columns, so each partition value gets few files. A hash of the row
+    comes last in that order, so a dominant value is still spread over tasks.
     """
     check_format(fmt)
     if replace not in ("all", "partitions"):
@@ -94,6 +87,8 @@ def save_table(
     if replace == "partitions" and not partition_by:
         raise ValueError("replace='partitions' needs partition_by")
     out = _text_ready(df) if fmt == "csv" else df
+    if fmt == "csv" and len(df.columns) == 1:
+        out = out.withColumn(FILLER_COLUMN, F.lit(1))
     if single_file:
         # repartition, not coalesce: upstream work stays parallel and only
         # the final write runs in one task.
@@ -102,13 +97,10 @@ def save_table(
             out = out.sortWithinPartitions(*sort_by)
     elif partition_by or sort_by:
         keys = [*partition_by, *sort_by]
-        if cluster is None:
-            cluster = out.rdd.getNumPartitions() < out.sparkSession.sparkContext.defaultParallelism
-        if cluster:
-            spread = F.xxhash64(*[F.col(c) for c in out.columns]).alias("_spread")
-            out = out.repartitionByRange(*keys, spread)
-        out = out.sortWithinPartitions(*keys)
-    writer = out.write.format(fmt).mode("overwrite").options(**_writer_options(fmt, len(df.columns)))
+        out = out.repartitionByRange(*keys, F.xxhash64(*out.columns)).sortWithinPartitions(*keys)
+    writer = out.write.format(fmt).mode("overwrite").options(**_writer_options(fmt))
+    if fmt == "csv" and not single_file:
+        writer = writer.option("maxRecordsPerFile", CSV_FILE_ROWS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if replace == "partitions":
@@ -124,8 +116,8 @@ def save_table(
 def read_saved(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read back a table written by :func:`save_table` with its declared types."""
     check_format(fmt)
-    if fmt == "csv" and len(schema.fields) == 1:
-        return read_csv(spark, path, schema, null_token=SINGLE_COLUMN_NULL)
+    if fmt == "csv":
+        return read_csv(spark, path, schema, multi_line=True)
     return read_table(spark, path, schema, fmt)
 
 
@@ -135,7 +127,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, fmt:
     check_format(fmt)
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.options(**_writer_options("csv")).option("nullValue", CSV_NULL_SENTINEL)
+        reader = reader.options(**_writer_options("csv")).option("nullValue", CSV_NO_NULL_MARKER).option("multiLine", True)
     elif fmt == "json":
         reader = reader.options(**_writer_options("json"))
     return reader.load(path).select([f.name for f in schema.fields])

@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from starledger.sources.missing import is_missing_path
+
 _BATCH = "batch_id"
 _BASE = "_base"
 _UPTO = "upto"
+_COMMITS = "_base_commits"
 
 
 class KeyedTable:
@@ -40,13 +43,14 @@ class KeyedTable:
     def _read_or_none(self, path: str, schema: T.StructType) -> DataFrame | None:
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if is_missing_path(error):
+                return None
+            raise
 
     def base_version(self) -> int | None:
-        """The batch id the newest compacted base covers, if any."""
-        schema = T.StructType([*self.schema.fields, T.StructField(_UPTO, T.LongType())])
-        bases = self._read_or_none(f"{self.path}/{_BASE}", schema)
+        """The batch id the newest complete base covers, if any."""
+        bases = self._read_or_none(f"{self.path}/{_COMMITS}", T.StructType([T.StructField(_UPTO, T.LongType())]))
         if bases is None:
             return None
         return bases.agg(F.max(_UPTO)).first()[0]
@@ -72,5 +76,13 @@ class KeyedTable:
 
     def compact(self, upto: int) -> None:
         """Write the current rows as the base covering batches up to ``upto``
-        (the newest batch id written so far). Safe to repeat."""
+        (the newest batch id written so far).
+
+        A commit record follows the base, and readers ignore bases without
+        one, so an interrupted compaction changes nothing. A base that has
+        its record is complete and is left as it is."""
+        if self.base_version() == upto:
+            return
         self.read().write.mode("overwrite").parquet(f"{self.path}/{_BASE}/{_UPTO}={upto}")
+        commit = self.spark.createDataFrame([(upto,)], f"{_UPTO} long")
+        commit.coalesce(1).write.mode("append").parquet(f"{self.path}/{_COMMITS}")

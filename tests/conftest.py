@@ -1,4 +1,3 @@
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -10,11 +9,6 @@ sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 from starledger.session import create_session
 
 
-def data_dir(name: str) -> str:
-    """A folder of test tables below TEST_DATA_DIR (sf0.001, sf0.01, odd, ...)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = create_session(

@@ -2,7 +2,7 @@
 
 import bisect
 
-from conftest import data_dir
+from helpers import data_dir
 from starledger.plans import jobs
 
 

@@ -1,7 +1,7 @@
 """The command line runs a query into a folder and the daily ETL."""
 
-from conftest import data_dir
 from edge_data import write_edge_tables
+from helpers import data_dir
 from starledger.__main__ import main
 
 

@@ -140,7 +140,7 @@ def test_product_bridge_normalises_the_availability_list(spark):
     products, jurisdictions = edge_catalogues(spark)
     rows = dims.product_jurisdiction(products, jurisdictions).collect()
     assert sorted((r.product_id, r.jurisdiction_id) for r in rows) == [(1, 1), (1, 2), (2, 1), (3, 2)]
-    assert {r.product_id: r.availability_date for r in rows}[3] == d("2025-05-01")
+    assert {r.product_id: r.availability_date for r in rows}[3] == d("2025-11-30")
 
 
 def test_calendar(spark, fd):

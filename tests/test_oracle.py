@@ -3,8 +3,7 @@ over the same tables: the dirty ``odd`` tables and the smallest scale."""
 
 import pytest
 
-from conftest import data_dir
-from helpers import assert_matches_sql, duck_over
+from helpers import assert_matches_sql, data_dir, duck_over
 from starledger.operators import dimensions as dims
 from starledger.operators import facts
 from starledger.plans import analytics as qa

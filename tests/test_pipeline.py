@@ -8,9 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from edge_data import edge_feeds, write_edge_tables
-from helpers import bag_difference
+from helpers import bag_difference, data_dir
 from starledger.operators import history
 from starledger.plans import level_history, star
 

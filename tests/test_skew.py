@@ -1,114 +1,72 @@
-"""The as-of join gives the same rows on every plan: broadcast, shuffle, and
-salted shuffle with hot accounts split across tasks."""
-
-from conftest import data_dir
-from helpers import bag_difference
-from starledger.operators import facts, history, skew
-from starledger.plans import analytics as qa
-
-
-def test_salted_asof_join_equals_broadcast_join(spark):
-    folder = data_dir("odd")
-    fd = facts.fact_deposits(spark.read.parquet(f"{folder}/deposits.parquet"))
-    iv = history.user_level_intervals(spark.read.parquet(f"{folder}/user_levels.parquet"))
-    broadcast = qa.deposit_level_asof(fd, iv).collect()
-    shuffled = qa.deposit_level_asof(fd, iv, broadcast_rows=0, rows_per_task=10**9).collect()
-    salted_df = qa.deposit_level_asof(fd, iv, broadcast_rows=0, rows_per_task=200)
-    plan = salted_df._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt" in plan
-    salted = salted_df.collect()
-    assert len(broadcast) > 0
-    assert bag_difference(shuffled, broadcast) is None
-    assert bag_difference(salted, broadcast) is None
+"""Very long histories, very busy accounts and very many copies give the same
+rows as small ones. The rows are made up for the tests."""
 
+import datetime as dt
+from decimal import Decimal
 
-def test_hot_keys_are_bounded(spark):
-    folder = data_dir("odd")
-    logins = spark.read.parquet(f"{folder}/login_events.parquet")
-    hot = skew.hot_keys(logins, "user_id", rows_per_task=100, max_keys=3)
-    assert 0 < len(hot.salts) <= 3
-    top = logins.groupBy("user_id").count().orderBy("count", ascending=False).first()
-    assert hot.salts[(top.user_id,)] == -(-top["count"] // 100)
-
-
-def test_bounded_broadcast_counts_before_broadcasting(spark):
-    small = spark.range(10)
-    assert skew.bounded_broadcast(small, 10) is not None
-    assert skew.bounded_broadcast(small, 9) is None
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from helpers import bag_difference, data_dir
+from starledger import schemas
+from starledger.operators import facts, history, skew
+from starledger.plans import analytics as qa
 
-def test_next_in_group_splits_a_huge_group_across_partitions(spark):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
 
-    # One group of 3,000 events and a few small ones, made up for the test.
-    big = spark.range(3000).select(F.lit("hot").alias("user_id"), F.lit("MX").alias("jurisdiction"), F.col("id").alias("t"))
-    small = spark.range(40).select(
-        (F.col("id") % 7).cast("string").alias("user_id"), F.lit("US").alias("jurisdiction"), F.col("id").alias("t")
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_long_history_links_every_event(spark, reuse):
+    # 20,000 changes of one account over 200 days, with gaps of whole days.
+    minutes = F.col("id") * 13 + F.floor(F.col("id") / 100) * 1440
+    long = spark.range(20_000).select(
+        F.lit("busy").alias("user_id"),
+        F.lit("MX").alias("jurisdiction"),
+        (F.col("id") % 3).cast("int").alias("level"),
+        (F.lit(dt.datetime(2023, 1, 1)).cast("timestamp") + F.make_dt_interval(mins=minutes.cast("int"))).cast("timestamp_ntz").alias("event_timestamp"),
     )
-    df = big.unionByName(small)
-    # Keep the small test partitions apart so the group really spans several.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
     try:
-        spans = df.repartitionByRange("user_id", "jurisdiction", "t").where(F.col("user_id") == "hot")
-        assert spans.select(F.spark_partition_id()).distinct().count() > 2
-        got = history.next_in_group(df, ["user_id", "jurisdiction"], ["t"], "t", "nxt").collect()
+        got = history.user_level_intervals(long).select("valid_from", "valid_to").collect()
     finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    expected = df.withColumn("nxt", F.lead("t").over(Window.partitionBy("user_id", "jurisdiction").orderBy("t")))
-    assert bag_difference(got, expected.collect()) is None
+        spark.conf.unset("spark.sql.exchange.reuse")
+    times = sorted(r.event_timestamp for r in long.select("event_timestamp").collect())
+    assert sorted(got, key=lambda r: r.valid_from) == list(zip(times, [*times[1:], None]))
 
 
-def test_intervals_and_transitions_same_on_every_plan(spark):
-    from starledger.plans import analytics as qa
+def test_intervals_equal_a_plain_window(spark):
+    events = history.level_events(spark.read.parquet(f"{data_dir('odd')}/user_levels.parquet"))
+    order = Window.partitionBy("user_id", "jurisdiction").orderBy("event_timestamp", "level")
+    plain = events.select(
+        "user_id", "jurisdiction", "level", F.col("event_timestamp").alias("valid_from"), F.lead("event_timestamp").over(order).alias("valid_to")
+    ).where("valid_to is null or valid_to <> valid_from")
+    assert bag_difference(history.user_level_intervals(events).collect(), plain.collect()) is None
 
-    levels = spark.read.parquet(f"{data_dir('odd')}/user_levels.parquet")
-    plain = history.user_level_intervals(levels)
-    ranged = history.user_level_intervals(levels, rows_per_task=3)
-    assert bag_difference(ranged.collect(), plain.collect()) is None
-    assert bag_difference(qa.level_transitions(ranged).collect(), qa.level_transitions(plain).collect()) is None
 
+def test_asof_join_keeps_a_large_group_of_copies(spark):
+    folder = data_dir("odd")
+    deposits = facts.fact_deposits(spark.read.parquet(f"{folder}/deposits.parquet"))
+    intervals = history.user_level_intervals(spark.read.parquet(f"{folder}/user_levels.parquet"))
+    account = intervals.where("valid_to IS NULL").first()
+    held = intervals.where((F.col("user_id") == account.user_id) & F.col("valid_to").isNull()).count()
+    copy = (account.user_id, dt.datetime(2030, 1, 1), Decimal("1.5"), "USD", "complete")
+    extra = facts.fact_deposits(spark.createDataFrame([copy] * 4000, schemas.TRANSACTIONS))
+    before = qa.deposit_level_asof(deposits, intervals).count()
+    assert qa.deposit_level_asof(deposits.unionByName(extra), intervals).count() == before + 4000 * held
 
-def test_expand_copies_spreads_a_huge_group(spark):
-    from pyspark.sql import functions as F
 
+def test_expand_copies_spreads_a_large_group(spark):
     rows = spark.createDataFrame([("x", 10_000), ("y", 3), ("z", 1)], "k string, _copies long")
     out = skew.expand_copies(rows, per_task=700)
     got = out.groupBy("k").agg(F.count("*").alias("n"), F.min("_occurrence").alias("lo"), F.max("_occurrence").alias("hi"))
     assert {(r.k, r.n, r.lo, r.hi) for r in got.collect()} == {("x", 10_000, 1, 10_000), ("y", 3, 1, 3), ("z", 1, 1, 1)}
     assert out.where("k = 'x'").select("_occurrence").distinct().count() == 10_000
-    tasks = out.where("k = 'x'").select(F.spark_partition_id().alias("p")).distinct().count()
-    assert tasks > 1
-
+    assert out.where("k = 'x'").select(F.spark_partition_id()).distinct().count() > 1
 
-def test_salted_asof_join_with_a_huge_group_of_copies(spark):
-    import datetime as dt
-    from decimal import Decimal
 
-    from starledger import schemas
-
-    folder = data_dir("odd")
-    fd = facts.fact_deposits(spark.read.parquet(f"{folder}/deposits.parquet"))
-    iv = history.user_level_intervals(spark.read.parquet(f"{folder}/user_levels.parquet"))
-    account = iv.where("valid_to IS NULL").first()
-    # One made-up deposit repeated 4,000 times for an account with levels.
-    copy = (account.user_id, dt.datetime(2030, 1, 1), Decimal("1.5"), "USD", "complete")
-    extra = facts.fact_deposits(spark.createDataFrame([copy] * 4000, schemas.TRANSACTIONS))
-    many = fd.unionByName(extra)
-    expected = qa.deposit_level_asof(many, iv).collect()
-    salted = qa.deposit_level_asof(many, iv, broadcast_rows=0, rows_per_task=300, copies_per_task=250).collect()
-    assert len(expected) >= 4000
-    assert bag_difference(salted, expected) is None
-
-
-def test_activity_ids_with_chunked_copies(spark):
-    folder = data_dir("odd")
-    activity = facts.fact_user_activity(
-        spark.read.parquet(f"{folder}/deposits.parquet"),
-        spark.read.parquet(f"{folder}/withdrawals.parquet"),
-        spark.read.parquet(f"{folder}/login_events.parquet"),
-    )
-    plain = {r.activity_id for r in facts.with_activity_ids(activity).select("activity_id").collect()}
-    chunked = facts.with_activity_ids(activity, copies_per_task=1).select("activity_id").collect()
-    assert len(chunked) == activity.count() == len(plain)
-    assert {r.activity_id for r in chunked} == plain
+def test_shared_country_code_counts_a_deposit_once(spark):
+    deposit = [("a", dt.datetime(2024, 1, 5), Decimal("2"), "USD", "complete")] * 2
+    deposits = facts.fact_deposits(spark.createDataFrame(deposit, schemas.TRANSACTIONS))
+    levels = spark.createDataFrame([("a", "US", 1, dt.datetime(2024, 1, 1))], schemas.USER_LEVELS)
+    codes = spark.createDataFrame([(1, "US", "One", "USD", ""), (2, "US", "Two", "USD", "")], schemas.JURISDICTIONS)
+    rows = qa.local_currency_deposits(deposits, history.user_level_intervals(levels), codes).collect()
+    assert [(r.deposit_count, r.total_amount) for r in rows] == [(2, Decimal("4"))]
