@@ -48,7 +48,11 @@ _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-@lru_cache(maxsize=2)
+# Powers are kept for lengths rounded up to this.
+_STEP = 1 << 18
+
+
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base, and of its inverse, modulo 2^64."""
     out = []
@@ -63,7 +67,7 @@ class _Hashes:
     """Hashes of any substrings of ``data``, from one pass over it."""
 
     def __init__(self, data: np.ndarray):
-        up, self.down = _powers(1 << int(len(data) + 1).bit_length())
+        up, self.down = _powers((len(data) // _STEP + 1) * _STEP)
         self.sums = np.concatenate([[np.uint64(0)], np.cumsum(_CODES[data] * up[: len(data)], dtype=np.uint64)])
 
     def all(self, length: int) -> np.ndarray:
@@ -110,10 +114,11 @@ def segments(texts: list[bytes], ids: np.ndarray) -> dict[str, np.ndarray]:
     grams = hashes.all(ANCHOR)
     low = np.uint64((1 << int(len(data)).bit_length()) - 1)
     placed = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
-    anchor = (_least(placed, WINDOW - ANCHOR + 1) & low).astype(np.int64)
-    doc = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
+    anchor = (_least(placed, WINDOW - ANCHOR + 1) & low).astype(np.int32)
+    del placed
+    doc = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(ends, prepend=0))
     whole = doc[: len(anchor)] == doc[WINDOW - 1 :]
-    label = np.where(whole, anchor, -1)
+    label = np.where(whole, anchor, np.int32(-1))
     first = np.concatenate([[0], np.flatnonzero(np.diff(label)) + 1])
     count = np.diff(np.append(first, len(label)))
     first, count = first[label[first] >= 0], count[label[first] >= 0]
