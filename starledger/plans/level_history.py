@@ -27,7 +27,7 @@ from starledger.sources.missing import is_missing_path
 INTERVAL_SCHEMA = (
     "user_id string, jurisdiction string, level int, valid_from timestamp_ntz, valid_to timestamp_ntz"
 )
-BUCKETS = 64
+BUCKETS = 16
 _COMMITS = "_commits"
 
 
