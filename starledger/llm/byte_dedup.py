@@ -39,10 +39,13 @@ from starledger.llm.batches import slices, texts_utf8
 from starledger.llm.tables import read_table
 
 WINDOW = 50
-ANCHOR = 10
+# A shorter anchor makes longer segments, which overlap less.
+ANCHOR = 8
 BATCH_BYTES = 2 << 20
 # Bytes of documents whose windows make up a group, on average.
 GROUP_BYTES = 1 << 20
+# How hard zstd tries on what is shuffled.
+LEVEL = 6
 
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -142,10 +145,15 @@ _FIELDS = {"ids": np.dtype(np.int64), "start": np.dtype(np.int32), "check": np.d
 
 
 def _packed(fields: dict[str, np.ndarray], text: np.ndarray, press: ZstdCompressor) -> bytes:
-    """Segments of one group, compressed. The ids mostly grow, so their steps are kept."""
-    head = np.array([len(text)], dtype=np.int64).tobytes()
+    """Segments of one group: their text and their fields, each compressed on its own.
+
+    The ids mostly grow, so their steps are kept. Of each field the first
+    bytes of all numbers come first, then the second ones, and so on.
+    """
     columns = {**fields, "ids": np.diff(fields["ids"], prepend=0)}
-    return press.compress(b"".join([head, text.tobytes(), *(columns[f].astype(k).tobytes() for f, k in _FIELDS.items())]))
+    planes = [columns[f].astype(k).view(np.uint8).reshape(-1, k.itemsize).T.tobytes() for f, k in _FIELDS.items()]
+    letters = press.compress(text.tobytes())
+    return len(letters).to_bytes(8, "little") + letters + press.compress(b"".join(planes))
 
 
 def _unpacked(values: list[bytes]) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -153,12 +161,13 @@ def _unpacked(values: list[bytes]) -> tuple[dict[str, np.ndarray], np.ndarray]:
     parts: dict[str, list] = {f: [] for f in _FIELDS}
     texts, opened = [], ZstdDecompressor()
     for value in values:
-        raw = opened.decompress(value)
-        at = 8 + int(np.frombuffer(raw, np.int64, 1)[0])
-        texts.append(np.frombuffer(raw, np.uint8, at - 8, 8))
-        n = (len(raw) - at) // sum(k.itemsize for k in _FIELDS.values())
+        end = 8 + int.from_bytes(value[:8], "little")
+        texts.append(np.frombuffer(opened.decompress(value[8:end]), np.uint8))
+        raw, at = opened.decompress(value[end:]), 0
+        n = len(raw) // sum(k.itemsize for k in _FIELDS.values())
         for f, k in _FIELDS.items():
-            parts[f].append(np.frombuffer(raw[at : at + n * k.itemsize], k))
+            planes = np.frombuffer(raw, np.uint8, n * k.itemsize, at).reshape(k.itemsize, n)
+            parts[f].append(np.ascontiguousarray(planes.T).view(k).ravel())
             at += n * k.itemsize
     parts["ids"] = [np.cumsum(x) for x in parts["ids"]]
     return {f: np.concatenate(x) for f, x in parts.items()}, np.concatenate(texts)
@@ -187,7 +196,7 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             group, doc, at, count = group[order], found["doc"][order], found["at"][order], found["count"][order]
             fields = {"ids": ids[doc], "start": found["start"][order], "check": check[doc], "count": count}
             cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(group)]
-            press, rows = ZstdCompressor(level=3), []
+            press, rows = ZstdCompressor(level=LEVEL), []
             for a, b in zip(cuts, cuts[1:]):
                 text = found["data"][_spans(at[a:b], count[a:b] + WINDOW - 1)]
                 rows.append(_packed({f: v[a:b] for f, v in fields.items()}, text, press))
@@ -243,7 +252,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def press(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", BATCH_BYTES):
-            packed = ZstdCompressor(level=3)
+            packed = ZstdCompressor(level=LEVEL)
             texts = texts_utf8(batch, "text")
             columns = [pa.array(_checks(texts), pa.int32()), pa.array([packed.compress(t) for t in texts], pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column("own_id"), *columns], names=["own_id", "own_check", "pressed"])
