@@ -20,8 +20,10 @@ from starledger.operators import dimensions as dims
 from starledger.operators import facts
 from starledger.operators import history
 from starledger.plans import analytics as qa
+from starledger.plans import behaviour
 from starledger.plans import quality
 from starledger.plans import star
+from starledger.plans import treasury
 from starledger.session import scratch_dir
 from starledger.sources import readers, sinks
 from starledger.streaming import jobs as streams
@@ -316,6 +318,42 @@ def new_depositors(spark: SparkSession, root: str) -> DataFrame:
     return qa.new_depositors(_fact_deposits(spark, root))
 
 
+def currency_mix_by_jurisdiction(spark: SparkSession, root: str) -> DataFrame:
+    return treasury.currency_mix_by_jurisdiction(
+        _fact_deposits(spark, root), _intervals(spark, root), _read(spark, root, "exchange_rates")
+    )
+
+
+def daily_custody_value(
+    spark: SparkSession, root: str, first_day: str = "2023-07-01", last_day: str = "2024-06-30"
+) -> DataFrame:
+    return treasury.daily_custody_value(
+        _fact_deposits(spark, root), _fact_withdrawals(spark, root), _read(spark, root, "exchange_rates"), first_day, last_day
+    )
+
+
+def activity_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.activity_sessions(_activity(spark, root))
+
+
+def onboarding_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.onboarding_funnel(
+        _read(spark, root, "user_levels"), _read(spark, root, "login_events"),
+        _fact_deposits(spark, root), _fact_withdrawals(spark, root),
+    )
+
+
+def dormant_users_by_level(spark: SparkSession, root: str, as_of: str = "2024-06-30", days: int = 90) -> DataFrame:
+    return behaviour.dormant_users_by_level(
+        dims.dim_users(_read(spark, root, "users")), _read(spark, root, "user_levels"),
+        _read(spark, root, "login_events"), as_of, days,
+    )
+
+
+def withdrawals_after_password_reset(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.withdrawals_after_password_reset(_fact_withdrawals(spark, root), _read(spark, root, "login_events"))
+
+
 # --------------------------------------------------------------------------
 # Loading and quality
 

@@ -60,6 +60,15 @@ JURISDICTIONS = T.StructType(
     ]
 )
 
+EXCHANGE_RATES = T.StructType(
+    [
+        T.StructField("rate_id", T.LongType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("rate_date", T.DateType()),
+        T.StructField("usd_rate", T.DecimalType(18, 10)),
+    ]
+)
+
 # The five raw feeds in load order.
 FEEDS: dict[str, T.StructType] = {
     "users": USERS,
@@ -75,7 +84,7 @@ CATALOGUES: dict[str, T.StructType] = {
     "jurisdictions": JURISDICTIONS,
 }
 
-ALL_INPUTS: dict[str, T.StructType] = {**FEEDS, **CATALOGUES}
+ALL_INPUTS: dict[str, T.StructType] = {**FEEDS, **CATALOGUES, "exchange_rates": EXCHANGE_RATES}
 
 
 def ddl(schema: T.StructType) -> str:

@@ -7,7 +7,7 @@ from helpers import assert_matches_sql, data_dir, duck_over
 from starledger.operators import dimensions as dims
 from starledger.operators import facts
 from starledger.plans import analytics as qa
-from starledger.plans import jobs, quality
+from starledger.plans import behaviour, jobs, quality, treasury
 
 QUERIES = {
     "daily_active_users": (jobs.daily_active_users, qa.DAILY_ACTIVE_USERS_SQL),
@@ -46,6 +46,12 @@ QUERIES = {
     "new_depositors": (jobs.new_depositors, qa.NEW_DEPOSITORS_SQL),
     "local_currency_deposits": (jobs.local_currency_deposits, qa.LOCAL_CURRENCY_DEPOSITS_SQL),
     "level_upgrade_lag": (jobs.level_upgrade_lag, qa.LEVEL_UPGRADE_LAG_SQL),
+    "currency_mix_by_jurisdiction": (jobs.currency_mix_by_jurisdiction, treasury.CURRENCY_MIX_BY_JURISDICTION_SQL),
+    "daily_custody_value": (jobs.daily_custody_value, treasury.DAILY_CUSTODY_VALUE_SQL),
+    "activity_sessions": (jobs.activity_sessions, behaviour.ACTIVITY_SESSIONS_SQL),
+    "onboarding_funnel": (jobs.onboarding_funnel, behaviour.ONBOARDING_FUNNEL_SQL),
+    "dormant_users_by_level": (jobs.dormant_users_by_level, behaviour.DORMANT_USERS_BY_LEVEL_SQL),
+    "withdrawals_after_password_reset": (jobs.withdrawals_after_password_reset, behaviour.WITHDRAWALS_AFTER_PASSWORD_RESET_SQL),
     "dim_users": (jobs.dim_users, dims.DIM_USERS_SQL),
     "dim_user_levels": (jobs.dim_user_levels, dims.DIM_USER_LEVELS_SQL),
     "dim_products": (jobs.dim_products, dims.DIM_PRODUCTS_SQL),
