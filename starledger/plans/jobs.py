@@ -20,7 +20,9 @@ from starledger.operators import dimensions as dims
 from starledger.operators import facts
 from starledger.operators import history
 from starledger.plans import analytics as qa
+from starledger.plans import availability
 from starledger.plans import behaviour
+from starledger.plans import cleaning
 from starledger.plans import quality
 from starledger.plans import star
 from starledger.plans import treasury
@@ -354,6 +356,21 @@ def withdrawals_after_password_reset(spark: SparkSession, root: str) -> DataFram
     return behaviour.withdrawals_after_password_reset(_fact_withdrawals(spark, root), _read(spark, root, "login_events"))
 
 
+def product_jurisdiction_history(spark: SparkSession, root: str) -> DataFrame:
+    return availability.product_jurisdiction_history(
+        _read(spark, root, "product_availability"), _read(spark, root, "products"), _read(spark, root, "jurisdictions")
+    )
+
+
+def product_reach(
+    spark: SparkSession, root: str, first_month: str = "2023-07-01", last_month: str = "2024-06-01"
+) -> DataFrame:
+    return availability.product_reach(
+        _read(spark, root, "products"), _read(spark, root, "jurisdictions"), product_jurisdiction_history(spark, root),
+        _read(spark, root, "user_levels"), first_month, last_month,
+    )
+
+
 # --------------------------------------------------------------------------
 # Loading and quality
 
@@ -366,6 +383,16 @@ def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.feed_quality_report(readers.load_feeds(spark, root))
 
 
+def star_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    tables = star.build_tables(spark, readers.load_feeds(spark, root), readers.load_catalogues(spark, root))
+    return quality.star_integrity_report(tables)
+
+
+def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
+    users, deposits, withdrawals = (_read(spark, root, name) for name in ("users", "deposits", "withdrawals"))
+    return cleaning.clean_transactions(spark, users, deposits, withdrawals, scratch_dir(spark, "clean_transactions"))
+
+
 # --------------------------------------------------------------------------
 # Sinks: write to a fresh folder, return what reads back
 

@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.operators import dimensions as dims
+from starledger.operators import facts
 from starledger.sources.readers import Feeds
 
 QUALITY_FEEDS = ("user_levels", "deposits", "withdrawals", "login_events")
@@ -84,3 +86,84 @@ FEED_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
 FROM {name}"""
     for name in QUALITY_FEEDS
 )
+
+
+# Foreign keys of the star: the column, and the dimension column it refers to.
+FOREIGN_KEYS = {
+    ("FactDeposits", "user_id"): ("DimUsers", "user_id"),
+    ("FactDeposits", "deposit_date"): ("DimDate", "calendar_date"),
+    ("FactDeposits", "currency_id"): ("DimCurrencies", "currency_id"),
+    ("FactWithdrawals", "user_id"): ("DimUsers", "user_id"),
+    ("FactWithdrawals", "withdrawal_date"): ("DimDate", "calendar_date"),
+    ("FactWithdrawals", "currency_id"): ("DimCurrencies", "currency_id"),
+    ("FactUserActivity", "user_id"): ("DimUsers", "user_id"),
+    ("FactUserActivity", "activity_date"): ("DimDate", "calendar_date"),
+    ("FactUserActivity", "currency_id"): ("DimCurrencies", "currency_id"),
+    ("DimUserLevels", "user_id"): ("DimUsers", "user_id"),
+    ("DimUserLevels", "effective_date"): ("DimDate", "calendar_date"),
+    ("ProductJurisdiction", "product_id"): ("DimProducts", "product_id"),
+    ("ProductJurisdiction", "jurisdiction_id"): ("DimJurisdictions", "jurisdiction_id"),
+}
+
+
+def star_integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per foreign key of the star: rows, rows without the key, and rows (and
+    distinct values) that the dimension lacks.
+
+    Rows are counted per key value before the lookup, so an account with very
+    many of them costs no more than any other.
+    """
+    reports = []
+    for (table, column), (dimension, key) in FOREIGN_KEYS.items():
+        known = tables[dimension].select(F.col(key).alias("_key")).dropna().distinct().withColumn("_known", F.lit(True))
+        values = tables[table].groupBy(F.col(column).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+        orphan = F.col("_key").isNotNull() & F.col("_known").isNull()
+        rows = F.col("_rows")
+        counts = {
+            "row_count": F.sum(rows),
+            "null_rows": F.sum(F.when(F.col("_key").isNull(), rows)),
+            "orphan_rows": F.sum(F.when(orphan, rows)),
+            "orphan_keys": F.count_if(orphan),
+        }
+        report = values.join(known, "_key", "left").agg(*[F.coalesce(c, F.lit(0)).alias(n) for n, c in counts.items()])
+        reports.append(report.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), *counts))
+    return reduce(DataFrame.unionByName, reports)
+
+
+_STAR_SQL = {
+    "DimUsers": dims.DIM_USERS_SQL,
+    "DimUserLevels": dims.DIM_USER_LEVELS_SQL,
+    "DimProducts": dims.DIM_PRODUCTS_SQL,
+    "DimJurisdictions": dims.DIM_JURISDICTIONS_SQL,
+    "DimCurrencies": dims.DIM_CURRENCIES_SQL,
+    "ProductJurisdiction": dims.PRODUCT_JURISDICTION_SQL,
+    "FactDeposits": facts.FACT_DEPOSITS_SQL,
+    "FactWithdrawals": facts.FACT_WITHDRAWALS_SQL,
+    "FactUserActivity": facts.FACT_USER_ACTIVITY_SQL,
+    "DimDate": f"""SELECT CAST(x AS DATE) AS calendar_date
+FROM range(TIMESTAMP '{dims.CALENDAR_START}', TIMESTAMP '{dims.CALENDAR_END}' + INTERVAL 1 DAY, INTERVAL 1 DAY) r(x)""",
+}
+
+STAR_INTEGRITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, COUNT(*) AS row_count,
+       COUNT(*) FILTER (WHERE t.{column} IS NULL) AS null_rows,
+       COUNT(*) FILTER (WHERE t.{column} IS NOT NULL AND k.{key} IS NULL) AS orphan_rows,
+       COUNT(DISTINCT t.{column}) FILTER (WHERE k.{key} IS NULL) AS orphan_keys
+FROM ({_STAR_SQL[table]}) t LEFT JOIN (SELECT DISTINCT {key} FROM ({_STAR_SQL[dimension]}) d) k ON k.{key} = t.{column}"""
+    for (table, column), (dimension, key) in FOREIGN_KEYS.items()
+)
+
+
+def table_profiles(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table: rows, distinct rows (nulls compare equal) and null cells."""
+    profiles = []
+    for name, df in tables.items():
+        nulls = sum((F.col(c).isNull().cast("bigint") for c in df.columns), F.lit(0).cast("bigint"))
+        repeats = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
+        profile = repeats.agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+            F.coalesce(F.sum(F.col("_rows") * nulls), F.lit(0)).alias("null_values"),
+        )
+        profiles.append(profile.select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, profiles)

@@ -69,6 +69,16 @@ EXCHANGE_RATES = T.StructType(
     ]
 )
 
+PRODUCT_AVAILABILITY = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("product_id", T.IntegerType()),
+        T.StructField("country_code", T.StringType()),
+        T.StructField("change_date", T.DateType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
 # The five raw feeds in load order.
 FEEDS: dict[str, T.StructType] = {
     "users": USERS,
@@ -84,7 +94,12 @@ CATALOGUES: dict[str, T.StructType] = {
     "jurisdictions": JURISDICTIONS,
 }
 
-ALL_INPUTS: dict[str, T.StructType] = {**FEEDS, **CATALOGUES, "exchange_rates": EXCHANGE_RATES}
+ALL_INPUTS: dict[str, T.StructType] = {
+    **FEEDS,
+    **CATALOGUES,
+    "exchange_rates": EXCHANGE_RATES,
+    "product_availability": PRODUCT_AVAILABILITY,
+}
 
 
 def ddl(schema: T.StructType) -> str:

@@ -7,7 +7,7 @@ from helpers import assert_matches_sql, data_dir, duck_over
 from starledger.operators import dimensions as dims
 from starledger.operators import facts
 from starledger.plans import analytics as qa
-from starledger.plans import behaviour, jobs, quality, treasury
+from starledger.plans import availability, behaviour, cleaning, jobs, quality, treasury
 
 QUERIES = {
     "daily_active_users": (jobs.daily_active_users, qa.DAILY_ACTIVE_USERS_SQL),
@@ -70,6 +70,13 @@ QUERIES = {
     "calendar_enrichment": (jobs.calendar_enrichment, facts.CALENDAR_ENRICHMENT_SQL),
     "load_feeds": (jobs.load_feeds, quality.LOAD_FEEDS_SQL),
     "feed_quality_report": (jobs.feed_quality_report, quality.FEED_QUALITY_REPORT_SQL),
+    "star_integrity_report": (jobs.star_integrity_report, quality.STAR_INTEGRITY_REPORT_SQL),
+    "clean_transactions": (jobs.clean_transactions, cleaning.CLEAN_TRANSACTIONS_SQL),
+    "product_jurisdiction_history": (
+        jobs.product_jurisdiction_history,
+        availability.PRODUCT_JURISDICTION_HISTORY_SQL,
+    ),
+    "product_reach": (jobs.product_reach, availability.PRODUCT_REACH_SQL),
 }
 
 # Jobs that write (sinks, the star ETL, streaming) and read back.
