@@ -51,16 +51,18 @@ _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-# Powers are kept for lengths rounded up to this.
-_STEP = 1 << 18
+# Positions that are hashed at once, so that intermediate arrays stay in the processor's cache.
+BLOCK = 1 << 15
+# Low bits of a hash that give way to a position within a block, its windows included.
+_PLACE = np.uint64((BLOCK << 1) - 1)
 
 
-@lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base, and of its inverse, modulo 2^64."""
+@lru_cache(maxsize=4)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """``size`` powers of the base, and of its inverse, modulo 2^64."""
     out = []
     for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-        values = np.full(n, base, dtype=np.uint64)
+        values = np.full(size, base, dtype=np.uint64)
         values[0] = 1
         out.append(np.multiply.accumulate(values))
     return out[0], out[1]
@@ -70,8 +72,12 @@ class _Hashes:
     """Hashes of any substrings of ``data``, from one pass over it."""
 
     def __init__(self, data: np.ndarray):
-        up, self.down = _powers((len(data) // _STEP + 1) * _STEP)
-        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(_CODES[data] * up[: len(data)], dtype=np.uint64)])
+        up, self.down = _powers(max(1 << len(data).bit_length(), 2 * BLOCK))
+        self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        for a in range(0, len(data), BLOCK):
+            part = _CODES[data[a : a + BLOCK]]
+            np.multiply(part, up[a : a + len(part)], out=self.sums[a + 1 : a + 1 + len(part)])
+        np.cumsum(self.sums, out=self.sums)
 
     def all(self, length: int) -> np.ndarray:
         n = len(self.sums) - length
@@ -96,6 +102,29 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _anchors(data: np.ndarray) -> np.ndarray:
+    """For each window of ``data`` where its anchor starts; of equal anchors the first."""
+    out = np.empty(len(data) - WINDOW + 1, dtype=np.int32)
+    for a in range(0, len(out), BLOCK):
+        grams = _Hashes(data[a : a + BLOCK + WINDOW - 1]).all(ANCHOR)
+        placed = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
+        out[a : a + BLOCK] = (_least(placed, WINDOW - ANCHOR + 1) & _PLACE).astype(np.int32) + a
+    return out
+
+
+def _window_hashes(text: np.ndarray, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Hashes of the ``counts`` windows of each segment that starts in ``text`` at ``at``."""
+    out, done = np.empty(counts.sum(), dtype=np.uint64), 0
+    cuts = [*np.searchsorted(at, np.arange(0, len(text), BLOCK)), len(at)]
+    for a, b in zip(cuts, cuts[1:]):
+        if a < b:
+            starts = _spans(at[a:b] - at[a], counts[a:b])
+            hashes = _Hashes(text[at[a] : at[b - 1] + counts[b - 1] + WINDOW - 1])
+            out[done : done + len(starts)] = hashes.some(starts, starts + WINDOW)
+            done += len(starts)
+    return out
+
+
 def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All positions of the spans, one span after the other."""
     ends = np.cumsum(lengths)
@@ -114,11 +143,7 @@ def segments(texts: list[bytes], ids: np.ndarray) -> dict[str, np.ndarray]:
         none = np.zeros(0, dtype=np.int64)
         return {"data": data, "doc": none, "at": none, "start": none, "count": none, "hash": none.astype(np.uint64), "repeats": none > 0}
     hashes = _Hashes(data)
-    grams = hashes.all(ANCHOR)
-    low = np.uint64((1 << int(len(data)).bit_length()) - 1)
-    placed = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
-    anchor = (_least(placed, WINDOW - ANCHOR + 1) & low).astype(np.int32)
-    del placed
+    anchor = _anchors(data)
     doc = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(ends, prepend=0))
     whole = doc[: len(anchor)] == doc[WINDOW - 1 :]
     label = np.where(whole, anchor, np.int32(-1))
@@ -136,7 +161,7 @@ def segments(texts: list[bytes], ids: np.ndarray) -> dict[str, np.ndarray]:
     begins = ends - np.diff(ends, prepend=0)
     return {
         "data": data, "doc": own, "at": first, "start": first - begins[own], "count": count,
-        "hash": grams[anchor[first]], "repeats": repeats,
+        "hash": hashes.some(anchor[first], anchor[first] + ANCHOR), "repeats": repeats,
     }
 
 
@@ -215,7 +240,7 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         ids, counts = fields["ids"], fields["count"].astype(np.int64)
         lengths = counts + WINDOW - 1
         at = np.cumsum(lengths) - lengths
-        windows = _Hashes(text).all(WINDOW)[_spans(at, counts)]
+        windows = _window_hashes(text, at, counts)
         of = np.repeat(np.arange(len(ids)), counts)
         order = np.argsort(windows)
         first = np.concatenate([[0], np.flatnonzero(np.diff(windows[order])) + 1])
