@@ -10,7 +10,8 @@ ones those of the smallest document stay.
 
 Before that, equal segments within a batch of documents are reduced to the
 one of the smallest document, so a passage that very many documents share
-reaches its group only once for each batch. The number of groups follows the
+reaches its group only once for each batch. Where the others lie travels with
+the segments, without text. The number of groups follows the
 size of the corpus, so that a group always fits a task.
 
 Windows count as equal if their 64-bit hashes are; for a corpus of 10^11
@@ -214,29 +215,33 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             texts, ids = texts_utf8(batch, "text"), batch.column("id").to_numpy()
             found, check = segments(texts, ids), _checks(texts)
             group = (found["hash"] % np.uint64(groups)).astype(np.int64)
+            fields = {"ids": ids[found["doc"]], "start": found["start"], "check": check[found["doc"]], "count": found["count"]}
+            press, rows = ZstdCompressor(level=LEVEL), []
+            if found["repeats"].any():
+                known = _packed({f: v[found["repeats"]] for f, v in fields.items()}, found["data"][:0], press)
+                rows.append((int(ids[0]) % groups, None, known))
             order = np.flatnonzero(~found["repeats"])
             order = order[np.argsort(group[order], kind="stable")]
-            if not len(order):
-                continue
-            group, doc, at, count = group[order], found["doc"][order], found["at"][order], found["count"][order]
-            fields = {"ids": ids[doc], "start": found["start"][order], "check": check[doc], "count": count}
-            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(group)]
-            press, rows = ZstdCompressor(level=LEVEL), []
+            group, at = group[order], found["at"][order]
+            fields = {f: v[order] for f, v in fields.items()}
+            cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
             for a, b in zip(cuts, cuts[1:]):
-                text = found["data"][_spans(at[a:b], count[a:b] + WINDOW - 1)]
-                rows.append(_packed({f: v[a:b] for f, v in fields.items()}, text, press))
-            yield pa.RecordBatch.from_arrays([pa.array(group[cuts[:-1]]), pa.array(rows)], names=["group", "segments"])
-
-    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", BATCH_BYTES):
-            texts, ids = texts_utf8(batch, "text"), batch.column("id").to_numpy()
-            found = segments(texts, ids)
-            again = found["repeats"]
-            doc = found["doc"][again]
-            yield _runs(ids[doc], _checks(texts)[doc], found["start"][again], found["count"][again])
+                text = found["data"][_spans(at[a:b], fields["count"][a:b] + WINDOW - 1)]
+                rows.append((int(group[a]), _packed({f: v[a:b] for f, v in fields.items()}, text, press), None))
+            if rows:
+                columns = [pa.array(v, k) for v, k in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["group", "segments", "repeats"])
 
     def compare(table: pa.Table) -> pa.Table:
-        fields, text = _unpacked(table.column("segments").to_pylist())
+        found = []
+        if known := table.column("repeats").drop_null().to_pylist():
+            fields, _ = _unpacked(known)
+            found.append(_runs(fields["ids"], fields["check"], fields["start"], fields["count"]))
+        if sent := table.column("segments").drop_null().to_pylist():
+            found.append(later_windows(*_unpacked(sent)))
+        return pa.Table.from_batches(found)
+
+    def later_windows(fields: dict[str, np.ndarray], text: np.ndarray) -> pa.RecordBatch:
         ids, counts = fields["ids"], fields["count"].astype(np.int64)
         lengths = counts + WINDOW - 1
         at = np.cumsum(lengths) - lengths
@@ -254,11 +259,11 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         head = np.flatnonzero(new)
         run, segment = np.diff(np.append(head, len(place))), of[place[head]]
         inside = place[head] - (np.cumsum(counts) - counts)[segment]
-        return pa.Table.from_batches([_runs(ids[segment], fields["check"][segment], fields["start"][segment] + inside, run)])
+        return _runs(ids[segment], fields["check"][segment], fields["start"][segment] + inside, run)
 
     schema = "id long, text_check int, start int, count int"
-    sent = read.mapInArrow(send, "group long, segments binary")
-    return sent.groupBy("group").applyInArrow(compare, schema).unionByName(read.mapInArrow(local, schema))
+    sent = read.mapInArrow(send, "group long, segments binary, repeats binary")
+    return sent.groupBy("group").applyInArrow(compare, schema)
 
 
 def _runs(ids: np.ndarray, checks: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
