@@ -39,15 +39,20 @@ GROUP_PIECES = 2048
 TEXT_BYTES = 4 << 20
 
 
-_WORD_MARK = re.compile(r"(?<=[a-z])([,.])(?= )")
+# Punctuation between a Latin letter or digit and a space. Special tokens are spelt with <, | and >;
+# the dotted capital I ends in a combining mark once it is lower-cased, and marks stay with punctuation.
+_WORD_MARK = re.compile(
+    r"""([!"#$%&'()*+,\-./:;=?@])(?<=[0-9a-z\u00df-\u00f6\u00f8-\u012f\u0131-\u024f].)([!"#$%&'()*+,\-./:;=?@]*)(?= )"""
+)
 
 
 class WordwiseEncoder:
     """Token ids of texts by a tokenizer that folds case and never joins text across spaces.
 
     Such a tokenizer gives a text the ids of its space-separated parts, one
-    after the other, so the ids of frequent parts are remembered. A comma or
-    full stop between a letter and a space is a part of its own.
+    after the other, so the ids of parts are remembered. Punctuation between a
+    word and a space is a part of its own. When too many parts are remembered,
+    those that came only once are forgotten.
     """
 
     REMEMBERED = 500_000
@@ -56,6 +61,7 @@ class WordwiseEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.recurring: set[str] = set()
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
@@ -66,19 +72,21 @@ class WordwiseEncoder:
         # Special tokens are spelt exactly, and a capital sigma has two small forms.
         if "<|" not in text and "\u03a3" not in text:
             text = text.lower()
-        return _WORD_MARK.sub(r" \1", text).split(" ")
+        return _WORD_MARK.sub(r" \1\2", text).split(" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         parts = [self.parts(t) for t in texts]
         if len(self.known) > self.REMEMBERED:
-            self.known = {}
-        new = set().union(*parts).difference(self.known)
+            kept = self.recurring if len(self.recurring) <= self.REMEMBERED // 2 else ()
+            self.known, self.recurring = {p: self.known[p] for p in kept}, set()
+        used = set().union(*parts)
+        new = used.difference(self.known)
+        self.recurring |= used - new
         self._learn_words([p for p in new if p.isalpha()])
         self._learn([p for p in new if p not in self.known])
         return [b"".join(map(self.known.__getitem__, own)) for own in parts]
 
-
     def _learn(self, new: list[str]) -> None:
         for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[p] = np.array(e.ids, dtype="<u4").tobytes()

@@ -6,7 +6,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from starledger.llm.packing import fill_windows, pack
+from starledger.llm.packing import WordwiseEncoder, fill_windows, pack
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -40,6 +40,18 @@ def test_every_token_once(spark):
     assert pack(table.limit(0), PATH).count() == 0
 
 
+def test_word_by_word_ids_are_those_of_the_whole_text():
+    rng = random.Random(5)
+    pieces = [*"ab sZ'9.,&*$!?-_()/:;@#=+ßİ÷é́Σ²٣中 <|>   ", "'s ", "'ll", "<|endoftext|>", "x. ", "it's. ", "\n"]
+    encoder = WordwiseEncoder(PATH)
+    encoder.REMEMBERED = 2000  # so that parts are forgotten on the way
+    for _ in range(40):
+        texts = ["".join(rng.choices(pieces, k=rng.randint(0, 40))) for _ in range(200)]
+        for text, ids in zip(texts, encoder.encode(texts)):
+            wanted = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(ids, "<u4").tolist() == wanted, text
+
+
 def test_windows_are_nearly_equal():
     rng = random.Random(1)
     sizes = [rng.randint(1, 1024) for _ in range(1500)]
