@@ -150,7 +150,7 @@ def fill_windows(sizes: list[int], capacity: int) -> np.ndarray:
         fullest = int(np.bincount(where, weights=total, minlength=windows).max())
         if fullest <= capacity:
             return where
-        windows += max(1, windows * (fullest - capacity) // (2 * capacity))
+        windows += -(-windows * (fullest - capacity) // capacity)
 
 
 def pack(
