@@ -104,36 +104,49 @@ class Model:
         return names, np.where(lettered, sure, 0.0)
 
 
+def has_letters(text_col: str = "text") -> Column:
+    """Whether a text has any letter."""
+    return F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+
+
 def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_rows: int = SAMPLE_ROWS) -> Model | None:
-    """A model from about ``sample_rows`` labelled rows of ``docs``, shared equally by the languages.
+    """A model from about ``sample_rows`` different labelled texts of ``docs``, shared equally by the languages.
 
-    The rows are chosen by a hash of their text. Only their gram sets, of a
-    fixed size, come to the driver. None if no row is labelled.
+    The texts are chosen by their hash, at least one of every language, and
+    count once however many copies they have. Only their gram sets, of a fixed
+    size, come to the driver. None if no text with letters is labelled.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not counts:
+    labelled = labelled.where(has_letters("text")).withColumn("key", F.xxhash64("text"))
+    place = F.pmod("key", F.lit(1 << 30)) / F.lit(float(1 << 30))
+    different = labelled.select("lang", "key").distinct()
+    found = different.groupBy("lang").agg(F.count("*").alias("n"), F.min(place).alias("least")).collect()
+    if not found:
         return None
-    each = max(1, sample_rows // len(counts))
-    share = F.lit(0.0)
-    for lang, n in sorted(counts.items()):
-        share = F.when(F.col("lang") == lang, min(1.0, each / n)).otherwise(share)
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    each = max(1, sample_rows // len(found))
+    upto = F.lit(-1.0)
+    for r in sorted(found):
+        upto = F.when(F.col("lang") == r["lang"], max(r["least"], each / r["n"])).otherwise(upto)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[str, int]] = set()
         for batch in slices(batches, "text", TEXT_BYTES):
+            new = []
+            for pair in zip(batch.column("lang").to_pylist(), batch.column("key").to_pylist()):
+                new.append(pair not in seen)
+                seen.add(pair)
+            batch = batch.filter(pa.array(new, pa.bool_()))
             for start in range(0, batch.num_rows, BATCH_ROWS):
                 part = batch.slice(start, BATCH_ROWS)
                 sets, _ = gram_sets(part.column("text").to_pylist())
                 packed = [row.tobytes() for row in np.packbits(sets.astype(bool), axis=1)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("lang"), pa.array(packed, pa.binary())], names=["lang", "grams"]
+                    [part.column("lang"), part.column("key"), pa.array(packed, pa.binary())], names=["lang", "key", "grams"]
                 )
 
-    rows = labelled.where(place < share).mapInArrow(describe, "lang string, grams binary").collect()
+    chosen = labelled.where(place <= upto).mapInArrow(describe, "lang string, key long, grams binary")
+    rows = chosen.dropDuplicates(["lang", "key"]).collect()
     rows.sort(key=lambda r: (bytes(r["grams"]), r["lang"]))
-    if not rows:  # so few rows that the hash chose none
-        rows = labelled.limit(sample_rows).mapInArrow(describe, "lang string, grams binary").collect()
     sets = np.unpackbits(np.frombuffer(b"".join(bytes(r["grams"]) for r in rows), np.uint8).reshape(len(rows), -1), axis=1)
     return Model.fit(sets.astype(np.float32), [r["lang"] for r in rows])
 

@@ -23,3 +23,11 @@ def test_odd_rows(spark):
     assert got[1][0] == "de" and got[2][0] == "en" and got[3] == got[4] == got[5] == ("und", 0.0)
     assert learn(docs.limit(0)) is None
     assert {r.lang_pred for r in predict(docs, None).collect()} == {"und"}
+
+
+def test_languages_of_few_texts_in_many_copies(spark):
+    texts = [("aa ab ba", "a"), ("cc cd dc", "c"), ("ee ef fe", "e"), ("gg gh hg", "g"), ("gg hh gh", "g")]
+    docs = spark.createDataFrame(texts * 400, "text string, lang string").repartition(3)
+    model = learn(docs, sample_rows=8)
+    assert model.languages == ["a", "c", "e", "g"]
+    assert predict(docs, model).where("lang != lang_pred").count() == 0
