@@ -9,9 +9,12 @@ repeats in whole sentences is thereby removed entirely wherever it is not the
 first.
 
 A sentence ends with one of ``.!?`` after a letter or digit, or with its line.
-Longer stretches than ``LONG_WORDS`` words without an end are cut after words
-chosen by their hash, hence at the same places in every copy. Runs are equal
-if their words are; white space doesn't matter.
+Of any ``NEAR_WORDS`` consecutive words without such an end, the text is also
+cut after the one with the smallest hash. A cut thus depends on no words
+further away, and lies at the same place in every copy. So every copied passage
+of more than 50 words holds an equal run, wherever in a sentence it begins; up to
+``NEAR_WORDS`` words at either end of it can stay. Runs are equal if their words
+are; white space doesn't matter.
 
 Edge cases: null and empty texts stay as they are and have no sentences;
 repeated rows with the same id count as one document; rows without an id are
@@ -29,38 +32,50 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_intdigest
+from xxhash import xxh3_128_digest
 
 from starledger.llm.batches import slices
 from starledger.llm.tables import read_table, written
 
 MIN_WORDS = 20
-LONG_WORDS = 40
+# With 3 * NEAR_WORDS + 18 words or more, a passage holds a run of MIN_WORDS between cuts of its own.
+NEAR_WORDS = 11
 TEXT_BYTES = 2 << 20
 
 _END = re.compile(r"[.!?\n](?:(?<=\w[.!?])\s+|(?<=\n)\s*)")
 _WORD = re.compile(r"\S+\s*")
 
 
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbours."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = np.minimum(values[:-step], values[step:])
+        done += step
+    return values
+
+
 def sentences(text: str) -> list[str]:
-    """The sentences of a text, each with the white space after it; joined they are the text."""
-    cuts = [m.end() for m in _END.finditer(text)]
-    out = []
-    for start, end in zip([0, *cuts], [*cuts, len(text)]):
-        sentence = text[start:end]
-        if len(sentence) <= 2 * LONG_WORDS or len(words := _WORD.findall(sentence)) <= LONG_WORDS:
-            if sentence:
-                out.append(sentence)
-            continue
-        part = sentence[: len(sentence) - sum(map(len, words))]
-        for word in words:
-            part += word
-            if crc32(word.rstrip().encode("utf-8", "surrogatepass")) % 16 == 0:
-                out.append(part)
-                part = ""
-        if part:
-            out.append(part)
-    return out
+    """The sentences of a text or their parts, each with the white space after it; joined they are the text."""
+    lengths = [len(w) for w in _WORD.findall(text)]
+    if not lengths:
+        return [text] if text else []
+    ends = np.cumsum(lengths) + (len(text) - sum(lengths))
+    rank = np.array([crc32(w.encode("utf-8", "surrogatepass")) + 1 for w in text.split()], dtype=np.int64)
+    found = [m.end() for m in _END.finditer(text)]
+    places = np.searchsorted(ends, found)
+    rank[places[ends[places] == found]] = 0
+    cut = rank == 0
+    if len(rank) >= NEAR_WORDS:
+        # Smallest of some NEAR_WORDS neighbours: the largest of the minima around a word is its own rank.
+        around = np.zeros(len(rank) + NEAR_WORDS - 1, dtype=np.int64)
+        around[NEAR_WORDS - 1 : len(rank)] = -_least(rank, NEAR_WORDS)
+        around[: NEAR_WORDS - 1] = around[len(rank) :] = 1
+        cut = -_least(around, NEAR_WORDS) == rank
+    cut[-1] = True
+    cuts = ends[cut].tolist()
+    return [text[a:b] for a, b in zip([0, *cuts], cuts)]
 
 
 def runs(words: list[int], min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,39 +91,51 @@ def runs(words: list[int], min_words: int) -> tuple[np.ndarray, np.ndarray]:
     return both // (n + 1), both % (n + 1)
 
 
-def _signed(value: int) -> int:
-    return value - (1 << 64) if value >> 63 else value
-
-
 def hashed_runs(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
     """``(id, first, last, again, high, low)`` for every run of every document.
 
-    ``high`` and ``low`` are the run's 128-bit hash; ``again`` says that the
-    document has an equal run before it.
+    ``high`` and ``low`` are 80 bits of the run's hash: among 10^10 runs, the
+    chance that any two others are confused is below one in ten thousand.
+    ``again`` says that the document has an equal run before it.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     names = ["id", "first", "last", "again", "high", "low"]
-    kinds = [pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", TEXT_BYTES):
-            rows: list[int] = []
-            out: list[tuple] = []
+            rows, firsts, lasts, again, digests = [], [], [], [], []
             for k, text in enumerate(batch.column("text").to_pylist()):
                 words = [s.split() for s in sentences(text)]
-                plain = [" ".join(w) for w in words]
-                seen = set()
-                for a, b in zip(*(x.tolist() for x in runs([len(w) for w in words], min_words))):
-                    value = xxh3_128_intdigest(" ".join(plain[a : b + 1]).encode("utf-8", "surrogatepass"))
-                    out.append((a, b, value in seen, _signed(value >> 64), _signed(value & 0xFFFFFFFFFFFFFFFF)))
+                first, last = runs([len(w) for w in words], min_words)
+                if not len(first):
+                    continue
+                plain = [" ".join(w).encode("utf-8", "surrogatepass") for w in words]
+                whole = b" ".join(plain)
+                ends = np.cumsum([len(p) + 1 for p in plain])
+                begins = np.concatenate([[0], ends[:-1]])
+                own = [xxh3_128_digest(whole[a:b]) for a, b in zip(begins[first].tolist(), (ends[last] - 1).tolist())]
+                seen: set[bytes] = set()
+                for value in own:
+                    again.append(value in seen)
                     seen.add(value)
-                rows += [k] * (len(out) - len(rows))
-            if out:
-                columns = [pa.array(v, kind) for v, kind in zip(zip(*out), kinds)]
-                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows)), *columns], names=names)
+                rows.append(np.full(len(own), k))
+                firsts.append(first)
+                lasts.append(last)
+                digests += own
+            if rows:
+                halves = np.frombuffer(b"".join(digests), dtype=">u8").reshape(-1, 2).astype(np.uint64)
+                columns = [
+                    batch.column("id").take(pa.array(np.concatenate(rows))),
+                    pa.array(np.concatenate(firsts).astype(np.int32)),
+                    pa.array(np.concatenate(lasts).astype(np.int32)),
+                    pa.array(again, pa.bool_()),
+                    pa.array(halves[:, 0].astype(np.uint16).view(np.int16)),
+                    pa.array(halves[:, 1].copy().view(np.int64)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     read = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
-    return read.mapInArrow(run, f"id {id_type}, first int, last int, again boolean, high long, low long")
+    return read.mapInArrow(run, f"id {id_type}, first int, last int, again boolean, high short, low long")
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:

@@ -41,3 +41,21 @@ def test_repeated_passages_go(spark):
     for d in (4, 5, 6, 7, 21, 22, 23, None):
         assert got[d] == want[d]
     assert drop_repeats(table.limit(0), count_col="n").columns == [*table.columns, "n"]
+
+
+def test_passages_copied_from_mid_sentence(spark):
+    rng = random.Random(3)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    docs, passages = [], []
+    for k in range(200):
+        passage = words(51 + k % 10)
+        if k % 2:  # half of them with a sentence end somewhere
+            passage[rng.randrange(len(passage))] += "."
+        passages.append(passage)
+        docs += [(2 * k + i, " ".join(words(rng.randint(0, 70)) + passage + words(rng.randint(0, 70)))) for i in (0, 1)]
+    got = {r.doc_id: r.text.split() for r in drop_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    for k, passage in enumerate(passages):
+        assert got[2 * k] == docs[2 * k][1].split()
+        left = set(got[2 * k + 1])
+        assert set(docs[2 * k + 1][1].split()) - left <= set(passage)
+        assert len(left & set(passage)) <= len(passage) - 20
