@@ -5,6 +5,11 @@ isn't text to read: menus, headers, footers, sidebars, forms, scripts, and
 containers whose class or id names them as adverts, notices, comments and the
 like. What remains is cut into blocks at block-level tags.
 
+Such names also say how a page looks, as in ``has-sidebar`` or ``nav-open``. So
+they don't count on the page's body, on an article itself, or on a container
+that holds the article: the one within the fewest named containers, unless the
+text outside of them is longer.
+
 Edge cases: a null or empty page has empty text; markup may be unclosed or end
 in the middle of a page; a page without an article is taken whole, without the
 parts named above; repeated rows are each extracted; an empty table gives no
@@ -14,6 +19,7 @@ rows.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -46,21 +52,45 @@ NOT_TEXT = re.compile(
     r"|comments?|disqus|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|header|share|social|related)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Elements that are never left out for their names.
+UNNAMED = {"html", "body", "main"}
+# How much more a named container around an article counts against it than the article's own name.
+CONTAINER = 2
 
 
 class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # containers: name, left out, in an article
-        self.left_out = self.in_article = False
-        self.blocks: dict[bool, list[str]] = {True: [], False: []}
+        # Containers: name and the state around them.
+        self.open: list[tuple[str, tuple[bool, int, bool, int, bool]]] = []
+        self.state = (False, 0, False, 0, False)
+        self.articles = 0
+        self.elements: set[int] = set()  # articles that aren't just a main element
+        self.blocks: list[tuple[int, int, str]] = []  # article or 0, names around it, text
         self.parts: list[str] = []
 
+    @property
+    def state(self) -> tuple[bool, int, bool, int, bool]:
+        return self.left_out, self.named, self.aside, self.article, self.nested
+
+    @state.setter
+    def state(self, value: tuple[bool, int, bool, int, bool]) -> None:
+        # Whether text is left out; CONTAINER for each named container around, and 1 for a named article;
+        # whether the text is in a named container but no article in it; the number of the article, from 1;
+        # whether that is an article element.
+        self.left_out, self.named, self.aside, self.article, self.nested = value
+
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
-            self.blocks[self.in_article].append(text)
+            self.blocks.append((self.article, self.named, text))
+
+    def begin_article(self, tag: str) -> None:
+        self.articles += 1
+        self.article, self.aside = self.articles, False
+        if tag != "main":
+            self.elements.add(self.article)
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
@@ -68,14 +98,23 @@ class _Page(HTMLParser):
         if tag not in BLOCKS:
             return
         self.end_block()
+        if tag == "h1" and self.aside and not self.left_out:  # the page's heading marks its article as well
+            self.begin_article(tag)
         if tag in UNNESTED:
             return
         if tag == "body":  # whatever the head left open ends here
-            self.open, self.left_out, self.in_article = [], False, False
-        named = any(k in ("class", "id", "role") and v and NOT_TEXT.search(v) for k, v in attrs)
-        self.open.append((tag, self.left_out, self.in_article))
-        self.left_out = self.left_out or tag in LEFT_OUT or named
-        self.in_article = self.in_article or tag in ARTICLE
+            self.open, self.state = [], (False, 0, False, 0, False)
+        self.open.append((tag, self.state))
+        self.left_out = self.left_out or tag in LEFT_OUT
+        named = tag not in UNNAMED and any(k in ("class", "id", "role") and v and NOT_TEXT.search(v) for k, v in attrs)
+        if tag in ARTICLE and not self.nested:
+            self.begin_article(tag)
+            self.nested = tag == "article"
+            self.named += named
+        elif named and self.nested:
+            self.left_out = True
+        elif named:
+            self.named, self.aside = self.named + CONTAINER, True
 
     def handle_startendtag(self, tag, attrs):
         if tag in BLOCKS or tag == "br":
@@ -87,14 +126,29 @@ class _Page(HTMLParser):
         self.end_block()
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
-                _, self.left_out, self.in_article = self.open[k]
+                self.state = self.open[k][1]
                 del self.open[k:]
                 return
 
     def handle_data(self, data):
-        if not self.left_out:
+        if not self.left_out and not self.aside:
             self.parts.append(data)
 
+    def text(self) -> list[str]:
+        """The blocks of the main text."""
+        taken, levels = [b for b in self.blocks if not b[0]], set()
+        for named in sorted({b[1] for b in self.blocks if b[0]}):
+            sizes = Counter()
+            for article, level, text in self.blocks:
+                if article and level == named:
+                    sizes[article] += len(text)
+            if (named < CONTAINER and not levels) or max(sizes.values()) > sum(len(b[2]) for b in taken):
+                levels.add(named)
+                taken = [b for b in self.blocks if b[0] and b[1] in levels]
+            if self.elements & sizes.keys():  # articles further in are comments or teasers
+                break
+        return [b[2] for b in taken]
+
 
 def main_text(html: str | None) -> str:
     """The blocks of a page's main text, in page order, two newlines between them."""
@@ -102,7 +156,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
-    return "\n\n".join(page.blocks[True] or page.blocks[False])
+    return "\n\n".join(page.text())
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -24,6 +24,25 @@ def test_without_article():
     assert main_text(None) == main_text("") == ""
 
 
+def test_names_around_the_article():
+    body = "<nav>Menu</nav><p>Skip</p>{}<div class='sidebar'>Side</div><footer>c</footer>"
+    article = "<article{}><h1>Head</h1><p>Some text</p><div class='ad'>Buy</div><article class='comment'>no</article></article>"
+    comments = "<section id='comments'><article>A comment longer than the text</article></section>"
+    for name in ("post has-sidebar", "page nav-open", "post social", "comments-open", "header-fixed"):
+        named = f" class='{name}'"
+        for page in (
+            f"<html{named}><body{named}>" + body.format(article.format("") + comments),
+            "<body>" + body.format(article.format(named) + comments),
+            f"<body><div{named}>" + body.format(article.format("") + comments) + "</div>",
+            f"<body><p>Skip</p><div{named}><div{named}>" + body.format(article.format(named) + comments) + "</div></div>",
+            f"<body><main{named}>" + article.format(named) + comments + "</main>",
+            f"<body><p>Skip</p><div{named}><h1>Head</h1><p>Some text</p><div class='ad'>Buy</div></div>",
+        ):
+            assert main_text(page) == "Head\n\nSome text", page
+    teasers = "<p>The text of a page without article</p><div class='related'><article>One</article><article>Two</article></div>"
+    assert main_text(teasers) == "The text of a page without article"
+
+
 def test_table(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "old"), (2, None, None, "old"), (2, None, None, "old")], "page_id int, url string, html string, text string")
     rows = extract_main_text(pages).collect()
