@@ -6,7 +6,8 @@ documents with the columns they came with. Between stages the documents are
 written to the shared folder and read back, so a lost executor never costs
 more than work of the stage at hand.
 
-1. ``language_id`` drops documents without any recognisable language.
+1. ``language_id`` drops documents without any recognisable language; without
+   labels to learn languages from, those without letters.
 2. ``near_duplicates`` keeps one document of each group of near-copies.
 3. ``repeated_passages`` takes passages out that an earlier document has.
 4. ``benchmark_passages`` drops documents that hold benchmark text.
@@ -28,8 +29,11 @@ from starledger.llm.tables import read_table, written
 
 
 def recognised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language is recognised."""
-    found = language_id.predict(docs, language_id.learn(docs))
+    """Documents whose language is recognised; if none is labelled to learn from, all that have letters."""
+    model = language_id.learn(docs)
+    if model is None:
+        return docs.where(language_id.has_letters())
+    found = language_id.predict(docs, model)
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
 
 

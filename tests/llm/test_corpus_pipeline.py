@@ -23,3 +23,10 @@ def test_stages(spark):
     assert ids["benchmark_passages"] < ids["repeated_passages"] <= ids["near_duplicates"]
     packed = pipeline.STAGES[-1][1](spark, docs, folder)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == ids["benchmark_passages"]
+
+
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "some words"), (2, "слова"), (3, "12 !?"), (4, ""), (5, None)]
+    docs = spark.createDataFrame([(*r, None) for r in rows], "doc_id long, text string, lang string")
+    kept = pipeline.recognised(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2}
