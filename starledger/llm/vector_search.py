@@ -114,9 +114,11 @@ def nearest(
     sound = _sound(vectors, id_col, vector_col)
     queries = _sound(vectors.where(is_query), id_col, vector_col).dropDuplicates(["id"])
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    size = sound.agg(F.max(norm).alias("longest"), F.max(F.size("vector")).alias("dimension")).first()
+    size = sound.agg(F.max(norm).alias("longest"), F.max(F.size("vector")).alias("dimension"), F.count_distinct("id").alias("ids")).first()
     none = vectors.sparkSession.createDataFrame([], "query long, id long, score double")
     blocks = []
+    if size.ids * probed < k + 1:  # so few that a share of them could hold less than k others
+        probed = 1.0
     if size.longest:
         hashing = Hashing(size.dimension, size.longest)
         held = _held(sound, hashing)

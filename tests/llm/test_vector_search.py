@@ -35,6 +35,6 @@ def test_odd_vectors(spark):
     nan, big = float("nan"), [3.0, 4.0]
     rows = [(0, [1.0, 0.0]), (1, big), (2, big), (3, None), (4, [0.0, 0.0]), (5, [nan, 1.0]), (6, [1.0, None]), (7, [1.0]), (8, [-1.0, 0.0]), (2, big)]
     table = spark.createDataFrame([(*r, 0.0) for r in rows], "vec_id long, embedding array<float>, score double")
-    got = nearest(table, F.col("vec_id") == 0, k=20, probed=1.0).orderBy("rank").collect()
+    got = nearest(table, F.col("vec_id") == 0, k=20).orderBy("rank").collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 3.0), (0, 2, 2, 3.0), (0, 3, 8, -1.0)]
     assert nearest(table.limit(0), F.col("vec_id") == 0).count() == 0
