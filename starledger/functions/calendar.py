@@ -18,6 +18,13 @@ def event_date(ts: Column | str = "event_timestamp") -> Column:
     return F.to_date(ts)
 
 
+def epoch_micros(ts: Column | str = "event_timestamp") -> Column:
+    """Microseconds since 1970 of a wall-clock timestamp, whatever the session's time zone."""
+    at = F.col(ts) if isinstance(ts, str) else ts
+    seconds = F.datediff(F.to_date(at), F.lit(dt.date(1970, 1, 1))).cast("long") * 86400 + F.hour(at) * 3600 + F.minute(at) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), at) * 1_000_000).cast("long")
+
+
 def month_start(ts: Column | str) -> Column:
     """First day of the month of a timestamp or date, as a date."""
     ts = F.col(ts) if isinstance(ts, str) else ts

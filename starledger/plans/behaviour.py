@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.functions.calendar import date_lit, event_date, month_start
+from starledger.functions.calendar import date_lit, epoch_micros, event_date, month_start
 from starledger.operators.history import LEVEL_KEYS, latest_user_level, level_events
 from starledger.plans.analytics import dormant_users
 
@@ -180,13 +180,6 @@ GROUP BY 1, 2
 """
 
 
-def _micros(ts: str = "event_timestamp") -> Column:
-    """Microseconds since 1970 of a wall-clock timestamp, whatever the session's time zone."""
-    at = F.col(ts)
-    seconds = F.datediff(F.to_date(at), F.lit(dt.date(1970, 1, 1))).cast("long") * 86400 + F.hour(at) * 3600 + F.minute(at) * 60
-    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), at) * 1_000_000).cast("long")
-
-
 def withdrawals_after_password_reset(
     withdrawals_fact: DataFrame, login_events: DataFrame, window: dt.timedelta = dt.timedelta(hours=24)
 ) -> DataFrame:
@@ -216,7 +209,7 @@ def withdrawals_after_password_reset(
     rows = (
         withdrawals.unionByName(events)
         .where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
-        .withColumn("_at", _micros())
+        .withColumn("_at", epoch_micros())
         .withColumn("_span", F.floor(F.col("_at") / span) + F.col("_later"))
     )
     before = Window.partitionBy("user_id", "_span").orderBy("_at").rangeBetween(-span, 0)

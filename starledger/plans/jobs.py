@@ -19,10 +19,12 @@ from starledger.functions.calendar import as_date
 from starledger.operators import dimensions as dims
 from starledger.operators import facts
 from starledger.operators import history
+from starledger.plans import active_ranges
 from starledger.plans import analytics as qa
 from starledger.plans import availability
 from starledger.plans import behaviour
 from starledger.plans import cleaning
+from starledger.plans import holding
 from starledger.plans import quality
 from starledger.plans import star
 from starledger.plans import treasury
@@ -334,6 +336,19 @@ def daily_custody_value(
     )
 
 
+def deposit_holding_time(spark: SparkSession, root: str) -> DataFrame:
+    return holding.deposit_holding_time(_fact_deposits(spark, root), _fact_withdrawals(spark, root))
+
+
+def active_users_in_range(
+    spark: SparkSession, root: str, first_day: str = "2023-07-01", last_day: str = "2024-06-30", lengths: tuple[int, ...] = (7, 30)
+) -> DataFrame:
+    """Accounts active in the week and the month that end on each day, from daily summaries."""
+    path = f"{scratch_dir(spark, 'active_users')}/summaries"
+    active_ranges.add_to_summaries(spark, [_read(spark, root, "deposits"), _read(spark, root, "withdrawals")], path)
+    return active_ranges.active_users_in_range(spark, path, active_ranges.rolling_ranges(first_day, last_day, lengths))
+
+
 def activity_sessions(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.activity_sessions(_activity(spark, root))
 
@@ -452,7 +467,7 @@ def jdbc_sink(spark: SparkSession, root: str) -> DataFrame:
     url = f"jdbc:derby:memory:starledger_{uuid.uuid4().hex};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     sinks.write_jdbc(fact, url, "FACT_WITHDRAWALS", props)
-    return sinks.read_jdbc(spark, url, "FACT_WITHDRAWALS", fact.schema, props)
+    return sinks.read_jdbc(spark, url, "FACT_WITHDRAWALS", fact.schema, props, split_by="withdrawal_date")
 
 
 # --------------------------------------------------------------------------

@@ -54,15 +54,16 @@ def read_csv(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
-    multi_line: bool = False,
+    multi_line: bool = True,
     infer_types: bool = False,
 ) -> DataFrame:
     """Headered CSV, bound by header name and cast from text.
 
     An unquoted empty field is null and a quoted one ("") the empty string.
     All files of ``path`` must have the same header; one that differs, in the
-    order of its columns too, fails the read. ``multi_line`` lets quoted
-    fields hold line breaks; such files are read whole by one task each.
+    order of its columns too, fails the read. Quoted fields may hold line
+    breaks, so each file is read whole by one task. For large files known to
+    hold none, ``multi_line=False`` lets several tasks share a file.
     ``infer_types`` adds Spark's type-inference pass over the file before
     the cast to the declared types; it costs a full extra read and can turn
     text such as ``007`` into ``7``, so it is off by default.

@@ -77,9 +77,10 @@ def save_table(
     task, so keep it for extracts that really need one file. Write errors
     propagate to the caller.
 
-    Partitioned and sorted writes are range-partitioned on the partition and
-    sort columns, so each partition value gets few files. A hash of the row
-    comes last in that order, so a dominant value is still spread over tasks.
+    Partitioned writes are range-partitioned on the partition and sort columns,
+    so each partition value gets few files. A hash of the row comes last in
+    that order, so a dominant value is still spread over tasks. Other writes
+    keep their tasks and need no shuffle.
     """
     check_format(fmt)
     if replace not in ("all", "partitions"):
@@ -95,7 +96,9 @@ def save_table(
         out = out.repartition(1)
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
-    elif partition_by or sort_by:
+    elif sort_by and not partition_by:
+        out = out.sortWithinPartitions(*sort_by)
+    elif partition_by:
         keys = [*partition_by, *sort_by]
         out = out.repartitionByRange(*keys, F.xxhash64(*out.columns)).sortWithinPartitions(*keys)
     writer = out.write.format(fmt).mode("overwrite").options(**_writer_options(fmt))
@@ -117,7 +120,7 @@ def read_saved(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     """Read back a table written by :func:`save_table` with its declared types."""
     check_format(fmt)
     if fmt == "csv":
-        return read_csv(spark, path, schema, multi_line=True)
+        return read_csv(spark, path, schema)
     return read_table(spark, path, schema, fmt)
 
 
@@ -138,15 +141,51 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] |
     df.write.mode("overwrite").jdbc(url, table, properties=properties or {})
 
 
+# Connections that read one JDBC table side by side, unless told otherwise.
+JDBC_CONNECTIONS = 8
+
+
+def _ranges(spark: SparkSession, url: str, table: str, column: str, connections: int, properties: dict[str, str]) -> list[str]:
+    """Conditions that cut a table into ranges of ``column`` with about equally many rows.
+
+    The database counts the rows of each value, so the column should have few
+    values, like a date. A value is never cut.
+    """
+    query = f'(SELECT "{column}" AS v, COUNT(*) AS n FROM {table} WHERE "{column}" IS NOT NULL GROUP BY "{column}") AS c'
+    counted = spark.read.jdbc(url, query, properties=properties).toDF("v", "n")
+    counts = [(str(r["v"]), r["n"]) for r in counted.orderBy("v").collect()]
+    total, seen, starts = sum(n for _, n in counts), 0, []
+    for value, n in counts:
+        if seen * connections >= total * (len(starts) + 1):
+            starts.append("'" + value.replace("'", "''") + "'" if not value.lstrip("-").isdigit() else value)
+        seen += n
+    if not starts:
+        return ["1 = 1"]
+    conditions = [f'"{column}" >= {low} AND "{column}" < {high}' for low, high in zip(starts, starts[1:])]
+    return [f'"{column}" < {starts[0]} OR "{column}" IS NULL', *conditions, f'"{column}" >= {starts[-1]}']
+
+
 def read_jdbc(
-    spark: SparkSession, url: str, table: str, schema: T.StructType, properties: dict[str, str] | None = None
+    spark: SparkSession,
+    url: str,
+    table: str,
+    schema: T.StructType,
+    properties: dict[str, str] | None = None,
+    split_by: str | None = None,
+    connections: int = JDBC_CONNECTIONS,
 ) -> DataFrame:
     """Read a JDBC table back with the declared column types.
 
-    Database timestamps are read as wall-clock ``TIMESTAMP_NTZ`` values, so
-    the round trip does not depend on the session or JVM time zone.
+    With ``split_by``, up to ``connections`` connections read a range of that
+    column each. Database timestamps are read as wall-clock ``TIMESTAMP_NTZ``
+    values, so the round trip does not depend on the session or JVM time zone.
     """
-    raw = spark.read.jdbc(url, table, properties={"preferTimestampNTZ": "true", **(properties or {})})
+    properties = {"preferTimestampNTZ": "true", **(properties or {})}
+    if split_by:
+        ranges = _ranges(spark, url, table, split_by, connections, properties)
+        raw = spark.read.jdbc(url, table, predicates=ranges, properties=properties)
+    else:
+        raw = spark.read.jdbc(url, table, properties=properties)
     # Databases may upper-case identifiers; bind case-insensitively by name.
     by_lower = {c.lower(): c for c in raw.columns}
     return raw.select([F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields])

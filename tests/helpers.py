@@ -9,11 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = (
-    "users", "user_levels", "deposits", "withdrawals", "login_events",
-    "products", "jurisdictions", "exchange_rates", "product_availability",
-)
-
+from starledger import schemas
 
 def data_dir(name: str) -> str:
     """A folder of test tables below TEST_DATA_DIR (sf0.001, sf0.01, odd, ...)."""
@@ -23,7 +19,7 @@ def data_dir(name: str) -> str:
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with one view per table of ``folder``."""
     con = duckdb.connect()
-    for t in TABLES:
+    for t in schemas.ALL_INPUTS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 

@@ -7,7 +7,7 @@ from helpers import assert_matches_sql, data_dir, duck_over
 from starledger.operators import dimensions as dims
 from starledger.operators import facts
 from starledger.plans import analytics as qa
-from starledger.plans import availability, behaviour, cleaning, jobs, quality, treasury
+from starledger.plans import availability, behaviour, cleaning, holding, jobs, quality, treasury
 
 QUERIES = {
     "daily_active_users": (jobs.daily_active_users, qa.DAILY_ACTIVE_USERS_SQL),
@@ -48,6 +48,7 @@ QUERIES = {
     "level_upgrade_lag": (jobs.level_upgrade_lag, qa.LEVEL_UPGRADE_LAG_SQL),
     "currency_mix_by_jurisdiction": (jobs.currency_mix_by_jurisdiction, treasury.CURRENCY_MIX_BY_JURISDICTION_SQL),
     "daily_custody_value": (jobs.daily_custody_value, treasury.DAILY_CUSTODY_VALUE_SQL),
+    "deposit_holding_time": (jobs.deposit_holding_time, holding.DEPOSIT_HOLDING_TIME_SQL),
     "activity_sessions": (jobs.activity_sessions, behaviour.ACTIVITY_SESSIONS_SQL),
     "onboarding_funnel": (jobs.onboarding_funnel, behaviour.ONBOARDING_FUNNEL_SQL),
     "dormant_users_by_level": (jobs.dormant_users_by_level, behaviour.DORMANT_USERS_BY_LEVEL_SQL),
