@@ -502,21 +502,21 @@ def streaming_ingest(spark: SparkSession, root: str) -> DataFrame:
 def streaming_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_dir(spark, "streaming_daily_active_users")
     return streams.streaming_daily_active_users(
-        spark, _stream(spark, root, "deposits"), _stream(spark, root, "withdrawals"), f"{work}/table", f"{work}/checkpoint"
+        _stream(spark, root, "deposits"), _stream(spark, root, "withdrawals"), f"{work}/table", f"{work}/checkpoint"
     )
 
 
 def streaming_daily_deposit_totals(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_dir(spark, "streaming_daily_deposit_totals")
     return streams.streaming_daily_deposit_totals(
-        spark, _stream(spark, root, "deposits"), f"{work}/table", f"{work}/checkpoint"
+        _stream(spark, root, "deposits"), f"{work}/table", f"{work}/checkpoint"
     )
 
 
 def streaming_last_login(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_dir(spark, "streaming_last_login")
     return streams.streaming_last_login(
-        spark, _stream(spark, root, "login_events"), f"{work}/table", f"{work}/checkpoint"
+        _stream(spark, root, "login_events"), f"{work}/table", f"{work}/checkpoint"
     )
 
 

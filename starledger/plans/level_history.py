@@ -1,101 +1,62 @@
 """A stored level-validity table maintained by merging batches of level events.
 
-Batches may arrive in any order and repeat. The intervals lie in hash buckets
-of (account, jurisdiction). A merge rewrites only the buckets that its batch
-touches, from their stored interval starts plus the batch's events. Stored
-starts are enough: an interval's start and level are the event that opened it,
-and the events a tie dropped can never hold a level again.
-
-Each merge writes its buckets to a folder of its own and then a commit record
-that says which merge holds the current state of each bucket. Readers follow
-the newest record. A merge that stops midway leaves a folder that no record
-names and that the next merge replaces, and merging the same batch twice gives
-the same table, so merges are safe to retry.
+Batches may arrive in any order and repeat. The table is partitioned by a hash
+of account and jurisdiction, and a merge replaces the partitions that its batch
+touches: it rebuilds their intervals from the stored interval starts plus the
+batch's events. Stored starts are enough: an interval's start and level are the
+event that opened it, and the events a tie dropped can never hold a level again.
+So merging a batch twice changes nothing.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from starledger.operators.history import INTERVAL_COLUMNS, LEVEL_KEYS, level_events, user_level_intervals
 from starledger.sources.missing import is_missing_path
+from starledger.sources.sinks import save_table
 
-INTERVAL_SCHEMA = (
-    "user_id string, jurisdiction string, level int, valid_from timestamp_ntz, valid_to timestamp_ntz"
+STORED_SCHEMA = (
+    "user_id string, jurisdiction string, level int, valid_from timestamp_ntz, valid_to timestamp_ntz, part int"
 )
-BUCKETS = 16
-_COMMITS = "_commits"
-
-
-class LevelHistoryTable:
-    """The interval table stored under ``path``. ``buckets`` must stay the same for its lifetime."""
+# Partitions of the table, which must stay the same for its lifetime. Each is written by as many tasks as its size asks for.
+PARTS = 16
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.buckets = buckets
 
-    def _bucket(self):
-        return F.pmod(F.xxhash64(*LEVEL_KEYS), F.lit(self.buckets)).cast("int")
+def _part(parts: int):
+    return F.pmod(F.xxhash64(*LEVEL_KEYS), F.lit(parts)).cast("int").alias("part")
 
-    def latest_version(self) -> int | None:
-        """The number of the newest committed merge."""
-        try:
-            commits = self.spark.read.schema("version int, bucket int, held_by int").parquet(f"{self.path}/{_COMMITS}/*")
-        except AnalysisException as error:
-            if is_missing_path(error):
-                return None
-            raise
-        return commits.agg(F.max("version")).first()[0]
 
-    def holders(self, version: int | None) -> dict[int, int]:
-        """For each stored bucket the merge that wrote its current state."""
-        if version is None:
-            return {}
-        commit = self.spark.read.schema("version int, bucket int, held_by int").parquet(f"{self.path}/{_COMMITS}/v{version:06d}")
-        return {r.bucket: r.held_by for r in commit.collect()}
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(STORED_SCHEMA).parquet(path)
+    except AnalysisException as error:
+        if is_missing_path(error):
+            return spark.createDataFrame([], STORED_SCHEMA)
+        raise
 
-    def _read_buckets(self, holders: dict[int, int]) -> DataFrame:
-        merges: dict[int, list[str]] = {}
-        for bucket, version in holders.items():
-            merges.setdefault(version, []).append(f"{self.path}/v{version:06d}/bucket={bucket}")
-        empty = self.spark.createDataFrame([], INTERVAL_SCHEMA)
-        parts = [self.spark.read.schema(INTERVAL_SCHEMA).parquet(*paths) for paths in merges.values()]
-        return reduce(DataFrame.unionByName, parts) if parts else empty
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """Intervals as of merge ``version`` (default: the newest committed one)."""
-        return self._read_buckets(self.holders(self.latest_version() if version is None else version))
+def read_level_history(spark: SparkSession, path: str) -> DataFrame:
+    """The stored intervals."""
+    return _stored(spark, path).select(*INTERVAL_COLUMNS)
 
-    def merge(self, batch: DataFrame) -> int:
-        """Merge a batch of raw level events; returns the committed version."""
-        latest = self.latest_version()
-        holders = self.holders(latest)
-        events = level_events(batch)
-        touched = [r[0] for r in events.select(self._bucket()).distinct().collect()]
-        if not touched:
-            return latest or 0
-        stored = self._read_buckets({b: v for b, v in holders.items() if b in touched})
-        starts = stored.select("user_id", "jurisdiction", "level", F.col("valid_from").alias("event_timestamp"))
-        rebuilt = user_level_intervals(starts.unionByName(events)).select(*INTERVAL_COLUMNS)
 
-        version = (latest or 0) + 1
-        by_bucket = rebuilt.withColumn("bucket", self._bucket()).repartition("bucket")
-        by_bucket.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v{version:06d}")
-        holders |= dict.fromkeys(touched, version)
-        rows = [(version, b, v) for b, v in holders.items()]
-        commit = self.spark.createDataFrame(rows, "version int, bucket int, held_by int")
-        commit.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/{_COMMITS}/v{version:06d}")
-        return version
+def merge_level_events(spark: SparkSession, path: str, batch: DataFrame, parts: int = PARTS) -> None:
+    """Merge a batch of raw level events into the table at ``path``."""
+    events = level_events(batch)
+    touched = [r[0] for r in events.select(_part(parts)).distinct().collect()]
+    if not touched:
+        return
+    stored = _stored(spark, path).where(F.col("part").isin(touched))
+    starts = stored.select("user_id", "jurisdiction", "level", F.col("valid_from").alias("event_timestamp"))
+    rebuilt = user_level_intervals(starts.unionByName(events)).select(*INTERVAL_COLUMNS, _part(parts))
+    save_table(rebuilt, path, partition_by=["part"], replace="partitions")
 
 
 def merge_level_batches(spark: SparkSession, path: str, batches: list[DataFrame]) -> DataFrame:
     """Merge ``batches`` in order into the table at ``path`` and return it."""
-    table = LevelHistoryTable(spark, path)
     for batch in batches:
-        table.merge(batch)
-    return table.read()
+        merge_level_events(spark, path, batch)
+    return read_level_history(spark, path)

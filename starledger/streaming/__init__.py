@@ -7,10 +7,8 @@ from starledger.streaming.jobs import (
     streaming_ingest,
     streaming_last_login,
 )
-from starledger.streaming.keyed_table import KeyedTable
 
 __all__ = [
-    "KeyedTable",
     "read_feed_stream",
     "streaming_daily_active_users",
     "streaming_daily_deposit_totals",

@@ -88,13 +88,10 @@ def test_level_merge_in_any_order_equals_batch_intervals(spark, workdir):
     rows = levels.collect()
     random.Random(3).shuffle(rows)
     batches = [spark.createDataFrame(rows[i::4], levels.schema) for i in range(4)]
-    table = level_history.LevelHistoryTable(spark, f"{workdir}/levels")
-    for batch in batches:
-        table.merge(batch)
+    path = f"{workdir}/levels"
     expected = history.user_level_intervals(levels).collect()
-    assert bag_difference(table.read().collect(), expected) is None
-    table.merge(batches[1])
-    assert bag_difference(table.read().collect(), expected) is None
+    assert bag_difference(level_history.merge_level_batches(spark, path, batches).collect(), expected) is None
+    assert bag_difference(level_history.merge_level_batches(spark, path, batches[1:2]).collect(), expected) is None
 
 
 def test_interval_law_on_dirty_levels(spark):

@@ -12,7 +12,6 @@ from starledger import schemas
 from starledger.plans import jobs, level_history
 from starledger.plans.star import build_star
 from starledger.sources import readers, sinks
-from starledger.streaming.keyed_table import KeyedTable
 
 
 def test_streams_read_folders_of_part_files(spark, workdir):
@@ -29,32 +28,18 @@ def test_streams_read_folders_of_part_files(spark, workdir):
     assert counts["FactDeposits"] == jobs.fact_deposits(spark, small).count()
 
 
-def test_interrupted_compaction_loses_nothing(spark, workdir):
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
-    table = KeyedTable(spark, f"{workdir}/t", ["k"], schema)
-    table.upsert(spark.range(100).select(F.col("id").alias("k"), F.lit(1).cast("long").alias("v")), 0)
-    # A base of which only a quarter was written before the job stopped.
-    spark.range(25).select(F.col("id").alias("k"), F.lit(1).cast("long").alias("v")).write.parquet(f"{workdir}/t/_base/upto=0")
-    assert table.base_version() is None and table.read().count() == 100
-    table.compact(0)
-    assert table.base_version() == 0 and table.read().count() == 100
-
-
-def test_merge_rewrites_only_touched_buckets(spark, workdir):
+def test_merge_rewrites_only_touched_partitions(spark, workdir):
     levels = [(f"u{k}", "MX", 1, ts("2024-01-01")) for k in range(40)]
-    table = level_history.LevelHistoryTable(spark, f"{workdir}/levels", buckets=8)
-    table.merge(spark.createDataFrame(levels, schemas.USER_LEVELS))
-    before = table.holders(1)
+    path = f"{workdir}/levels"
+    level_history.merge_level_events(spark, path, spark.createDataFrame(levels, schemas.USER_LEVELS), parts=8)
+    before = {part: os.listdir(f"{path}/{part}") for part in os.listdir(path) if part.startswith("part=")}
     batch = spark.createDataFrame([("u3", "MX", 2, ts("2024-02-01"))], schemas.USER_LEVELS)
-    table.merge(batch)
-    after = table.holders(2)
-    assert sorted(after) == sorted(before) and sum(after[b] != before[b] for b in before) == 1
-    rows = table.read().collect()
+    level_history.merge_level_events(spark, path, batch, parts=8)
+    assert sum(os.listdir(f"{path}/{part}") != files for part, files in before.items()) == 1
+    rows = level_history.read_level_history(spark, path).collect()
     assert len(rows) == 41 and {r.valid_to for r in rows if r.user_id == "u3"} == {ts("2024-02-01"), None}
-    # A merge that stopped before its commit leaves a folder that the next one replaces.
-    spark.range(1).write.parquet(f"{workdir}/levels/v000003/bucket=0")
-    table.merge(batch)
-    assert bag_difference(table.read().collect(), rows) is None
+    level_history.merge_level_events(spark, path, batch, parts=8)
+    assert bag_difference(level_history.read_level_history(spark, path).collect(), rows) is None
 
 
 TEXTS = ["\\N", "\u0000", "", None, " a\nb ", 'q"\r\n,', "null", "\\"]
