@@ -2,207 +2,244 @@
 
 Vectors are scaled and extended by one coordinate to unit length, which makes
 the largest inner product the smallest distance. A table hashes a vector by
-``HASHES`` Gaussian projections, each cut into cells of a fixed width; the
-cells together are its bucket. For a query, buckets are visited in the order
-of how likely a near neighbour falls into them, per row they hold, until they
-hold the share ``probed`` of all rows. Candidates of all tables are ranked by
-their exact inner product in double precision.
-
-Queries are sent to the tasks in blocks; every task scans its part of the
-index for all queries of a block and returns its best few for each, so a bucket
-that holds very many rows is spread like any other.
-
-Edge cases: vectors that are null, zero, of another length than most or that
-hold null or non-finite components take no part; of repeated rows with the
-same id one counts; ties go to the smaller id; with too few candidates all are
-returned; an empty table gives no rows.
+Gaussian projections, each cut into cells of a fixed width; the cells together
+are its bucket. For a query, buckets are visited in the order of how likely a
+near neighbour falls into them, per row they hold.
+
+How many are visited is measured, not set: for a few queries the true
+neighbours are found by a full scan, and buckets are visited until they hold
+the share of rows that would have found ``AIM`` of those. This holds at every
+size, and for vectors in clusters as for evenly spread ones.
+
+Queries and index meet in one group per bucket. Crowded buckets are split into
+blocks on both sides, so no task holds more than two blocks. A group ranks by a
+product of matrices, and then computes the scores of its best, and of all that
+rounding could confuse with them, one by one in a fixed order. So the score of
+a pair is the same wherever it is found, and equal vectors tie.
+
+Of equal vectors only the ``k + 1`` with the smallest ids can be among the
+``k`` nearest of a query, so only those are indexed.
+
+Edge cases: vectors that are null, empty, zero or hold null or non-finite
+components take no part; vectors of different lengths are not compared; of
+repeated rows with the same id and vector one counts, and an id with several
+vectors is listed once, by its best; ties go to the smaller id; with too few
+candidates all are returned; an empty table gives no rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from math import erf
+from math import erf, log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starledger.llm.tables import read_table
+from starledger.llm.tables import read_table, written
 
 TABLES = 4
-HASHES = 8
 # Projections are cut at these places, in standard deviations.
 EDGES = np.array([-0.5, 0.5])
-PROBED = 0.35
+CELLS = len(EDGES) + 1
+# Rows that a bucket holds on average, as long as that takes no more than so many projections.
+BUCKET_ROWS = 1024
+MOST_HASHES = 6
 # How similar the neighbours sought are to their query, to estimate where they fall.
-NEAR = 0.35
-QUERY_BLOCK = 2048
-SCAN_ROWS = 4096
-PAIRS_HELD = 1 << 20
+NEAR = 0.4
+# Queries whose true neighbours are found first, and how many of these the buckets visited should hold.
+TRIED = 128
+AIM = 0.95
+# Rows of the index, and queries, in a group at most, about.
+BLOCK_ROWS = 8192
+STRIP_QUERIES = 256
 
 
 class Hashing:
     """Projections for vectors of ``dimension`` components, none longer than ``longest``."""
 
-    def __init__(self, dimension: int, longest: float, seed: int = 7):
+    def __init__(self, rows: int, dimension: int, longest: float, seed: int = 7):
+        hashes = min(MOST_HASHES, max(0, round(log(max(1, rows) / BUCKET_ROWS, CELLS))))
         self.longest = longest
-        self.axes = np.random.default_rng(seed).normal(size=(TABLES, dimension + 1, HASHES))
-        self.base = (len(EDGES) + 1) ** np.arange(HASHES)
+        self.axes = np.random.default_rng(seed).normal(size=(TABLES, dimension + 1, hashes))
+        self.base = CELLS ** np.arange(hashes)
+        self.buckets = CELLS**hashes
+        self.held = np.zeros((TABLES, self.buckets), np.int64)
 
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """The bucket of each vector in each table."""
+    def codes(self, vectors: np.ndarray) -> np.ndarray:
+        """The bucket of each vector in each table; tables count on from one another."""
         scaled = vectors / self.longest
         rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))
         unit = np.column_stack([scaled, rest])
-        return np.stack([np.digitize(unit @ axes, EDGES) @ self.base for axes in self.axes], axis=1)
+        found = np.stack([np.digitize(unit @ axes, EDGES) @ self.base for axes in self.axes], axis=1)
+        return (found + np.arange(TABLES) * self.buckets).astype(np.int64)
 
-    def visited(self, queries: np.ndarray, table: int, held: np.ndarray, probed: float) -> np.ndarray:
-        """Which buckets of a table each query visits: rows are buckets, columns queries, eight to a byte."""
+    def before(self, queries: np.ndarray) -> np.ndarray:
+        """How many rows each query has seen in a table before it comes to a bucket: queries by buckets of all tables."""
         unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
-        spots = unit @ self.axes[table][:-1]
         bounds = np.concatenate([[-np.inf], EDGES, [np.inf]])
-        normal = np.vectorize(lambda z: 0.5 * (1 + erf(z / 2**0.5)))
-        near = (bounds - NEAR * spots[:, :, None]) / np.sqrt(1 - NEAR**2)
-        chance = np.log(np.maximum(np.diff(normal(near), axis=2), 1e-12)) - np.log(np.diff(normal(bounds)))
-        full = np.flatnonzero(held)
-        cells = full[:, None] // self.base % (len(EDGES) + 1)
-        success = sum(chance[:, k, :][:, cells[:, k]] for k in range(HASHES))
-        order = np.argsort(-success, axis=1)
-        before = np.cumsum(held[full][order], axis=1) - held[full][order]
-        seen = np.zeros((len(queries), len(held)), dtype=bool)
-        np.put_along_axis(seen, full[order], before < probed * held.sum(), axis=1)
-        return np.packbits(seen.T, axis=1)
-
-
-def _best(query: np.ndarray, vector: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """The k best distinct vectors of each query."""
-    order = np.lexsort((vector, -score, query))
-    query, vector, score = query[order], vector[order], score[order]
-    new = np.ones(len(query), dtype=bool)
-    new[1:] = (query[1:] != query[:-1]) | (vector[1:] != vector[:-1])
-    query, vector, score = query[new], vector[new], score[new]
-    first = np.searchsorted(query, query, "left")
-    good = np.arange(len(query)) - first < k
-    return query[good], vector[good], score[good]
-
-
-def _matrix(batch: pa.RecordBatch) -> np.ndarray:
-    flat = batch.column("vector").flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(batch.num_rows, -1)
+        normal = np.vectorize(lambda z: 0.5 * (1 + erf(z / 2**0.5)), otypes=[float])
+        cells = np.arange(self.buckets)[:, None] // self.base % CELLS
+        seen = np.zeros((len(queries), TABLES, self.buckets), np.int64)
+        for table, axes in enumerate(self.axes):
+            near = (bounds - NEAR * (unit @ axes[:-1])[:, :, None]) / np.sqrt(1 - NEAR**2)
+            chance = np.log(np.maximum(np.diff(normal(near), axis=2), 1e-12)) - np.log(np.diff(normal(bounds)))
+            success = sum((chance[:, k, :][:, cells[:, k]] for k in range(len(self.base))), np.zeros((len(queries), self.buckets)))
+            order = np.argsort(-success, axis=1, kind="stable")
+            held = self.held[table][order]
+            np.put_along_axis(seen[:, table], order, np.cumsum(held, axis=1) - held, axis=1)
+        return seen.reshape(len(queries), -1)
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+
+
+def exact_scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The inner product of each row of ``a`` with that of ``b``, added up in the order of the components."""
+    total = np.zeros(len(a))
+    for x, y in zip(a.T, b.T):
+        total += x * y
+    return total
+
+
+def best_of(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """``(query, row, score)``: at least the ``k`` best rows of each query, other than itself."""
+    slack = 8 * rows.shape[1] * np.finfo(float).eps * np.linalg.norm(rows, axis=1).max()
+    found = []
+    for start in range(0, len(queries), STRIP_QUERIES):
+        part = queries[start : start + STRIP_QUERIES]
+        about = part @ rows.T
+        about[query_ids[start : start + STRIP_QUERIES, None] == ids] = -np.inf
+        least = np.full(len(part), np.finfo(float).min)
+        if len(ids) > k:
+            least = np.maximum(least, np.partition(about, -k, axis=1)[:, -k] - slack * np.linalg.norm(part, axis=1))
+        q, r = np.nonzero(about >= least[:, None])
+        found.append((q + start, r, exact_scores(part[q], rows[r])))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def _sound(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``(id, vector)`` of the rows that can take part."""
-    read = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    read = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = read.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    usual = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return usable.where(F.size("vector") == (usual.n if usual else 0))
+    return read.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0)).distinct()
 
 
 def nearest(
-    vectors: DataFrame,
-    is_query: Column,
-    k: int = 20,
-    id_col: str = "vec_id",
-    vector_col: str = "embedding",
-    probed: float = PROBED,
+    vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", aim: float = AIM
 ) -> DataFrame:
     """``(query_id, rank, id_col, score)``: for the rows where ``is_query`` holds, their ``k`` nearest others."""
-    sound = _sound(vectors, id_col, vector_col)
-    queries = _sound(vectors.where(is_query), id_col, vector_col).dropDuplicates(["id"])
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    size = sound.agg(F.max(norm).alias("longest"), F.max(F.size("vector")).alias("dimension"), F.count_distinct("id").alias("ids")).first()
-    none = vectors.sparkSession.createDataFrame([], "query long, id long, score double")
-    blocks = []
-    if size.ids * probed < k + 1:  # so few that a share of them could hold less than k others
-        probed = 1.0
-    if size.longest:
-        hashing = Hashing(size.dimension, size.longest)
-        held = _held(sound, hashing)
-        ids, rows = [], []
-        for row in queries.where(F.size("vector") == size.dimension).toLocalIterator():
-            ids.append(row.id)
-            rows.append(row.vector)
-            if len(ids) == QUERY_BLOCK:
-                blocks.append(_search(sound, hashing, held, np.array(ids), np.array(rows), k, probed))
-                ids, rows = [], []
-        if ids:
-            blocks.append(_search(sound, hashing, held, np.array(ids), np.array(rows), k, probed))
-    found = reduce(DataFrame.unionByName, blocks, none)
+    spark = vectors.sparkSession
+    queries = written(_sound(vectors.where(is_query), id_col, vector_col), "queries")
+    copies = Window.partitionBy("h1", "h2").orderBy("id")
+    index = _sound(vectors, id_col, vector_col).withColumns(
+        {"h1": F.xxhash64("vector"), "h2": F.xxhash64(F.lit("second"), "vector"), "length": F.size("vector")}
+    )
+    index = index.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
+    index = written(index.select("id", "vector", "length"), "index")
+    found = [spark.createDataFrame([], "query long, id long, score double")]
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    sizes = index.groupBy("length").agg(F.count("*").alias("rows"), F.max(norm).alias("longest")).collect()
+    for size in sizes:
+        of_length = index.where(F.col("length") == size["length"]).select("id", "vector")
+        asking = queries.where(F.size("vector") == size["length"])
+        found.append(_search(of_length, asking, Hashing(size["rows"], size["length"], size["longest"]), k, aim))
+    # A pair that several tables found has the same score in each.
+    pairs = reduce(DataFrame.unionByName, found).groupBy("query", "id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    ranked = found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select(F.col("query").alias("query_id"), "rank", F.col("id").alias(id_col), "score")
 
 
-def _held(sound: DataFrame, hashing: Hashing) -> np.ndarray:
-    """How many rows each bucket of each table holds; the number of buckets is fixed."""
-    buckets = (len(EDGES) + 1) ** HASHES
+def _count_codes(rows: DataFrame, column: str, codes: int) -> np.ndarray:
+    """How often each bucket occurs in lists of buckets; their number is fixed."""
+    counts = np.zeros(codes, np.int64)
+    for row in rows.select(F.explode(column).alias("code")).groupBy("code").count().collect():
+        counts[row["code"]] = row["count"]
+    return counts
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros(TABLES * buckets, dtype=np.int64)
+
+def _share(hashed: DataFrame, queries: DataFrame, hashing: Hashing, k: int, aim: float) -> int:
+    """How many rows of a table must be seen to find ``aim`` of the true neighbours of some queries."""
+    tried = queries.orderBy(F.xxhash64("id"), "id").limit(TRIED).collect()
+    if not tried:
+        return 0
+    ids, vectors = np.array([r["id"] for r in tried]), np.array([r["vector"] for r in tried], np.float64)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                codes = hashing.buckets(_matrix(batch)) + np.arange(TABLES) * buckets
-                own += np.bincount(codes.ravel(), minlength=len(own))
-        full = np.flatnonzero(own)
-        yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(own[full])], names=["bucket", "n"])
+                query, row, score = best_of(vectors, ids, _matrix(batch.column("vector")), batch.column("id").to_numpy(), k)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(query), batch.column("codes").take(pa.array(row)), pa.array(score)], names=["query", "codes", "score"]
+                )
 
-    held = np.zeros(TABLES * buckets, dtype=np.int64)
-    for row in sound.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
-        held[row.bucket] = row.n
-    return held.reshape(TABLES, buckets)
+    near = hashed.mapInArrow(scan, "query long, codes array<long>, score double")
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
+    near = near.withColumn("place", place).where(F.col("place") <= k).select("query", "codes").collect()
+    before = hashing.before(vectors)
+    needed = sorted(int(before[r["query"], r["codes"]].min()) for r in near)
+    return needed[int(aim * (len(needed) - 1))] if needed else 0
 
 
-def _search(
-    sound: DataFrame, hashing: Hashing, held: np.ndarray, ids: np.ndarray, queries: np.ndarray, k: int, probed: float
-) -> DataFrame:
-    """Every task's ``k`` best ``(query, id, score)`` for each query of a block."""
-    visited = [hashing.visited(queries, t, held[t], probed) for t in range(TABLES)]
-    sent = sound.sparkSession.sparkContext.broadcast((ids, queries, visited))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, queries, visited = sent.value
-        least = np.full(len(ids), -np.inf)  # what a candidate must reach to be among a query's best
-        best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-        pairs, count = [best], 0
-
-        def settle() -> None:
-            nonlocal pairs, count
-            query, vector, score = _best(*(np.concatenate(x) for x in zip(*pairs)), k)
-            pairs, count = [(query, vector, score)], 0
-            last = np.bincount(query, minlength=len(ids)) >= k
-            ends = np.searchsorted(query, np.flatnonzero(last), "right") - 1
-            least[last] = score[ends]
+def _search(index: DataFrame, queries: DataFrame, hashing: Hashing, k: int, aim: float) -> DataFrame:
+    """``(query, id, score)`` of the best rows of every bucket that a query visits, all of one length."""
+
+    def hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                codes = hashing.codes(_matrix(batch.column("vector")))
+                starts = pa.array(np.arange(0, codes.size + 1, TABLES), pa.int32())
+                lists = pa.ListArray.from_arrays(starts, pa.array(codes.ravel()))
+                yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=["id", "vector", "codes"])
 
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, SCAN_ROWS):
-                batch = whole.slice(start, SCAN_ROWS)
-                vectors, own = _matrix(batch), batch.column("id").to_numpy()
-                codes = hashing.buckets(vectors)
-                for table in range(TABLES):
-                    order = np.argsort(codes[:, table], kind="stable")
-                    cuts = np.flatnonzero(np.diff(codes[order, table])) + 1
-                    for rows in np.split(order, cuts):
-                        probing = np.flatnonzero(np.unpackbits(visited[table][codes[rows[0], table]], count=len(ids)))
-                        for some in np.split(rows, range(64, len(rows), 64)):
-                            scores = queries[probing] @ vectors[some].T
-                            q, v = np.nonzero(scores >= least[probing][:, None])
-                            other = ids[probing[q]] != own[some[v]]
-                            q, v = q[other], v[other]
-                            pairs.append((probing[q], own[some[v]], scores[q, v]))
-                            count += len(q)
-                            if count > PAIRS_HELD:
-                                settle()
-        settle()
-        query, vector, score = pairs[0]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[query]), pa.array(vector), pa.array(score)], names=["query", "id", "score"]
-        )
-
-    return sound.mapInArrow(run, "query long, id long, score double")
+            for start in range(0, whole.num_rows, STRIP_QUERIES):
+                batch = whole.slice(start, STRIP_QUERIES)
+                visited = (hashing.before(_matrix(batch.column("vector"))) <= enough) & (hashing.held.ravel() > 0)
+                starts = pa.array(np.concatenate([[0], np.cumsum(visited.sum(axis=1))]), pa.int32())
+                lists = pa.ListArray.from_arrays(starts, pa.array(np.nonzero(visited)[1]))
+                yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=["id", "vector", "codes"])
+
+    schema = index.select("*", F.array(F.lit(0).cast("long")).alias("codes")).schema
+    hashed = written(index.mapInArrow(hash_rows, schema), "hashed")
+    codes = TABLES * hashing.buckets
+    hashing.held = _count_codes(hashed, "codes", codes).reshape(TABLES, -1)
+    # Buckets are visited at least until they hold k rows beside the query's own.
+    enough = max(_share(hashed, queries, hashing, k, aim), k)
+    probes = written(queries.mapInArrow(visit, schema), "probes")
+
+    def blocks(counts: np.ndarray) -> Column:
+        split = np.ceil(counts / BLOCK_ROWS).astype(int)
+        crowded = [x for code in np.flatnonzero(split > 1) for x in (F.lit(int(code)), F.lit(int(split[code])))]
+        return F.coalesce(F.create_map(*crowded)[F.col("code")], F.lit(1)) if crowded else F.lit(1)
+
+    def placed(rows: DataFrame, asks: bool) -> DataFrame:
+        """Each row in its own block of a bucket, against every block of the other side."""
+        own, other = (asking, holding) if asks else (holding, asking)
+        rows = rows.select("id", "vector", F.explode("codes").alias("code"))
+        rows = rows.select("*", F.pmod(F.xxhash64("id"), own).alias("own"), F.explode(F.sequence(F.lit(0), other - 1)).alias("other"))
+        mine, theirs = F.col("own").cast("int"), F.col("other").cast("int")
+        sides = (mine, theirs) if asks else (theirs, mine)
+        return rows.select("id", "vector", F.lit(asks).alias("asks"), "code", sides[0].alias("q"), sides[1].alias("r"))
+
+    holding, asking = blocks(hashing.held.ravel()), blocks(_count_codes(probes, "codes", codes))
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        asks = group.column("asks").to_numpy()
+        ids, vectors = group.column("id").to_numpy(), _matrix(group.column("vector").combine_chunks())
+        if asks.all() or not asks.any():
+            return pa.table({"query": ids[:0], "id": ids[:0], "score": np.zeros(0)})
+        query, row, score = best_of(vectors[asks], ids[asks], vectors[~asks], ids[~asks], k)
+        return pa.table({"query": ids[asks][query], "id": ids[~asks][row], "score": score})
+
+    meeting = placed(hashed, False).unionByName(placed(probes, True))
+    return meeting.groupBy("code", "q", "r").applyInArrow(compare, "query long, id long, score double")
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
