@@ -11,11 +11,14 @@ neighbours are found by a full scan, and buckets are visited until they hold
 the share of rows that would have found ``AIM`` of those. This holds at every
 size, and for vectors in clusters as for evenly spread ones.
 
-Queries and index meet in one group per bucket. Crowded buckets are split into
-blocks on both sides, so no task holds more than two blocks. A group ranks by a
-product of matrices, and then computes the scores of its best, and of all that
-rounding could confuse with them, one by one in a fixed order. So the score of
-a pair is the same wherever it is found, and equal vectors tie.
+Queries and index meet in one group per bucket, first in each query's likeliest
+bucket of every table. The ``k``-th best score there is the least that counts in
+the others, so these return few rows, however many buckets are visited. Crowded
+buckets are split into blocks on both sides, so no task holds more than two
+blocks. A group ranks by a product of matrices, and then computes the scores of
+its best, and of all that rounding could confuse with them, one by one in a fixed
+order. So the score of a pair is the same wherever it is found, and equal vectors
+tie.
 
 Of equal vectors only the ``k + 1`` with the smallest ids can be among the
 ``k`` nearest of a query, so only those are indexed.
@@ -105,17 +108,21 @@ def exact_scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total
 
 
-def best_of(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """``(query, row, score)``: at least the ``k`` best rows of each query, other than itself."""
+def best_of(
+    queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int, floor: np.ndarray | None = None
+) -> tuple[np.ndarray, ...]:
+    """``(query, row, score)``: at least the ``k`` best rows of each query, other than itself, that reach its ``floor``."""
+    floor = np.full(len(queries), np.finfo(float).min) if floor is None else floor
     slack = 8 * rows.shape[1] * np.finfo(float).eps * np.linalg.norm(rows, axis=1).max()
     found = []
     for start in range(0, len(queries), STRIP_QUERIES):
         part = queries[start : start + STRIP_QUERIES]
         about = part @ rows.T
         about[query_ids[start : start + STRIP_QUERIES, None] == ids] = -np.inf
-        least = np.full(len(part), np.finfo(float).min)
+        least = floor[start : start + STRIP_QUERIES]
         if len(ids) > k:
-            least = np.maximum(least, np.partition(about, -k, axis=1)[:, -k] - slack * np.linalg.norm(part, axis=1))
+            least = np.maximum(least, np.partition(about, -k, axis=1)[:, -k])
+        least = np.maximum(least - slack * np.linalg.norm(part, axis=1), np.finfo(float).min)
         q, r = np.nonzero(about >= least[:, None])
         found.append((q + start, r, exact_scores(part[q], rows[r])))
     return tuple(np.concatenate(x) for x in zip(*found))
@@ -147,13 +154,16 @@ def nearest(
         of_length = index.where(F.col("length") == size["length"]).select("id", "vector")
         asking = queries.where(F.size("vector") == size["length"])
         found.append(_search(of_length, asking, Hashing(size["rows"], size["length"], size["longest"]), k, aim))
-    # A pair that several tables found has the same score in each.
-    pairs = reduce(DataFrame.unionByName, found).groupBy("query", "id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    ranked = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = _ranked(reduce(DataFrame.unionByName, found)).where(F.col("rank") <= k)
     return ranked.select(F.col("query").alias("query_id"), "rank", F.col("id").alias(id_col), "score")
 
 
+def _ranked(pairs: DataFrame) -> DataFrame:
+    """Pairs with their ``rank``. One that several tables found has the same score in each and counts once."""
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+    return pairs.groupBy("query", "id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order))
+
+
 def _count_codes(rows: DataFrame, column: str, codes: int) -> np.ndarray:
     """How often each bucket occurs in lists of buckets; their number is fixed."""
     counts = np.zeros(codes, np.int64)
@@ -186,7 +196,7 @@ def _share(hashed: DataFrame, queries: DataFrame, hashing: Hashing, k: int, aim:
 
 
 def _search(index: DataFrame, queries: DataFrame, hashing: Hashing, k: int, aim: float) -> DataFrame:
-    """``(query, id, score)`` of the best rows of every bucket that a query visits, all of one length."""
+    """``(query, id, score)`` of the best rows in the buckets that a query visits, for vectors of one length."""
 
     def hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,10 +210,11 @@ def _search(index: DataFrame, queries: DataFrame, hashing: Hashing, k: int, aim:
         for whole in batches:
             for start in range(0, whole.num_rows, STRIP_QUERIES):
                 batch = whole.slice(start, STRIP_QUERIES)
-                visited = (hashing.before(_matrix(batch.column("vector"))) <= enough) & (hashing.held.ravel() > 0)
-                starts = pa.array(np.concatenate([[0], np.cumsum(visited.sum(axis=1))]), pa.int32())
-                lists = pa.ListArray.from_arrays(starts, pa.array(np.nonzero(visited)[1]))
-                yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=["id", "vector", "codes"])
+                before, full, lists = hashing.before(_matrix(batch.column("vector"))), hashing.held.ravel() > 0, []
+                for visited in (before == 0, (before > 0) & (before <= enough)):
+                    starts = pa.array(np.concatenate([[0], np.cumsum((visited & full).sum(axis=1))]), pa.int32())
+                    lists.append(pa.ListArray.from_arrays(starts, pa.array(np.nonzero(visited & full)[1])))
+                yield pa.RecordBatch.from_arrays([*batch.columns, *lists], names=["id", "vector", "first", "codes"])
 
     schema = index.select("*", F.array(F.lit(0).cast("long")).alias("codes")).schema
     hashed = written(index.mapInArrow(hash_rows, schema), "hashed")
@@ -211,7 +222,18 @@ def _search(index: DataFrame, queries: DataFrame, hashing: Hashing, k: int, aim:
     hashing.held = _count_codes(hashed, "codes", codes).reshape(TABLES, -1)
     # Buckets are visited at least until they hold k rows beside the query's own.
     enough = max(_share(hashed, queries, hashing, k, aim), k)
-    probes = written(queries.mapInArrow(visit, schema), "probes")
+    both = hashed.select("id", "vector", F.col("codes").alias("first"), "codes").schema
+    probes = written(queries.mapInArrow(visit, both), "probes")
+    lowest = F.lit(float(np.finfo(float).min))
+    first = probes.select("id", "vector", F.col("first").alias("codes"), lowest.alias("floor"))
+    likeliest = written(_meet(hashed, hashing, first, k), "likeliest")
+    floors = _ranked(likeliest).where(F.col("rank") == k).select(F.col("query").alias("id"), F.col("score").alias("floor"))
+    others = probes.drop("first").join(floors, "id", "left").withColumn("floor", F.coalesce("floor", lowest))
+    return likeliest.unionByName(_meet(hashed, hashing, others, k))
+
+
+def _meet(hashed: DataFrame, hashing: Hashing, probes: DataFrame, k: int) -> DataFrame:
+    """``(query, id, score)`` of the best rows of each bucket in ``codes``, for ``probes(id, vector, codes, floor)``."""
 
     def blocks(counts: np.ndarray) -> Column:
         split = np.ceil(counts / BLOCK_ROWS).astype(int)
@@ -221,13 +243,14 @@ def _search(index: DataFrame, queries: DataFrame, hashing: Hashing, k: int, aim:
     def placed(rows: DataFrame, asks: bool) -> DataFrame:
         """Each row in its own block of a bucket, against every block of the other side."""
         own, other = (asking, holding) if asks else (holding, asking)
-        rows = rows.select("id", "vector", F.explode("codes").alias("code"))
+        floor = F.col("floor") if asks else F.lit(0.0).alias("floor")
+        rows = rows.select("id", "vector", floor, F.explode("codes").alias("code"))
         rows = rows.select("*", F.pmod(F.xxhash64("id"), own).alias("own"), F.explode(F.sequence(F.lit(0), other - 1)).alias("other"))
         mine, theirs = F.col("own").cast("int"), F.col("other").cast("int")
         sides = (mine, theirs) if asks else (theirs, mine)
-        return rows.select("id", "vector", F.lit(asks).alias("asks"), "code", sides[0].alias("q"), sides[1].alias("r"))
+        return rows.select("id", "vector", "floor", F.lit(asks).alias("asks"), "code", sides[0].alias("q"), sides[1].alias("r"))
 
-    holding, asking = blocks(hashing.held.ravel()), blocks(_count_codes(probes, "codes", codes))
+    holding, asking = blocks(hashing.held.ravel()), blocks(_count_codes(probes, "codes", hashing.held.size))
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
@@ -235,7 +258,8 @@ def _search(index: DataFrame, queries: DataFrame, hashing: Hashing, k: int, aim:
         ids, vectors = group.column("id").to_numpy(), _matrix(group.column("vector").combine_chunks())
         if asks.all() or not asks.any():
             return pa.table({"query": ids[:0], "id": ids[:0], "score": np.zeros(0)})
-        query, row, score = best_of(vectors[asks], ids[asks], vectors[~asks], ids[~asks], k)
+        floor = group.column("floor").to_numpy()[asks]
+        query, row, score = best_of(vectors[asks], ids[asks], vectors[~asks], ids[~asks], k, floor)
         return pa.table({"query": ids[asks][query], "id": ids[~asks][row], "score": score})
 
     meeting = placed(hashed, False).unionByName(placed(probes, True))

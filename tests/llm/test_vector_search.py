@@ -72,9 +72,9 @@ def test_few_pairs_are_compared_in_clusters(spark, monkeypatch):
     compared = spark.sparkContext.accumulator(0)
     plain = vector_search.best_of
 
-    def counted(queries, query_ids, rows, ids, k):
+    def counted(queries, query_ids, rows, *rest):
         compared.add(len(queries) * len(rows))
-        return plain(queries, query_ids, rows, ids, k)
+        return plain(queries, query_ids, rows, *rest)
 
     monkeypatch.setattr(vector_search, "best_of", counted)
     got = result(nearest(table, F.col("vec_id") % 20 == 0, k=20))
