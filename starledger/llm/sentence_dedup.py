@@ -17,8 +17,8 @@ of more than 50 words holds an equal run, wherever in a sentence it begins; up t
 are; white space doesn't matter.
 
 Edge cases: null and empty texts stay as they are and have no sentences;
-repeated rows with the same id count as one document; rows without an id are
-left alone; texts shorter than ``min_words`` words are never touched; further
+rows that share an id are told apart by a checksum of their text, and none of
+them counts as earlier than another; rows without an id are left alone; texts shorter than ``min_words`` words are never touched; further
 columns are carried through :func:`drop_repeats`.
 """
 
@@ -91,19 +91,27 @@ def runs(words: list[int], min_words: int) -> tuple[np.ndarray, np.ndarray]:
     return both // (n + 1), both % (n + 1)
 
 
+def _span(first: np.ndarray, last: np.ndarray, text: str) -> np.ndarray:
+    """Runs as numbers: 32 bits for the first sentence, 15 for how many follow, 16 for a checksum of the text."""
+    check = crc32(text.encode("utf-8", "surrogatepass")) & 0xFFFF
+    return (first.astype(np.int64) << 31) | (np.minimum(last - first, 0x7FFF) << 16) | check
+
+
 def hashed_runs(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """``(id, first, last, again, high, low)`` for every run of every document.
+    """``(id, span, again, high, low)`` for every run of every document.
 
+    ``span`` holds the run's first sentence, how many follow, and a checksum of
+    the text, see :func:`_span`.
     ``high`` and ``low`` are 80 bits of the run's hash: among 10^10 runs, the
     chance that any two others are confused is below one in ten thousand.
     ``again`` says that the document has an equal run before it.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    names = ["id", "first", "last", "again", "high", "low"]
+    names = ["id", "span", "again", "high", "low"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", TEXT_BYTES):
-            rows, firsts, lasts, again, digests = [], [], [], [], []
+            rows, spans, again, digests = [], [], [], []
             for k, text in enumerate(batch.column("text").to_pylist()):
                 words = [s.split() for s in sentences(text)]
                 first, last = runs([len(w) for w in words], min_words)
@@ -119,15 +127,13 @@ def hashed_runs(docs: DataFrame, id_col: str, text_col: str, min_words: int) ->
                     again.append(value in seen)
                     seen.add(value)
                 rows.append(np.full(len(own), k))
-                firsts.append(first)
-                lasts.append(last)
+                spans.append(_span(first, last, text))
                 digests += own
             if rows:
                 halves = np.frombuffer(b"".join(digests), dtype=">u8").reshape(-1, 2).astype(np.uint64)
                 columns = [
                     batch.column("id").take(pa.array(np.concatenate(rows))),
-                    pa.array(np.concatenate(firsts).astype(np.int32)),
-                    pa.array(np.concatenate(lasts).astype(np.int32)),
+                    pa.array(np.concatenate(spans)),
                     pa.array(again, pa.bool_()),
                     pa.array(halves[:, 0].astype(np.uint16).view(np.int16)),
                     pa.array(halves[:, 1].copy().view(np.int64)),
@@ -135,17 +141,17 @@ def hashed_runs(docs: DataFrame, id_col: str, text_col: str, min_words: int) ->
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
     read = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
-    return read.mapInArrow(run, f"id {id_type}, first int, last int, again boolean, high short, low long")
+    return read.mapInArrow(run, f"id {id_type}, span long, again boolean, high short, low long")
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """``(id, runs)``: for documents that repeat an earlier run, the first and last sentence of each such run."""
+    """``(id, runs)``: for ids whose documents repeat an earlier run, the ``span`` of each such run."""
     spans = written(hashed_runs(docs, id_col, text_col, min_words), "sentence-runs")
     places = spans.where("not again").groupBy("high", "low").agg(F.count("*").alias("n"), F.min("id").alias("kept"))
     repeated = written(places.where("n > 1").drop("n"), "repeated-runs")
     elsewhere = spans.where("not again").join(repeated, ["high", "low"]).where("id > kept")
-    later = elsewhere.select("id", "first", "last").unionByName(spans.where("again").select("id", "first", "last"))
-    return later.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    later = elsewhere.select("id", "span").unionByName(spans.where("again").select("id", "span"))
+    return later.groupBy("id").agg(F.collect_set("span").alias("runs"))
 
 
 def drop_repeats(
@@ -168,12 +174,14 @@ def drop_repeats(
         for batch in slices(batches, text_col, TEXT_BYTES):
             texts, removed = batch.column(text_col).to_pylist(), [0] * batch.num_rows
             for k, own_runs in enumerate(batch.column("__runs").to_pylist()):
-                if own_runs:
+                if own_runs and texts[k]:
                     own = sentences(texts[k])
+                    runs_here, none = np.array(own_runs), np.zeros(1, np.int64)
+                    runs_here = runs_here[runs_here & 0xFFFF == _span(none, none, texts[k])]
+                    first, more = runs_here >> 31, runs_here >> 16 & 0x7FFF
                     covered = np.zeros(len(own) + 1, dtype=np.int64)
-                    for r in own_runs:
-                        covered[r["first"]] += 1
-                        covered[r["last"] + 1] -= 1
+                    np.add.at(covered, first, 1)
+                    np.add.at(covered, first + more + 1, -1)
                     stays = np.cumsum(covered)[:-1] == 0
                     texts[k] = "".join(s for s, ok in zip(own, stays) if ok)
                     removed[k] = int(len(own) - stays.sum())

@@ -59,3 +59,11 @@ def test_passages_copied_from_mid_sentence(spark):
         left = set(got[2 * k + 1])
         assert set(docs[2 * k + 1][1].split()) - left <= set(passage)
         assert len(left & set(passage)) <= len(passage) - 20
+
+
+def test_rows_that_share_an_id(spark):
+    rng = random.Random(5)
+    long, short, other = made_up(rng, 400), made_up(rng, 30), made_up(rng, 60)
+    docs = [(1, other), (2, short), (2, long + other), (2, None), (2, long + other), (3, long)]
+    got = sorted(((r.doc_id, r.text) for r in drop_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()), key=repr)
+    assert got == sorted([(1, other), (2, short), (2, long), (2, None), (2, long), (3, "")], key=repr)
