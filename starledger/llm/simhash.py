@@ -27,7 +27,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -157,12 +157,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs``, all columns, with one document of each group of near-duplicates: that with the smallest id.
 
-    An id names one document: of rows that repeat it one stays. Rows without
-    an id can't be told apart and stay as they are.
+    A row is told from others by its id and a hash of its text, so rows that
+    share an id but not a group all stay. Of repeated rows one stays, that whose
+    other columns have the smallest hash. Rows without an id can't be told
+    apart and stay as they are.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle_words)
-    kept = found.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    named = docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
+    row = F.struct(F.col(id_col).alias("__own_id"), F.xxhash64(text_col).alias("__own_text"))
+    rows = docs.where(F.col(id_col).isNotNull())
+    found = near_duplicates(rows.select(row.alias("row"), F.col(text_col).alias("text")), "row", "text", shingle_words)
+    kept = found.where(F.col("row") == F.col("component_id")).groupBy("row.__own_id", "row.__own_text").agg(F.count("*").alias("__copies"))
+    same = (F.col(id_col) == F.col("__own_id")) & (F.xxhash64(text_col) == F.col("__own_text"))
+    stay = rows.join(kept, same)
+    place = F.row_number().over(Window.partitionBy("__own_id", "__own_text").orderBy(F.xxhash64(*docs.columns)))
+    # Only rows that really repeat are put in order.
+    once = stay.where(F.col("__copies") > 1).withColumn("__place", place).where(F.col("__place") == 1)
+    named = stay.where(F.col("__copies") == 1).select(rows.columns).unionByName(once.select(rows.columns))
     return named.unionByName(docs.where(F.col(id_col).isNull())).select(docs.columns)
 
 
