@@ -4,7 +4,9 @@ Datasets keep conversations in different shapes: a row per turn, a list of
 messages, a prompt with its response, an instruction with its input. The
 nested field paths of a table, hashed, are its fingerprint, and the
 fingerprint selects a declarative mapping to canonical turns: conversation,
-turn, role and text.
+turn, role and text. Fields that belong to no layout whose fields are all there
+don't count. Layouts with role names of their own say how these are renamed; in
+others, roles stay as they are.
 
 A turn is written as ``<|role|>`` role ``<|text|>`` text ``<|end|>``. Control
 strings inside a role or text (those of this template and of other common
@@ -41,12 +43,13 @@ class Layout:
     ``rows`` names the columns (turn, role, text) of a table with a row per
     turn, ``messages`` the fields (list, role, text) of one with a list per
     conversation. ``fixed`` gives the turns of one with a column for each: a
-    role and the columns whose texts make it up.
+    role and the columns whose texts make it up. ``roles`` renames a layout's roles.
     """
 
     rows: tuple[str, str, str] | None = None
     messages: tuple[str, str, str] | None = None
     fixed: tuple[tuple[str, tuple[str, ...]], ...] = ()
+    roles: tuple[tuple[str, str], ...] = ()
 
     def paths(self) -> set[str]:
         if self.rows:
@@ -57,18 +60,19 @@ class Layout:
         return {c for _, columns in self.fixed for c in columns}
 
 
+# Names that some datasets use for the canonical roles.
+ROLE_NAMES = (("human", "user"), ("gpt", "assistant"), ("bot", "assistant"), ("model", "assistant"))
+
 LAYOUTS = [
     Layout(rows=("turn", "role", "text")),
     Layout(messages=("messages", "role", "content")),
-    Layout(messages=("conversations", "from", "value")),
+    Layout(messages=("conversations", "from", "value"), roles=ROLE_NAMES),
     Layout(fixed=(("user", ("prompt",)), ("assistant", ("response",)))),
     Layout(fixed=(("user", ("prompt",)), ("assistant", ("completion",)))),
     Layout(fixed=(("user", ("instruction",)), ("assistant", ("output",)))),
     Layout(fixed=(("user", ("instruction", "input")), ("assistant", ("output",)))),
     Layout(fixed=(("system", ("system",)), ("user", ("prompt",)), ("assistant", ("response",)))),
 ]
-# Names that datasets use for the canonical roles.
-ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
 def field_paths(kind: T.DataType, at: str = "") -> set[str]:
@@ -85,15 +89,15 @@ def fingerprint(paths: set[str]) -> str:
 
 
 MAPPINGS = {fingerprint(layout.paths()): layout for layout in LAYOUTS}
-_KNOWN = set().union(*(layout.paths() for layout in LAYOUTS))
 
 
 def canonical_turns(records: DataFrame, id_col: str = "conv_id") -> DataFrame:
     """``(conv_id, turn, role, text)`` of a table in any known layout."""
-    known = field_paths(records.schema) & _KNOWN - {id_col}
-    layout = MAPPINGS.get(fingerprint(known))
+    fields = field_paths(records.schema) - {id_col}
+    whole = [layout.paths() for layout in LAYOUTS if layout.paths() <= fields]
+    layout = MAPPINGS.get(fingerprint(set().union(*whole)))
     if layout is None:
-        raise ValueError(f"no mapping for records with the fields {sorted(known)}")
+        raise ValueError(f"no mapping for records with the fields {sorted(fields)}")
     conversation = F.col(id_col).alias("conv_id")
     if layout.rows:
         turn, role, text = map(F.col, layout.rows)
@@ -110,7 +114,7 @@ def canonical_turns(records: DataFrame, id_col: str = "conv_id") -> DataFrame:
             "conv_id", F.col("turn").cast("long").alias("turn"), "message.role", "message.text"
         )
     renamed = F.col("role")
-    for name, canonical in ROLE_NAMES.items():
+    for name, canonical in layout.roles:
         renamed = F.when(F.col("role") == name, canonical).otherwise(renamed)
     return turns.withColumn("role", renamed)
 

@@ -49,6 +49,13 @@ def test_layouts(spark, value, schema):
     assert sorted(map(tuple, turns.collect())) == [(1, 0, "user", "hi"), (1, 1, "assistant", "yo")]
 
 
+def test_rows_keep_their_roles(spark):
+    rows = [(1, 0, "human", "hi", "x"), (1, 1, "model", "yo", "x")]
+    table = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string, system string")
+    assert sorted(map(tuple, canonical_turns(table).collect())) == [r[:4] for r in rows]
+    assert {r.loss_length for r in format_turns(canonical_turns(table)).collect()} == {0}
+
+
 def test_unknown_layout(spark):
     with pytest.raises(ValueError, match="no mapping"):
         canonical_turns(spark.createDataFrame([(1, "x")], "conv_id int, prompt string"))
