@@ -5,6 +5,10 @@ isn't text to read: menus, headers, footers, sidebars, forms, scripts, and
 containers whose class or id names them as adverts, notices, comments and the
 like. What remains is cut into blocks at block-level tags.
 
+Inside an article only whole class names count, and ids that name comments:
+``related-work`` or ``header-files`` is what a section is about. An article's own
+header element is left out like the page's.
+
 Such names also say how a page looks, as in ``has-sidebar`` or ``nav-open``. So
 they don't count on the page's body, on an article itself, or on a container
 that holds the article: the one within the fewest named containers, unless the
@@ -47,11 +51,14 @@ BLOCKS = {
 # Elements without an end tag, or whose end tag is often missing; they don't nest other containers.
 UNNESTED = {"p", "li", "dt", "dd", "tr", "td", "th", "hr", "h1", "h2", "h3", "h4", "h5", "h6", "thead", "tbody", "tfoot"}
 # Words in a container's class, id or role that mark it as something else than main text.
-NOT_TEXT = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsored|promo|cookies?|consent|notice|popup|modal|newsletter"
-    r"|comments?|disqus|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|header|share|social|related)(?:$|[\s_-])",
-    re.IGNORECASE,
+NAMES = (
+    r"(?:ads?|adverts?|advertisement|banner|sponsored|promo|cookies?|consent|notice|popup|modal|newsletter"
+    r"|comments?|disqus|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|header|share|social|related)"
 )
+NOT_TEXT = re.compile(rf"(?:^|[\s_-]){NAMES}(?:$|[\s_-])", re.IGNORECASE)
+# The same as whole names, for containers inside an article, and the ids that count there.
+WHOLE_NAME = re.compile(rf"(?:^|\s){NAMES}(?:$|\s)", re.IGNORECASE)
+COMMENTS_ID = re.compile(r"comments?|disqus(?:_thread)?", re.IGNORECASE)
 # Elements that are never left out for their names.
 UNNAMED = {"html", "body", "main"}
 # How much more a named container around an article counts against it than the article's own name.
@@ -106,7 +113,7 @@ class _Page(HTMLParser):
             self.open, self.state = [], (False, 0, False, 0, False)
         self.open.append((tag, self.state))
         self.left_out = self.left_out or tag in LEFT_OUT
-        named = tag not in UNNAMED and any(k in ("class", "id", "role") and v and NOT_TEXT.search(v) for k, v in attrs)
+        named = tag not in UNNAMED and self.has_name(attrs)
         if tag in ARTICLE and not self.nested:
             self.begin_article(tag)
             self.nested = tag == "article"
@@ -116,8 +123,16 @@ class _Page(HTMLParser):
         elif named:
             self.named, self.aside = self.named + CONTAINER, True
 
+    def has_name(self, attrs) -> bool:
+        """Whether a container's names say that it holds something else than main text."""
+        if self.nested:
+            return any(v and (k in ("class", "role") and WHOLE_NAME.search(v) or k == "id" and COMMENTS_ID.fullmatch(v)) for k, v in attrs)
+        return any(k in ("class", "id", "role") and v and NOT_TEXT.search(v) for k, v in attrs)
+
     def handle_startendtag(self, tag, attrs):
-        if tag in BLOCKS or tag == "br":
+        if tag in BLOCKS:  # nothing is in it, but what follows is a block of its own
+            self.end_block()
+        elif tag == "br":
             self.parts.append(" ")
 
     def handle_endtag(self, tag):

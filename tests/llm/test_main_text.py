@@ -43,6 +43,14 @@ def test_names_around_the_article():
     assert main_text(teasers) == "The text of a page without article"
 
 
+def test_sections_about_such_things_stay():
+    parts = [
+        "<section id='related-work'>One</section>", "<section id='header-files'>Two</section>", "<table class='social-security'><tr><td>Three</table>",
+        "<section class='ad'>Buy</section>", "<div id='comments'>me too</div>", "<div class='wide related'>Read on</div>", "four<p/>five", "<svg/>six",
+    ]
+    assert main_text("<article>" + "".join(parts) + "</article>").split() == ["One", "Two", "Three", "four", "five", "six"]
+
+
 def test_table(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "old"), (2, None, None, "old"), (2, None, None, "old")], "page_id int, url string, html string, text string")
     rows = extract_main_text(pages).collect()
