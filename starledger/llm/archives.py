@@ -11,8 +11,8 @@ payloads may hold anything, record headers included. Write archives of bounded
 size: ``FILE_RECORDS`` limits those written here.
 
 Edge cases: a record cut off at a file's end is an error; an empty payload is a
-response; records with equal payloads and equal rank are all responses; a null
-rank comes after all others; archives without records give empty ones.
+response; equal records each get an identifier of their own; records with equal
+payloads and equal rank are all responses; a null rank comes after all others; archives without records give empty ones.
 """
 
 from __future__ import annotations
@@ -84,17 +84,21 @@ def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _from_files(spark: SparkSession, path: str, parse, schema: str, heavy: int) -> DataFrame:
-    """Rows that ``parse`` makes of each file; ``heavy`` is the position of their largest field."""
+    """Rows that ``parse`` makes of each file; ``heavy`` is the position of their largest field.
+
+    A last column, ``place``, says in which file each record stands, and which it is there.
+    """
+    schema += ", place string"
     names = [f.split()[0] for f in schema.split(", ")]
     kinds = {"string": pa.string(), "binary": pa.binary(), "long": pa.int64()}
     types = [kinds[f.split()[1]] for f in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch.column("content"):
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
                 rows, size = [], 0
-                for row in parse(content.as_py()):
-                    rows.append(row)
+                for number, row in enumerate(parse(content.as_py())):
+                    rows.append((*row, f"{path.rsplit('/', 1)[-1]} {number}"))
                     size += len(row[heavy] or "") if isinstance(row[heavy], (bytes, str)) else 0
                     if size > OUT_BYTES:
                         yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), types)], names=names)
@@ -102,7 +106,7 @@ def _from_files(spark: SparkSession, path: str, parse, schema: str, heavy: int)
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), types)], names=names)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
     return files.mapInArrow(run, schema)
 
 
@@ -136,6 +140,12 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return _from_files(spark, path, parse, _WARC, 3)
 
 
+def with_referred(records: DataFrame, column: str, name: str = "refers_to") -> DataFrame:
+    """``records`` with ``name``: what ``column`` says in the response that a revisit refers to."""
+    responses = records.where("record_type = 'response'").select(F.col("record_id").alias("refers_to_id"), F.col(column).alias(name))
+    return records.join(responses, "refers_to_id", "left").select(*records.columns, name)
+
+
 def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, rank: Column | None = None) -> None:
     """Write the records of the ARC files in ``arc_path`` as compressed WARC files to ``warc_path``.
 
@@ -148,7 +158,7 @@ def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, rank: C
         read_arc(spark, arc_path)
         .withColumn("rank", rank)
         .withColumn("digest", F.sha1("payload"))
-        .withColumn("uuid", F.md5(F.concat_ws(" ", "url", "date", "location", "digest")))
+        .withColumn("uuid", F.md5(F.concat_ws(" ", "place", "url", "date", "digest")))
     )
     shared = records.where(is_page & (F.length("payload") >= MIN_SHARED)).select("digest", "rank", "uuid")
     most = shared.groupBy("digest").agg(F.count("*").alias("n"), F.max("rank").alias("most"))

@@ -6,7 +6,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from starledger.llm.archives import arc_records, convert_archives, read_warc
+from starledger.llm.archives import arc_records, convert_archives, read_warc, with_referred
 from starledger.llm.tables import shared_path
 
 V1 = b"1 0 Example\nURL IP-address Archive-date Content-type Archive-length\n"
@@ -41,6 +41,24 @@ def test_conversion(spark, workdir):
     assert records[2].date == "2001-02-03T04:05:06Z" and records[2].url == "http://a.example/2"
 
 
+def test_repeated_and_no_records(spark, workdir):
+    long = b"<p>long</p>" * 100
+    for name, rows in (("part-1", [(b"1", long), (b"7", long), (b"7", long)]), ("part-2", [(b"7", long), (b"8", b"")])):
+        with open(f"{workdir}/{name}", "wb") as f:
+            f.write(arc(V2, rows))
+    out = shared_path(spark, "test-warc")
+    convert_archives(spark, workdir, out, F.col("location").cast("long"))
+    records = with_referred(read_warc(spark, out), "location").where("record_type <> 'warcinfo'").collect()
+    assert len(records) == len({r.record_id for r in records}) == 5
+    assert sorted((r.location, r.record_type, r.refers_to) for r in records) == [
+        ("1", "revisit", "7"), ("7", "response", None), ("7", "response", None), ("7", "response", None), ("8", "response", None)
+    ]
+    empty = shared_path(spark, "test-empty")
+    spark.createDataFrame([], "record string").write.text(empty)
+    convert_archives(spark, empty, f"{empty}-warc")
+    assert read_warc(spark, f"{empty}-warc").count() == 0
+
+
 def test_versions_and_cut_files():
     rows = [(b"1", b"a\n\nb"), (b"2", b"")]
     for about in (V1, V2):
