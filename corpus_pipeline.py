@@ -6,8 +6,8 @@ documents with the columns they came with. Between stages the documents are
 written to the shared folder and read back, so a lost executor never costs
 more than work of the stage at hand.
 
-1. ``language_id`` drops documents without any recognisable language; without
-   labels to learn languages from, those without letters.
+1. ``language_id`` drops documents that are in none of ``LANGUAGES``, or in no
+   language that is known; without labels to learn from, those without letters.
 2. ``near_duplicates`` keeps one document of each group of near-copies.
 3. ``repeated_passages`` takes passages out that an earlier document has.
 4. ``benchmark_passages`` drops documents that hold benchmark text.
@@ -28,13 +28,20 @@ from starledger.llm import decontamination, language_id, packing, sentence_dedup
 from starledger.llm.tables import read_table, written
 
 
+# The languages to keep; None for all that are learned from the labels.
+LANGUAGES: tuple[str, ...] | None = None
+# Below this score, the classifier of even the likeliest language says no.
+LEAST_SCORE = 0.5
+
+
 def recognised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language is recognised; if none is labelled to learn from, all that have letters."""
+    """Documents in one of the languages wanted; if none is labelled to learn from, all that have letters."""
     model = language_id.learn(docs)
     if model is None:
         return docs.where(language_id.has_letters())
-    found = language_id.predict(docs, model)
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    found = language_id.predict(docs.withColumn("__row", F.struct(*docs.columns)), model, keep=["__row"])
+    wanted = F.col("lang_pred").isin(*(LANGUAGES or model.languages)) & (F.col("score") >= LEAST_SCORE)
+    return found.where(wanted).select("__row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
