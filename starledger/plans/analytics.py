@@ -70,17 +70,18 @@ GROUP BY 1
 """
 
 
-def approx_daily_active_users(activity: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_daily_active_users(activity: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Estimated distinct depositing or withdrawing accounts per day.
 
-    HyperLogLog++ sketches merge map-side, so no account-day pairs are
-    shuffled at all; ``relative_sd`` 1% keeps every day well inside a 5%
-    error. The set of days itself is exact.
+    Sketches merge map-side, so no account-day pairs are shuffled at all.
+    With 2^14 registers the standard error is 0.8%, and small days are
+    practically exact. The set of days itself is exact.
     """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", sketch_bits))
     return (
         _money_activity(activity)
         .groupBy("activity_date")
-        .agg(F.approx_count_distinct("user_id", relative_sd).alias("approx_active_users"))
+        .agg(F.coalesce(estimate, F.lit(0)).cast("long").alias("approx_active_users"))
     )
 
 

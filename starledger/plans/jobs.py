@@ -328,6 +328,14 @@ def currency_mix_by_jurisdiction(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def funding_cube(spark: SparkSession, root: str) -> DataFrame:
+    return treasury.funding_cube(_fact_deposits(spark, root), _intervals(spark, root), _read(spark, root, "exchange_rates"))
+
+
+def rate_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return treasury.rate_correlation(_read(spark, root, "exchange_rates"))
+
+
 def daily_custody_value(
     spark: SparkSession, root: str, first_day: str = "2023-07-01", last_day: str = "2024-06-30"
 ) -> DataFrame:

@@ -140,3 +140,117 @@ SELECT b.day, b.currency, b.balance, CAST(b.balance AS DOUBLE) * r.usd_rate AS u
 FROM b LEFT JOIN rates r
   ON r.currency = b.currency AND r.rate_date <= b.day AND (r.until IS NULL OR b.day < r.until)
 """
+
+
+def _joined_spans(intervals: DataFrame) -> DataFrame:
+    """Per account the spans of time between its level changes, each with the jurisdiction of the change before it."""
+    changes = intervals.groupBy("user_id", "valid_from").agg(F.min("jurisdiction").alias("jurisdiction"))
+    following = F.lead("valid_from").over(Window.partitionBy("user_id").orderBy("valid_from"))
+    return changes.select(F.col("user_id").alias("_user"), "jurisdiction", "valid_from", following.alias("_until"))
+
+
+def funding_cube(deposits_fact: DataFrame, intervals: DataFrame, exchange_rates: DataFrame) -> DataFrame:
+    """Completed deposits by month, jurisdiction and currency, with all subtotals.
+
+    A deposit belongs to the jurisdiction of its account's latest level change.
+    The flags ``all_...`` tell a subtotal from a missing value. Deposits shrink
+    to a row per account, month, jurisdiction and currency before they are
+    summed up in all eight ways.
+    """
+    spans = _joined_spans(intervals)
+    at = F.col("event_timestamp")
+    held = (F.col("user_id") == F.col("_user")) & (F.col("valid_from") <= at) & (F.col("_until").isNull() | (at < F.col("_until")))
+    placed = deposits_fact.join(spans, held, "left").groupBy(
+        "user_id", event_date("event_timestamp").alias("day"), "jurisdiction", "currency"
+    )
+    daily = placed.agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").cast("double").alias("_amount"))
+    months = (
+        with_usd_rate(daily, exchange_rates)
+        .groupBy("user_id", F.trunc("day", "month").alias("deposit_month"), "jurisdiction", "currency")
+        .agg(F.sum("_n").alias("_n"), F.sum(F.col("_amount") * F.col("usd_rate")).alias("_usd"))
+    )
+    by = ["deposit_month", "jurisdiction", "currency"]
+    flags = ["all_months", "all_jurisdictions", "all_currencies"]
+    return (
+        months.cube(*by)
+        .agg(
+            *[(F.grouping(column) == 1).alias(flag) for column, flag in zip(by, flags)],
+            F.sum("_n").alias("deposit_count"),
+            F.count_distinct("user_id").alias("depositors"),
+            F.sum("_usd").alias("usd_volume"),
+        )
+        .select(*by, *flags, "deposit_count", "depositors", "usd_volume")
+    )
+
+
+FUNDING_CUBE_SQL = f"""
+WITH {INTERVALS_CTE}, {_RATES_CTE},
+d AS (SELECT row_number() OVER () AS id, * FROM deposits WHERE tx_status = 'complete'),
+j AS (
+  SELECT d.id, iv.jurisdiction,
+         ROW_NUMBER() OVER (PARTITION BY d.id ORDER BY iv.valid_from DESC, iv.jurisdiction) AS rn
+  FROM d JOIN iv ON iv.user_id = d.user_id AND iv.valid_from <= d.event_timestamp
+),
+v AS (
+  SELECT CAST(date_trunc('month', d.event_timestamp) AS DATE) AS deposit_month, j.jurisdiction, d.currency, d.user_id,
+         CAST(d.amount AS DOUBLE) * r.usd_rate AS usd
+  FROM d LEFT JOIN j ON j.id = d.id AND j.rn = 1
+  LEFT JOIN rates r ON r.currency = d.currency AND r.rate_date <= CAST(d.event_timestamp AS DATE)
+         AND (r.until IS NULL OR CAST(d.event_timestamp AS DATE) < r.until)
+)
+SELECT deposit_month, jurisdiction, currency, GROUPING(deposit_month) = 1 AS all_months,
+       GROUPING(jurisdiction) = 1 AS all_jurisdictions, GROUPING(currency) = 1 AS all_currencies,
+       COUNT(*) AS deposit_count, COUNT(DISTINCT user_id) AS depositors, SUM(usd) AS usd_volume
+FROM v GROUP BY CUBE (deposit_month, jurisdiction, currency)
+"""
+
+
+def rate_correlation(exchange_rates: DataFrame) -> DataFrame:
+    """How closely the rates of each two currencies move together.
+
+    Compared are the relative changes between dates on which both have a rate,
+    so gaps make longer steps. The correlation is null for fewer than two
+    changes and where one currency's changes are all equal.
+    """
+    rates = (
+        exchange_rates.where(F.col("usd_rate") > 0)
+        .dropna(subset=["currency", "rate_date"])
+        .groupBy("currency", "rate_date")
+        .agg(F.max("usd_rate").cast("double").alias("rate"))
+    )
+    others = rates.select(F.col("currency").alias("other_currency"), "rate_date", F.col("rate").alias("other_rate"))
+    pair = ["currency", "other_currency"]
+    steps = Window.partitionBy(*pair).orderBy("rate_date")
+    both = rates.join(others, "rate_date").where(F.col("currency") < F.col("other_currency"))
+    changes = both.select(
+        *pair, *[(F.col(c) / F.lag(c).over(steps) - 1).alias(name) for c, name in (("rate", "x"), ("other_rate", "y"))]
+    ).where(F.col("x").isNotNull())
+    moves = (F.min("x") != F.max("x")) & (F.min("y") != F.max("y"))
+    alike = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    closeness = F.when(moves, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), alike)))
+    found = changes.groupBy(*pair).agg(F.count(F.lit(1)).alias("n"), closeness.alias("correlation"))
+    names = rates.select("currency").distinct()
+    pairs = names.join(names.withColumnRenamed("currency", "other_currency"), F.col("currency") < F.col("other_currency"))
+    return pairs.join(found, pair, "left").select(*pair, F.coalesce("n", F.lit(0)).alias("change_count"), "correlation")
+
+
+RATE_CORRELATION_SQL = """
+WITH r AS (
+  SELECT currency, rate_date, CAST(MAX(usd_rate) AS DOUBLE) AS rate FROM exchange_rates
+  WHERE usd_rate > 0 AND currency IS NOT NULL AND rate_date IS NOT NULL GROUP BY 1, 2
+),
+c AS (
+  SELECT a.currency, b.currency AS other_currency, a.rate / LAG(a.rate) OVER w - 1 AS x, b.rate / LAG(b.rate) OVER w - 1 AS y
+  FROM r a JOIN r b ON a.rate_date = b.rate_date AND a.currency < b.currency
+  WINDOW w AS (PARTITION BY a.currency, b.currency ORDER BY a.rate_date)
+),
+f AS (
+  SELECT currency, other_currency, COUNT(x) AS n,
+         CASE WHEN MIN(x) <> MAX(x) AND MIN(y) <> MAX(y) THEN corr(x, y) END AS correlation
+  FROM c WHERE x IS NOT NULL GROUP BY 1, 2
+),
+n AS (SELECT DISTINCT currency FROM r)
+SELECT a.currency, b.currency AS other_currency, COALESCE(f.n, 0) AS change_count, f.correlation
+FROM n a JOIN n b ON a.currency < b.currency
+LEFT JOIN f ON f.currency = a.currency AND f.other_currency = b.currency
+"""

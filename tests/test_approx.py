@@ -4,6 +4,7 @@ import bisect
 
 from helpers import data_dir
 from starledger.plans import jobs
+from starledger.plans.analytics import approx_daily_active_users
 
 
 def test_approx_daily_active_users_within_five_percent(spark):
@@ -33,3 +34,12 @@ def test_approx_quantiles_within_one_percent_of_rank(spark):
             target = p * n
             # Some rank held by the returned amount lies within 1% of n of the target rank.
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (r.currency, p, got)
+
+
+def test_small_days_are_practically_exact(spark):
+    """Thousands of days of 18 accounts each, made up for the test: one collision would already be over five percent."""
+    rows = spark.range(3000 * 18).selectExpr(
+        "concat('a', id) AS user_id", "'deposit' AS activity_type", "date_add(DATE'2020-01-01', int(id % 3000)) AS activity_date"
+    )
+    found = approx_daily_active_users(rows).collect()
+    assert len(found) == 3000 and {r.approx_active_users for r in found} == {18}

@@ -48,6 +48,8 @@ QUERIES = {
     "level_upgrade_lag": (jobs.level_upgrade_lag, qa.LEVEL_UPGRADE_LAG_SQL),
     "currency_mix_by_jurisdiction": (jobs.currency_mix_by_jurisdiction, treasury.CURRENCY_MIX_BY_JURISDICTION_SQL),
     "daily_custody_value": (jobs.daily_custody_value, treasury.DAILY_CUSTODY_VALUE_SQL),
+    "funding_cube": (jobs.funding_cube, treasury.FUNDING_CUBE_SQL),
+    "rate_correlation": (jobs.rate_correlation, treasury.RATE_CORRELATION_SQL),
     "deposit_holding_time": (jobs.deposit_holding_time, holding.DEPOSIT_HOLDING_TIME_SQL),
     "activity_sessions": (jobs.activity_sessions, behaviour.ACTIVITY_SESSIONS_SQL),
     "onboarding_funnel": (jobs.onboarding_funnel, behaviour.ONBOARDING_FUNNEL_SQL),
