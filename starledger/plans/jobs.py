@@ -26,7 +26,9 @@ from starledger.plans import behaviour
 from starledger.plans import cleaning
 from starledger.plans import holding
 from starledger.plans import quality
+from starledger.plans import sampling
 from starledger.plans import star
+from starledger.plans import structuring
 from starledger.plans import treasury
 from starledger.session import scratch_dir
 from starledger.sources import readers, sinks
@@ -402,6 +404,15 @@ def load_feeds(spark: SparkSession, root: str) -> DataFrame:
     return quality.load_report(readers.load_feeds(spark, root))
 
 
+def structured_deposits(spark: SparkSession, root: str) -> DataFrame:
+    return structuring.structured_deposits(*(_read(spark, root, name) for name in ("users", "deposits", "exchange_rates")))
+
+
+def sample_tier(spark: SparkSession, root: str, share: float = sampling.DEFAULT_SHARE) -> DataFrame:
+    feeds, catalogues = readers.load_feeds(spark, root), readers.load_catalogues(spark, root)
+    return sampling.write_sample_tier(spark, feeds, catalogues, scratch_dir(spark, "sample_tier"), DEFAULT_LOGICAL_DATE, share)
+
+
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.feed_quality_report(readers.load_feeds(spark, root))
 
@@ -565,19 +576,20 @@ def _count_sql(name: str, sql: str) -> str:
     return f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM ({sql}) t"
 
 
+# The tables of the star that depend on a drop.
+STAR_TABLE_SQL = {
+    "DimUsers": dims.DIM_USERS_SQL,
+    "DimUserLevels": dims.DIM_USER_LEVELS_SQL,
+    "DimProducts": dims.DIM_PRODUCTS_SQL,
+    "DimJurisdictions": dims.DIM_JURISDICTIONS_SQL,
+    "DimCurrencies": dims.DIM_CURRENCIES_SQL,
+    "ProductJurisdiction": dims.PRODUCT_JURISDICTION_SQL,
+    "FactDeposits": facts.FACT_DEPOSITS_SQL,
+    "FactWithdrawals": facts.FACT_WITHDRAWALS_SQL,
+    "FactUserActivity": facts.FACT_USER_ACTIVITY_SQL,
+}
 BUILD_STAR_SQL = "\nUNION ALL\n".join(
-    [
-        "SELECT 'DimDate' AS table_name, CAST(1999 AS BIGINT) AS row_count",
-        _count_sql("DimUsers", dims.DIM_USERS_SQL),
-        _count_sql("DimUserLevels", dims.DIM_USER_LEVELS_SQL),
-        _count_sql("DimProducts", dims.DIM_PRODUCTS_SQL),
-        _count_sql("DimJurisdictions", dims.DIM_JURISDICTIONS_SQL),
-        _count_sql("DimCurrencies", dims.DIM_CURRENCIES_SQL),
-        _count_sql("ProductJurisdiction", dims.PRODUCT_JURISDICTION_SQL),
-        _count_sql("FactDeposits", facts.FACT_DEPOSITS_SQL),
-        _count_sql("FactWithdrawals", facts.FACT_WITHDRAWALS_SQL),
-        _count_sql("FactUserActivity", facts.FACT_USER_ACTIVITY_SQL),
-    ]
+    ["SELECT 'DimDate' AS table_name, CAST(1999 AS BIGINT) AS row_count", *(_count_sql(*x) for x in STAR_TABLE_SQL.items())]
 )
 
 STREAMING_INGEST_SQL = "\nUNION ALL\n".join(

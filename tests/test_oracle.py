@@ -7,7 +7,7 @@ from helpers import assert_matches_sql, data_dir, duck_over
 from starledger.operators import dimensions as dims
 from starledger.operators import facts
 from starledger.plans import analytics as qa
-from starledger.plans import availability, behaviour, cleaning, holding, jobs, quality, treasury
+from starledger.plans import availability, behaviour, cleaning, holding, jobs, quality, structuring, treasury
 
 QUERIES = {
     "daily_active_users": (jobs.daily_active_users, qa.DAILY_ACTIVE_USERS_SQL),
@@ -51,6 +51,7 @@ QUERIES = {
     "funding_cube": (jobs.funding_cube, treasury.FUNDING_CUBE_SQL),
     "rate_correlation": (jobs.rate_correlation, treasury.RATE_CORRELATION_SQL),
     "deposit_holding_time": (jobs.deposit_holding_time, holding.DEPOSIT_HOLDING_TIME_SQL),
+    "structured_deposits": (jobs.structured_deposits, structuring.STRUCTURED_DEPOSITS_SQL),
     "activity_sessions": (jobs.activity_sessions, behaviour.ACTIVITY_SESSIONS_SQL),
     "onboarding_funnel": (jobs.onboarding_funnel, behaviour.ONBOARDING_FUNNEL_SQL),
     "dormant_users_by_level": (jobs.dormant_users_by_level, behaviour.DORMANT_USERS_BY_LEVEL_SQL),
