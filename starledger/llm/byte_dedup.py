@@ -8,11 +8,16 @@ anchor travel together as one segment of text, to the group of segments that
 the anchor's hash selects. There all windows are sorted by hash, and of equal
 ones those of the smallest document stay.
 
-Before that, equal segments within a batch of documents are reduced to the
-one of the smallest document, so a passage that very many documents share
-reaches its group only once for each batch. Where the others lie travels with
-the segments, without text. The number of groups follows the
-size of the corpus, so that a group always fits a task.
+Before that, equal segments within a batch of documents are reduced to one of
+the smallest document, so a passage that very many documents share, or one
+document very often, reaches its group only once for each batch. Where the
+others lie travels with the segments, without text.
+
+The number of groups follows the size of the corpus. Anchors that would fill
+several groups by themselves are found first, by anchoring one block of text in
+``SAMPLED`` of every batch. Their windows are grouped by ``CONTEXT`` more bytes
+that lie beside the anchor and still in the window, so equal windows meet all
+the same. Which anchors count as frequent has no influence on the result.
 
 Windows count as equal if their 64-bit hashes are; for a corpus of 10^11
 bytes, the chance that any two others are confused is below one percent.
@@ -25,7 +30,6 @@ earlier ones; an empty table gives no rows; further columns are ignored.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -45,6 +49,12 @@ ANCHOR = 8
 BATCH_BYTES = 2 << 20
 # Bytes of documents whose windows make up a group, on average.
 GROUP_BYTES = 1 << 20
+# Groups that one anchor may fill before its windows are spread by their context.
+ANCHOR_GROUPS = 4
+CONTEXT = 16
+SAMPLED = 16
+# Frequent anchors at most, since every task gets their list.
+MOST_ANCHORS = 1 << 16
 # How hard zstd tries on what is shuffled.
 LEVEL = 6
 
@@ -132,17 +142,51 @@ def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
-def segments(texts: list[bytes], ids: np.ndarray) -> dict[str, np.ndarray]:
+def _sampled_anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the anchors in ``data`` and about how many windows each has, from one block in ``SAMPLED``."""
+    found, windows = [], 0
+    for a in range(0, len(data) - WINDOW + 1, SAMPLED * BLOCK):
+        part = data[a : a + BLOCK + WINDOW - 1]
+        anchor = _anchors(part)
+        found.append(_Hashes(part).some(anchor, anchor + ANCHOR))
+        windows += len(anchor)
+    if not windows:
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+    values, counts = np.unique(np.concatenate(found), return_counts=True)
+    return values, counts * len(data) // windows
+
+
+def _spread(first: np.ndarray, count: np.ndarray, anchor: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Segments cut where the context after a frequent anchor comes into the window.
+
+    Returns first window, number of windows, and start and end of the bytes that
+    choose the group: the anchor, with the context before or after it if it is frequent.
+    """
+    before = np.where(frequent, np.clip(anchor + ANCHOR + CONTEXT - WINDOW - first, 0, count), 0)
+    parts = (
+        np.concatenate([first, first + before]),
+        np.concatenate([before, count - before]),
+        np.concatenate([anchor - CONTEXT, anchor]),
+        np.concatenate([anchor, anchor + CONTEXT * frequent]) + ANCHOR,
+    )
+    kept = np.flatnonzero(parts[1])
+    kept = kept[np.argsort(parts[0][kept], kind="stable")]
+    return tuple(x[kept] for x in parts)
+
+
+def segments(texts: list[bytes], ids: np.ndarray, frequent: np.ndarray) -> dict[str, np.ndarray]:
     """The texts' segments: document, start in it, number of windows, group hash, and whether another has it.
 
     ``repeats`` says that a document with a smaller id among ``texts`` has an
-    equal segment. ``data`` is all text, ``at`` where a segment starts in it.
+    equal segment; ``lead`` is the first of the smallest document's equal
+    segments. ``data`` is all text, ``at`` where a segment starts in it.
+    ``frequent`` holds the hashes of frequent anchors, sorted.
     """
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     ends = np.cumsum([len(t) for t in texts])
     if len(data) < WINDOW:
         none = np.zeros(0, dtype=np.int64)
-        return {"data": data, "doc": none, "at": none, "start": none, "count": none, "hash": none.astype(np.uint64), "repeats": none > 0}
+        return {"data": data, "doc": none, "at": none, "start": none, "count": none, "hash": none.astype(np.uint64), "repeats": none > 0, "lead": none}
     hashes = _Hashes(data)
     anchor = _anchors(data)
     doc = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(ends, prepend=0))
@@ -151,22 +195,25 @@ def segments(texts: list[bytes], ids: np.ndarray) -> dict[str, np.ndarray]:
     first = np.concatenate([[0], np.flatnonzero(np.diff(label)) + 1])
     count = np.diff(np.append(first, len(label)))
     first, count = first[label[first] >= 0], count[label[first] >= 0]
+    often = np.isin(hashes.some(anchor[first], anchor[first] + ANCHOR), frequent)
+    first, count, key_start, key_end = _spread(first, count, anchor[first].astype(np.int64), often)
     own = doc[first]
     full = hashes.some(first, first + count + WINDOW - 1)
     order = np.lexsort((ids[own], full))
     new = np.ones(len(order), dtype=bool)
     new[1:] = full[order][1:] != full[order][:-1]
-    smallest = ids[own[order]][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-    repeats = np.zeros(len(order), dtype=bool)
-    repeats[order] = ids[own[order]] > smallest
+    lead = np.empty(len(order), dtype=np.int64)
+    lead[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
     begins = ends - np.diff(ends, prepend=0)
     return {
         "data": data, "doc": own, "at": first, "start": first - begins[own], "count": count,
-        "hash": hashes.some(anchor[first], anchor[first] + ANCHOR), "repeats": repeats,
+        "hash": hashes.some(key_start, key_end), "repeats": ids[own] > ids[own[lead]], "lead": lead,
     }
 
 
-# What travels of each segment beside its text.
+# What travels of each segment beside its text. ``AGAIN`` is added to the
+# count of one whose text is that of the segment before it and is left out.
+AGAIN = 128
 _FIELDS = {"ids": np.dtype(np.int64), "start": np.dtype(np.int32), "check": np.dtype(np.uint16), "count": np.dtype(np.uint8)}
 
 
@@ -204,16 +251,34 @@ def _checks(texts: list[bytes]) -> np.ndarray:
     return np.array([xxh64_intdigest(t, 42) & 0xFFFF for t in texts], dtype=np.int64)
 
 
+def _frequent_anchors(read: DataFrame) -> tuple[int, np.ndarray]:
+    """Bytes of all texts, and the sorted hashes of anchors with more windows than ``ANCHOR_GROUPS`` groups."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", BATCH_BYTES):
+            data = np.frombuffer(b"".join(texts_utf8(batch, "text")), dtype=np.uint8)
+            anchors, windows = _sampled_anchors(data)
+            hashes = pa.array([None, *anchors.view(np.int64).tolist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([hashes, pa.array([len(data), *windows.tolist()], pa.int64())], names=["anchor", "n"])
+
+    counted = read.mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    # The row without an anchor holds the size of the corpus.
+    rows = counted.where(F.col("anchor").isNull() | (F.col("n") > ANCHOR_GROUPS * GROUP_BYTES))
+    top = rows.orderBy(F.col("anchor").isNotNull(), F.desc("n")).limit(MOST_ANCHORS + 1).collect()
+    total = top[0]["n"] if top else 0
+    return total, np.sort(np.array([r["anchor"] for r in top[1:]], dtype=np.int64).view(np.uint64))
+
+
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, text_check, start, count)``: runs of windows, by first byte, that an earlier document has."""
     read = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna()
-    total = read.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = int(total // GROUP_BYTES + 1)
+    total, frequent = _frequent_anchors(read)
+    groups = total // GROUP_BYTES + 1
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", BATCH_BYTES):
             texts, ids = texts_utf8(batch, "text"), batch.column("id").to_numpy()
-            found, check = segments(texts, ids), _checks(texts)
+            found, check = segments(texts, ids, frequent), _checks(texts)
             group = (found["hash"] % np.uint64(groups)).astype(np.int64)
             fields = {"ids": ids[found["doc"]], "start": found["start"], "check": check[found["doc"]], "count": found["count"]}
             press, rows = ZstdCompressor(level=LEVEL), []
@@ -221,12 +286,14 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 known = _packed({f: v[found["repeats"]] for f, v in fields.items()}, found["data"][:0], press)
                 rows.append((int(ids[0]) % groups, None, known))
             order = np.flatnonzero(~found["repeats"])
-            order = order[np.argsort(group[order], kind="stable")]
-            group, at = group[order], found["at"][order]
+            order = order[np.lexsort((found["lead"][order], group[order]))]
+            group, at, again = group[order], found["at"][order], found["lead"][order] != order
             fields = {f: v[order] for f, v in fields.items()}
+            lengths = np.where(again, 0, fields["count"] + WINDOW - 1)
+            fields["count"] = fields["count"] + AGAIN * again
             cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
             for a, b in zip(cuts, cuts[1:]):
-                text = found["data"][_spans(at[a:b], fields["count"][a:b] + WINDOW - 1)]
+                text = found["data"][_spans(at[a:b], lengths[a:b])]
                 rows.append((int(group[a]), _packed({f: v[a:b] for f, v in fields.items()}, text, press), None))
             if rows:
                 columns = [pa.array(v, k) for v, k in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))]
@@ -242,10 +309,13 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         return pa.Table.from_batches(found)
 
     def later_windows(fields: dict[str, np.ndarray], text: np.ndarray) -> pa.RecordBatch:
-        ids, counts = fields["ids"], fields["count"].astype(np.int64)
-        lengths = counts + WINDOW - 1
-        at = np.cumsum(lengths) - lengths
-        windows = _window_hashes(text, at, counts)
+        ids, counts = fields["ids"], fields["count"].astype(np.int64) % AGAIN
+        told = np.flatnonzero(fields["count"] < AGAIN)
+        lengths = counts[told] + WINDOW - 1
+        windows = _window_hashes(text, np.cumsum(lengths) - lengths, counts[told])
+        if len(told) < len(ids):
+            starts = np.cumsum(counts[told]) - counts[told]
+            windows = windows[_spans(starts[np.cumsum(fields["count"] < AGAIN) - 1], counts)]
         of = np.repeat(np.arange(len(ids)), counts)
         order = np.argsort(windows)
         first = np.concatenate([[0], np.flatnonzero(np.diff(windows[order])) + 1])
