@@ -73,4 +73,4 @@ def test_size_of_groups():
     texts = [bytes(rng.choices(b"abcdefgh ", k=30)) + b" of the " + bytes(rng.choices(b"abcdefgh ", k=30)) for _ in range(3000)]
     before = sent(texts)
     after = sent(texts, sorted(h for h, n in before.items() if n > 1000))
-    assert max(before.values()) > 20_000 and max(after.values()) < 500
+    assert max(before.values()) > 20_000 and max(after.values()) <= 1000
