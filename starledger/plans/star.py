@@ -90,7 +90,8 @@ def snapshot_folder(output_root: str, logical_date: str | dt.date) -> str:
     return f"{output_root.rstrip('/')}/{dated_segment(logical_date)}"
 
 
-def _set_status(spark: SparkSession, folder: str, logical_date: dt.date, state: str, run_id: str) -> None:
+def set_status(spark: SparkSession, folder: str, logical_date: dt.date, state: str, run_id: str | None = None) -> None:
+    """Mark a snapshot; readers accept only ``complete`` ones."""
     marker = spark.createDataFrame(
         [(logical_date.isoformat(), state, run_id)], "logical_date string, state string, run_id string"
     )
@@ -109,6 +110,13 @@ def snapshot_state(spark: SparkSession, output_root: str, logical_date: str | dt
     return rows[0]["state"] if rows else None
 
 
+def save_star_table(df: DataFrame, folder: str, name: str, fmt: str = "parquet", partition_facts: bool = False) -> str:
+    """Write one table of the snapshot in ``folder``, facts sorted or partitioned by their day."""
+    by_day = [FACT_PARTITIONS[name]] if name in FACT_PARTITIONS else []
+    layout = {"partition_by": by_day} if partition_facts else {"sort_by": by_day}
+    return save_table(df, f"{folder}/{name}", fmt, **layout)
+
+
 def write_snapshot(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -129,22 +137,14 @@ def write_snapshot(
     day = as_date(logical_date)
     folder = snapshot_folder(output_root, day)
     run_id = uuid.uuid4().hex
-    _set_status(spark, folder, day, "building", run_id)
+    set_status(spark, folder, day, "building", run_id)
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
         futures = [
-            pool.submit(
-                save_table,
-                tables[name],
-                f"{folder}/{name}",
-                fmt,
-                partition_by=_partitions(name, partition_facts),
-                sort_by=[FACT_PARTITIONS[name]] if name in FACT_PARTITIONS and not partition_facts else [],
-            )
-            for name in STAR_TABLES
+            pool.submit(save_star_table, tables[name], folder, name, fmt, partition_facts) for name in STAR_TABLES
         ]
         for future in futures:
             future.result()
-    _set_status(spark, folder, day, "complete", run_id)
+    set_status(spark, folder, day, "complete", run_id)
     return folder
 
 
