@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.calendar import epoch_micros, event_date
@@ -48,9 +48,11 @@ def structured_deposits(
     account and time of such a deposit, with the number and value of the
     deposits in the window that ends there, both ends included.
 
-    An account's deposits are cut into stretches as long as the window. Each
-    deposit goes to its own stretch and, as history only, to the next one, so an
-    account with very many deposits is spread over tasks.
+    An account's deposits are cut into stretches as long as the window, so an
+    account with very many deposits is spread over tasks. A window reaches back
+    into the stretch before at most. Its sum is what that stretch held plus
+    what came since, less what the window has left behind: running sums, which
+    cost the same however many deposits a window holds.
     """
     # Only deposits are asked for; no withdrawals are read.
     clean = judged_transactions(users, deposits, deposits.where(F.lit(False))).where(
@@ -65,14 +67,25 @@ def structured_deposits(
     )
     moments = counting.groupBy("user_id", "event_timestamp").agg(F.count("*").alias("n"), F.sum("value").alias("value"))
     span = window // dt.timedelta(microseconds=1)
+    length = max(span, 1)
+    # A deposit comes to its own stretch when it is made, and leaves the next one when the window has passed it.
+    stretch = F.expr(f"(_at - pmod(_at, {length}L)) div {length}L")
+    arrives = F.struct(stretch.alias("_stretch"), F.col("_at").alias("_when"), F.lit(True).alias("_own"))
+    leaves = F.struct((stretch + 1).alias("_stretch"), (F.col("_at") + span + 1).alias("_when"), F.lit(False).alias("_own"))
     placed = moments.withColumn("_at", epoch_micros()).select(
-        "*", F.expr(f"_at div {max(span, 1)}").alias("_own"), F.explode(F.array(F.lit(0), F.lit(1))).alias("_history")
+        "user_id", "event_timestamp", "n", "value", F.inline(F.array(arrives, leaves))
     )
-    recent = Window.partitionBy("user_id", "_stretch").orderBy("_at").rangeBetween(-span, Window.currentRow)
-    summed = placed.withColumn("_stretch", F.col("_own") + F.col("_history")).select(
-        "user_id", "event_timestamp", "_history", F.sum("n").over(recent).alias("deposit_count"), F.sum("value").over(recent).alias("_total")
+    whole = Window.partitionBy("user_id", "_stretch")
+    so_far = whole.orderBy("_when")
+
+    def in_window(column: str) -> Column:
+        signed = F.when(F.col("_own"), F.col(column)).otherwise(-F.col(column))
+        return F.sum(F.when(~F.col("_own"), F.col(column)).otherwise(0)).over(whole) + F.sum(signed).over(so_far)
+
+    summed = placed.select(
+        "user_id", "event_timestamp", "_own", in_window("n").alias("deposit_count"), in_window("value").cast("decimal(38,0)").alias("_total")
     )
-    return summed.where((F.col("_history") == 0) & (F.col("_total") >= top)).select(
+    return summed.where(F.col("_own") & (F.col("_total") >= top)).select(
         "user_id", "event_timestamp", "deposit_count", (F.col("_total").cast("double") / float(_UNITS_PER_USD)).alias("usd_total")
     )
 

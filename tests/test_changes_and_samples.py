@@ -85,3 +85,16 @@ def test_split_deposits(spark):
     assert split(spark, deposits) == [("a", "2024-01-06 10:00:00", 2, 1000.0), ("f", "2024-03-01 10:00:00", 2, 1000.0)]
     wider = split(spark, deposits, window=dt.timedelta(hours=25))
     assert [x[0] for x in wider] == ["a", "b", "f"]
+
+
+def test_split_deposits_of_a_busy_day_cost_one_pass(spark):
+    n = 3000
+    rows = [("a", ts("2024-01-05 22:00:00") + dt.timedelta(seconds=60 * i), Decimal(1), "EUR", "complete") for i in range(n)]
+    rates = spark.createDataFrame([(1, "EUR", d("2024-01-01"), Decimal(1))], schemas.EXCHANGE_RATES)
+    found = structuring.structured_deposits(
+        spark.createDataFrame([("a",)], schemas.USERS), spark.createDataFrame(rows, schemas.TRANSACTIONS), rates
+    )
+    # A day and its first minute hold 1441 deposits; windows are running sums, not sums of their own rows.
+    assert sorted(r.deposit_count for r in found.collect()) == [min(i + 1, 1441) for i in range(999, n)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "specifiedwindowframe(RangeFrame, -" not in plan and "unboundedpreceding$()" in plan
