@@ -63,7 +63,7 @@ def test_incomplete_snapshot_is_rejected(spark, drop, workdir):
     out = f"{workdir}/out"
     star.build_star(spark, drop, out, "2024-01-31")
     # A run stopped after marking the snapshot as building.
-    star._set_status(spark, star.snapshot_folder(out, "2024-01-31"), dt.date(2024, 1, 31), "building", "x")
+    star.set_status(spark, star.snapshot_folder(out, "2024-01-31"), dt.date(2024, 1, 31), "building", "x")
     tables = star.build_tables(spark, edge_feeds(spark), star.load_catalogues(spark, drop))
     with pytest.raises(star.SnapshotIncomplete):
         star.read_snapshot(spark, tables, out, "2024-01-31")
