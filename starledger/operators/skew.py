@@ -19,16 +19,19 @@ def expand_copies(
     """Turn rows carrying a copy count back into that many rows, numbered
     1..n in ``occurrence``.
 
-    Every row is cut into chunks of ``per_task`` copies, and the chunks are
-    spread over tasks before they are expanded. The partition count is
-    explicit, so adaptive execution can't fold the small table of chunks back
-    into one task.
+    Rows with up to ``per_task`` copies are expanded where they are. The others
+    are cut into chunks of that many copies, which are spread over tasks before
+    they are expanded. The partition count is explicit, so adaptive execution
+    can't fold the small table of chunks back into one task.
     """
     cols = [c for c in df.columns if c != copies]
     n, chunk = F.col(copies), F.col("_chunk")
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        df.select(*cols, copies, F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / per_task))).alias("_chunk"))
+    few = df.where(n <= per_task).select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), n)).alias(occurrence))
+    many = (
+        df.where(n > per_task)
+        .select(*cols, copies, F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / per_task))).alias("_chunk"))
         .repartition(tasks, "_chunk", *cols)
         .select(*cols, F.explode(F.sequence(chunk * per_task + 1, F.least((chunk + 1) * per_task, n))).alias(occurrence))
     )
+    return few.unionByName(many)

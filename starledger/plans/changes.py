@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from starledger.operators.skew import expand_copies
 from starledger.plans.star import STAR_TABLES, SnapshotIncomplete, snapshot_folder, snapshot_state
-from starledger.sources.sinks import read_partitioned, save_table
+from starledger.sources.sinks import read_partitioned, writer_options
 
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -54,7 +54,9 @@ def star_changes(
     def compare(name: str) -> DataFrame:
         before, after = (_stored_table(spark, output_root, day, name) for day in (earlier, later))
         changes = row_changes(before, after)
-        path = save_table(changes, f"{changes_root}/{name}", partition_by=["change"])
+        path = f"{changes_root}/{name}"
+        # Two folders only, so the rows needn't be shuffled by folder first.
+        changes.write.mode("overwrite").options(**writer_options("parquet")).partitionBy("change").parquet(path)
         written = read_partitioned(spark, path, T.StructType([T.StructField("change", T.StringType())]))
         rows = [before.select(F.lit("before").alias("part")), after.select(F.lit("after")), written.select("change")]
         count = lambda part: F.count_if(F.col("part") == part)

@@ -54,6 +54,13 @@ def test_asof_join_keeps_a_large_group_of_copies(spark):
     assert qa.deposit_level_asof(deposits.unionByName(extra), intervals).count() == before + 4000 * held
 
 
+def test_expand_copies_leaves_single_rows_in_their_tasks(spark):
+    rows = spark.range(0, 90, 1, 7).select("id", F.spark_partition_id().alias("task"), F.lit(1).cast("long").alias("_copies"))
+    out = skew.expand_copies(rows).select("id", "_occurrence", "task", F.spark_partition_id().alias("now")).collect()
+    assert sorted(r.id for r in out) == list(range(90))
+    assert all(r.task == r.now and r._occurrence == 1 for r in out)
+
+
 def test_expand_copies_spreads_a_large_group(spark):
     rows = spark.createDataFrame([("x", 10_000), ("y", 3), ("z", 1)], "k string, _copies long")
     out = skew.expand_copies(rows, per_task=700)
