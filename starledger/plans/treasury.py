@@ -160,9 +160,12 @@ def funding_cube(deposits_fact: DataFrame, intervals: DataFrame, exchange_rates:
     spans = _joined_spans(intervals)
     at = F.col("event_timestamp")
     held = (F.col("user_id") == F.col("_user")) & (F.col("valid_from") <= at) & (F.col("_until").isNull() | (at < F.col("_until")))
-    placed = deposits_fact.join(spans, held, "left").groupBy(
-        "user_id", event_date("event_timestamp").alias("day"), "jurisdiction", "currency"
+    placed = deposits_fact.join(spans, held, "left").select(
+        "user_id", event_date("event_timestamp").alias("day"), "jurisdiction", "currency", "amount"
     )
+    # Grouping needs memory for each row, so many tasks share it, the more so as each row counts in eight groups.
+    tasks = 8 * int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = placed.repartition(tasks, "user_id", "day").groupBy("user_id", "day", "jurisdiction", "currency")
     daily = placed.agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").cast("double").alias("_amount"))
     months = (
         with_usd_rate(daily, exchange_rates)
@@ -172,7 +175,8 @@ def funding_cube(deposits_fact: DataFrame, intervals: DataFrame, exchange_rates:
     by = ["deposit_month", "jurisdiction", "currency"]
     flags = ["all_months", "all_jurisdictions", "all_currencies"]
     return (
-        months.cube(*by)
+        months.repartition(tasks, "user_id")
+        .cube(*by)
         .agg(
             *[(F.grouping(column) == 1).alias(flag) for column, flag in zip(by, flags)],
             F.sum("_n").alias("deposit_count"),

@@ -1,13 +1,15 @@
 """Subtotals of funding and the correlation of rates, worked out by hand. The rows are made up for the tests."""
 
+import re
 from decimal import Decimal
 
 import pytest
 
 from edge_data import d, ts
+from helpers import data_dir
 from starledger import schemas
 from starledger.operators import facts, history
-from starledger.plans import treasury
+from starledger.plans import jobs, treasury
 
 
 def rates(spark, rows):
@@ -45,3 +47,10 @@ def test_funding_cube(spark):
     assert got[january, None, None, no, no, no] == (1, 1, None)  # no jurisdiction and no currency
     assert got[None, None, "EUR", no, no, no] == (1, 0, None)
     assert sum(v[0] for k, v in got.items() if k[3:] == (no, no, no)) == 4
+
+
+def test_cube_spreads_accounts_over_more_tasks(spark):
+    cube = jobs.funding_cube(spark, data_dir("odd"))
+    tasks = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(rf"RepartitionByExpression \[user_id#\d+\], {tasks}\b", plan)
