@@ -11,16 +11,21 @@ LEVEL_KEYS = ["user_id", "jurisdiction"]
 INTERVAL_COLUMNS = ["user_id", "jurisdiction", "level", "valid_from", "valid_to"]
 
 
+# Rows of a level history that one task takes at most.
+HISTORY_ROWS = 100_000
+
+
+def complete_events(user_levels: DataFrame) -> DataFrame:
+    """Fully populated level events (rows with any null are ignored), repeats included."""
+    return user_levels.select("user_id", "jurisdiction", "level", "event_timestamp").dropna()
+
+
 def level_events(user_levels: DataFrame) -> DataFrame:
-    """Distinct, fully populated level events (rows with any null are ignored)."""
-    return (
-        user_levels.select("user_id", "jurisdiction", "level", "event_timestamp")
-        .dropna(subset=["user_id", "jurisdiction", "level", "event_timestamp"])
-        .distinct()
-    )
+    """Distinct, fully populated level events."""
+    return complete_events(user_levels).distinct()
 
 
-def user_level_intervals(user_levels: DataFrame) -> DataFrame:
+def user_level_intervals(user_levels: DataFrame, history_rows: int = HISTORY_ROWS) -> DataFrame:
     """Half-open level validity intervals per account and jurisdiction.
 
     Events are ordered by time and then level; each is valid until the next
@@ -29,9 +34,27 @@ def user_level_intervals(user_levels: DataFrame) -> DataFrame:
     levels of a tie would get an empty interval and are dropped, so at a tie
     the highest level holds.
 
+    Histories of up to ``history_rows`` rows are shuffled once, whole. Longer
+    ones, of which there can only be few, are spread over tasks by day.
+    """
+    events = complete_events(user_levels)
+    long = F.broadcast(events.groupBy(*LEVEL_KEYS).count().where(F.col("count") > history_rows).select(*LEVEL_KEYS))
+    in_order = Window.partitionBy(*LEVEL_KEYS).orderBy("event_timestamp", "level")
+    short = events.join(long, LEVEL_KEYS, "left_anti").repartition(*LEVEL_KEYS).distinct()
+    linked = short.withColumn("_next", F.lead("event_timestamp").over(in_order)).unionByName(
+        _linked_by_day(events.join(long, LEVEL_KEYS, "left_semi"))
+    )
+    return linked.select(
+        *LEVEL_KEYS, "level", F.col("event_timestamp").alias("valid_from"), F.col("_next").alias("valid_to")
+    ).where(F.col("valid_to").isNull() | (F.col("valid_to") != F.col("valid_from")))
+
+
+def _linked_by_day(user_levels: DataFrame) -> DataFrame:
+    """Distinct level events with the time of the next one in ``_next``.
+
     The next event is looked up within the day first. A small table with the
     first event of each day then links the last event of a day to the next
-    day that has any, so a long history is spread over tasks by day.
+    day that has any.
     """
     day = [*LEVEL_KEYS, "_day"]
     events = level_events(user_levels).withColumn("_day", F.to_date("event_timestamp"))
@@ -42,13 +65,7 @@ def user_level_intervals(user_levels: DataFrame) -> DataFrame:
     return (
         events.withColumn("_next", F.lead("event_timestamp").over(within))
         .join(following, day)
-        .select(
-            *LEVEL_KEYS,
-            "level",
-            F.col("event_timestamp").alias("valid_from"),
-            F.coalesce("_next", "_next_day").alias("valid_to"),
-        )
-        .where(F.col("valid_to").isNull() | (F.col("valid_to") != F.col("valid_from")))
+        .select(*LEVEL_KEYS, "level", "event_timestamp", F.coalesce("_next", "_next_day").alias("_next"))
     )
 
 

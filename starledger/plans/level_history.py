@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from starledger.operators.history import INTERVAL_COLUMNS, LEVEL_KEYS, level_events, user_level_intervals
+from starledger.operators.history import INTERVAL_COLUMNS, LEVEL_KEYS, complete_events, user_level_intervals
 from starledger.sources.missing import is_missing_path
 from starledger.sources.sinks import save_table
 
@@ -45,7 +45,7 @@ def read_level_history(spark: SparkSession, path: str) -> DataFrame:
 
 def merge_level_events(spark: SparkSession, path: str, batch: DataFrame, parts: int = PARTS) -> None:
     """Merge a batch of raw level events into the table at ``path``."""
-    events = level_events(batch)
+    events = complete_events(batch)
     touched = [r[0] for r in events.select(_part(parts)).distinct().collect()]
     if not touched:
         return

@@ -42,6 +42,13 @@ def test_intervals_equal_a_plain_window(spark):
     assert bag_difference(history.user_level_intervals(events).collect(), plain.collect()) is None
 
 
+def test_long_histories_are_linked_like_short_ones(spark):
+    events = spark.read.parquet(f"{data_dir('odd')}/user_levels.parquet")
+    expected = history.user_level_intervals(events).collect()
+    for rows in (0, 2):
+        assert bag_difference(history.user_level_intervals(events, history_rows=rows).collect(), expected) is None
+
+
 def test_asof_join_keeps_a_large_group_of_copies(spark):
     folder = data_dir("odd")
     deposits = facts.fact_deposits(spark.read.parquet(f"{folder}/deposits.parquet"))
