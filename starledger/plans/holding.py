@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.calendar import epoch_micros, event_date
+from starledger.sources.sinks import save_table
 
 _ACCOUNT = ["user_id", "currency"]
 _DAY = [*_ACCOUNT, "day"]
@@ -75,7 +76,7 @@ def _positions(flows: DataFrame) -> DataFrame:
     )
 
 
-def deposit_holding_time(deposits_fact: DataFrame, withdrawals_fact: DataFrame) -> DataFrame:
+def deposit_holding_time(deposits_fact: DataFrame, withdrawals_fact: DataFrame, work_path: str | None = None) -> DataFrame:
     """What became of deposited money: amounts by when they came and went.
 
     A withdrawal takes the earliest money that is still there. Money still held
@@ -84,8 +85,13 @@ def deposit_holding_time(deposits_fact: DataFrame, withdrawals_fact: DataFrame)
 
     Withdrawals are cut at the ends of the days whose deposits they take. Each
     of these days is then worked through by itself, in the order of its money.
+
+    The running sums are needed several times. With ``work_path``, a new folder
+    that all executors share, they are stored there and computed only once.
     """
     places = _positions(_flows(deposits_fact, withdrawals_fact))
+    if work_path:
+        places = places.sparkSession.read.schema(places.schema).parquet(save_table(places, work_path))
     paid_in = places.where(F.col("paid_in") > 0)
     taken = places.where(F.col("covered") > 0).withColumn("out_from", _money(F.col("out_to") - F.col("covered")))
 

@@ -6,7 +6,7 @@ from collections import deque
 from decimal import Decimal
 
 from edge_data import ts
-from helpers import bag_difference
+from helpers import bag_difference, data_dir
 from starledger import schemas
 from starledger.operators import facts
 from starledger.plans.holding import deposit_holding_time
@@ -86,3 +86,12 @@ def test_equals_a_queue(spark):
     deposits, withdrawals = rows(900), rows(800)
     assert bag_difference(run(spark, deposits, withdrawals), queue_by_hand(deposits, withdrawals)) is None
     assert run(spark, [], []) == []
+
+
+def test_stored_sums_give_the_same_rows(spark, workdir):
+    folder = data_dir("odd")
+    paid_in = facts.fact_deposits(spark.read.parquet(f"{folder}/deposits.parquet"))
+    paid_out = facts.fact_withdrawals(spark.read.parquet(f"{folder}/withdrawals.parquet"))
+    got = deposit_holding_time(paid_in, paid_out, f"{workdir}/sums").collect()
+    assert bag_difference(got, deposit_holding_time(paid_in, paid_out).collect()) is None
+    assert spark.read.parquet(f"{workdir}/sums").count() > 0
