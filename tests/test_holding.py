@@ -5,8 +5,8 @@ import random
 from collections import deque
 from decimal import Decimal
 
-from edge_data import ts
-from helpers import bag_difference, data_dir
+from edge_data import edge_feeds, ts
+from helpers import bag_difference
 from starledger import schemas
 from starledger.operators import facts
 from starledger.plans.holding import deposit_holding_time
@@ -89,9 +89,8 @@ def test_equals_a_queue(spark):
 
 
 def test_stored_sums_give_the_same_rows(spark, workdir):
-    folder = data_dir("odd")
-    paid_in = facts.fact_deposits(spark.read.parquet(f"{folder}/deposits.parquet"))
-    paid_out = facts.fact_withdrawals(spark.read.parquet(f"{folder}/withdrawals.parquet"))
+    feeds = edge_feeds(spark)
+    paid_in, paid_out = facts.fact_deposits(feeds.deposits), facts.fact_withdrawals(feeds.withdrawals)
     got = deposit_holding_time(paid_in, paid_out, f"{workdir}/sums").collect()
     assert bag_difference(got, deposit_holding_time(paid_in, paid_out).collect()) is None
     assert spark.read.parquet(f"{workdir}/sums").count() > 0

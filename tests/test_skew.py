@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from edge_data import edge_feeds
 from helpers import bag_difference, data_dir
 from starledger import schemas
 from starledger.operators import facts, history, skew
@@ -43,7 +44,7 @@ def test_intervals_equal_a_plain_window(spark):
 
 
 def test_long_histories_are_linked_like_short_ones(spark):
-    events = spark.read.parquet(f"{data_dir('odd')}/user_levels.parquet")
+    events = edge_feeds(spark).user_levels
     expected = history.user_level_intervals(events).collect()
     for rows in (0, 2):
         assert bag_difference(history.user_level_intervals(events, history_rows=rows).collect(), expected) is None

@@ -5,11 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from edge_data import d, ts
-from helpers import data_dir
+from edge_data import d, edge_feeds, ts
 from starledger import schemas
 from starledger.operators import facts, history
-from starledger.plans import jobs, treasury
+from starledger.plans import treasury
 
 
 def rates(spark, rows):
@@ -50,7 +49,9 @@ def test_funding_cube(spark):
 
 
 def test_cube_spreads_accounts_over_more_tasks(spark):
-    cube = jobs.funding_cube(spark, data_dir("odd"))
+    feeds = edge_feeds(spark)
+    intervals = history.user_level_intervals(feeds.user_levels)
+    cube = treasury.funding_cube(facts.fact_deposits(feeds.deposits), intervals, rates(spark, [("USD", "2024-01-01", 1)]))
     tasks = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     plan = cube._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(rf"RepartitionByExpression \[user_id#\d+\], {tasks}\b", plan)
