@@ -1,6 +1,7 @@
 """Readers bind by name and sinks round-trip values exactly."""
 
 import glob
+import itertools
 import os
 import datetime as dt
 from decimal import Decimal
@@ -106,6 +107,45 @@ def test_single_file(tricky, workdir):
     assert len(data) == 1
 
 
+def _rows_read_by_tasks(df):
+    return [r[1] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+# Made-up texts that open, close or hide quotes and lines in CSV.
+HARD_TEXTS = ["\n", "\r", '"', "\\", ",", " ", "a", ""]
+
+
+def _read_in_small_splits(spark, monkeypatch, path):
+    monkeypatch.setattr(readers, "SHARED_FILE_BYTES", 100)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        df = readers.read_csv(spark, path, schemas.LOGIN_EVENTS)
+        return df.collect(), len(_rows_read_by_tasks(df))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+@pytest.mark.parametrize("breaks", [False, True])
+def test_tasks_share_a_large_csv_file_without_line_breaks_in_fields(spark, workdir, monkeypatch, breaks):
+    texts = ["".join(t) for t in itertools.product(HARD_TEXTS if breaks else HARD_TEXTS[2:], repeat=3)]
+    rows = [(a, None, b) for a, b in zip(texts, reversed(texts))]
+    df = spark.createDataFrame(rows, schemas.LOGIN_EVENTS)
+    sinks.save_table(df, f"{workdir}/t", "csv", single_file=True)
+    whole = readers.read_csv(spark, f"{workdir}/t", schemas.LOGIN_EVENTS).collect()
+    shared, tasks = _read_in_small_splits(spark, monkeypatch, f"{workdir}/t")
+    assert bag_difference(shared, whole) is None
+    assert tasks == 1 if breaks else tasks > 1
+
+
+@pytest.mark.parametrize("text", ['x"y,"a\nb"', '"a\nb,c\nd"', '"a\\"\nb"', "a\\,\"b\n\"", '"a"b\n"'])
+def test_lines_that_are_no_records_are_found(spark, workdir, text):
+    with open(f"{workdir}/in.csv", "w") as fh:
+        fh.write(f"user_id,event_name\n{text}\n")
+    assert not readers._one_record_a_line(spark, f"{workdir}/in.csv")
+
+
 def test_partitioned_overwrite_replaces_only_written_days(spark, workdir):
     rows = [
         ("u2", dt.datetime(2024, 1, 1, 9), dt.date(2024, 1, 1), Decimal(1), "USD", 1),
