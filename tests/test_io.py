@@ -111,6 +111,30 @@ def _rows_read_by_tasks(df):
     return [r[1] for r in df.groupBy(F.spark_partition_id()).count().collect()]
 
 
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_tasks_write_a_single_text_file_together(spark, tricky, workdir, fmt, monkeypatch):
+    pieces = []
+    copied = sinks._save_joined
+    monkeypatch.setattr(sinks, "_save_joined", lambda out, *a: (pieces.append(out.rdd.getNumPartitions()), copied(out, *a)))
+    path = f"{workdir}/a b/t"
+    sinks.save_table(tricky.limit(1), path, fmt)
+    many = tricky.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(200)))).drop("n").repartition(4)
+    sinks.save_table(many, path, fmt, single_file=True)
+    assert pieces == [4]
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 1
+    assert os.listdir(f"{workdir}/a b") == ["t"]
+    assert bag_difference(sinks.read_saved(spark, path, schemas.TRANSACTIONS, fmt).collect(), TRICKY * 200) is None
+
+
+def test_a_single_file_is_sorted_and_may_be_empty(spark, workdir):
+    ids = spark.range(1000).select(F.col("id").cast("string").alias("user_id"), F.lit(1).alias("one")).repartition(4)
+    sinks.save_table(ids, f"{workdir}/t", "csv", single_file=True, sort_by=["user_id"])
+    lines = open(glob.glob(f"{workdir}/t/*.csv")[0]).read().splitlines()
+    assert lines == ["user_id,one", *sorted(f"{n},1" for n in range(1000))]
+    sinks.save_table(ids.limit(0), f"{workdir}/t", "csv", single_file=True)
+    assert open(glob.glob(f"{workdir}/t/*.csv")[0]).read() == "user_id,one\n"
+
+
 # Made-up texts that open, close or hide quotes and lines in CSV.
 HARD_TEXTS = ["\n", "\r", '"', "\\", ",", " ", "a", ""]
 
