@@ -1,5 +1,7 @@
 """Tables of several part files, interrupted writes and exact CSV. The rows are made up for the tests."""
 
+import glob
+import gzip
 import os
 
 import pytest
@@ -10,7 +12,7 @@ from edge_data import edge_feeds, ts, write_edge_tables
 from helpers import bag_difference, data_dir
 from starledger import schemas
 from starledger.plans import jobs, level_history
-from starledger.plans.star import build_star
+from starledger.plans.star import STAR_TABLES, build_star
 from starledger.sources import readers, sinks
 
 
@@ -54,6 +56,27 @@ def test_csv_keeps_every_text(spark, workdir, columns):
     assert sorted(got, key=repr) == sorted(rows, key=repr)
 
 
+def test_csv_snapshots_are_compressed_files_with_headers(spark, workdir):
+    write_edge_tables(spark, f"{workdir}/in")
+    build_star(spark, f"{workdir}/in", f"{workdir}/out", "2024-01-31", fmt="csv")
+    for name in STAR_TABLES:
+        files = glob.glob(f"{workdir}/out/2024/1/31/{name}/part-*")
+        assert files and all(f.endswith(".csv.gz") for f in files)
+        for file in files:
+            with gzip.open(file, "rt") as text:
+                assert text.readline().strip().split(",")[: len(spark.table(name).columns)] == spark.table(name).columns
+
+
+def test_compressed_csv_keeps_every_text_in_files_of_few_rows(spark, workdir, monkeypatch):
+    monkeypatch.setattr(sinks, "GZIP_FILE_ROWS", 10)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in "ab"])
+    rows = [(a, b) for a in TEXTS for b in TEXTS]
+    sinks.save_table(spark.createDataFrame(rows, schema).coalesce(1), f"{workdir}/csv", "csv", gzip=True)
+    assert len(glob.glob(f"{workdir}/csv/part-*.csv.gz")) == 7
+    got = [tuple(r) for r in sinks.read_saved(spark, f"{workdir}/csv", schema, "csv").collect()]
+    assert sorted(got, key=repr) == sorted(rows, key=repr)
+
+
 def test_csv_files_with_other_column_orders_are_not_misread(spark, workdir):
     for name, text in (("a.csv", "x,y\n1,2\n"), ("b.csv", "y,x\n2,1\n")):
         with open(f"{workdir}/{name}", "w") as f:
