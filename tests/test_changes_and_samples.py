@@ -27,6 +27,15 @@ def test_row_changes_count_copies(spark):
     assert changes.row_changes(before, before).count() == 0
 
 
+def test_stored_changes_are_counted_once(spark, workdir):
+    before = spark.createDataFrame([("a", 1)] * 3 + [(None, 2), ("b", None), (None, None)], "k string, v int")
+    after = spark.createDataFrame([("a", 1), (None, 2), ("b", None), ("b", None), (None, None), ("", 4)], "k string, v int")
+    stored = changes.row_changes(before, after, f"{workdir}/changed")
+    assert bag(stored) == bag(changes.row_changes(before, after)) and stored.count() == 4
+    assert "Aggregate" not in stored._jdf.queryExecution().optimizedPlan().toString()
+    assert changes.row_changes(before, before, f"{workdir}/none").count() == 0
+
+
 def test_star_changes(spark, workdir):
     feeds, catalogues = edge_feeds(spark), Catalogues(*edge_catalogues(spark))
     old = star.build_tables(spark, feeds, catalogues)
