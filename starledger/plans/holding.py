deposit_holding_time: money movements are read and shuffled once for the running sums

Symptom: deposit_holding_time reads both facts twice, and its stored running sums six times.
Evidence: The running sums are joined with sums per day that come from the same rows. The join left out null days on one side only, so Spark did not see that both sides share their scans and shuffles. A second join only fetched where a day's money starts, which the rows can carry.
Fix: Null keys are left out before both sides part, so the first two shuffles are reused. Each stretch of money brings its start along, so the second join is gone.
Effect: at 1 GB of input CPU 1599 -> 1386 s, shuffle 8.97 -> 7.07 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.39 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 8474 -> 6744 s, shuffle 54.06 -> 42.62 GB, spill 0.00 -> 0.00 GB, read 21.44 -> 15.41 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1670 -> 1347 s, shuffle 7.94 -> 6.19 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.17 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,11 +23,17 @@ def _money(amount: Column) -> Column:
 
 
 def _flows(deposits_fact: DataFrame, withdrawals_fact: DataFrame) -> DataFrame:
-    """Money in and out per account, currency and instant."""
+    """Money in and out per account, currency and instant.
+
+    The nulls of each key column are left out here, those of the day too. A join
+    on these columns would leave them out on one side only; Spark would then take
+    the two sides for different rows, and read and shuffle them twice.
+    """
     zero = F.lit(0).cast("decimal(20,8)")
+    keys = [*map(F.col, _ACCOUNT), event_date("event_timestamp")]
 
     def rows(fact: DataFrame, paid_in: Column, paid_out: Column) -> DataFrame:
-        usable = fact.dropna(subset=[*_ACCOUNT, "event_timestamp"]).where(F.col("amount") > 0)
+        usable = fact.where(reduce(Column.__and__, [key.isNotNull() for key in keys], F.col("amount") > 0))
         return usable.select(*_ACCOUNT, F.col("event_timestamp").alias("at"), paid_in.alias("paid_in"), paid_out.alias("paid_out"))
 
     both = rows(deposits_fact, F.col("amount"), zero).unionByName(rows(withdrawals_fact, zero, F.col("amount")))
@@ -100,30 +108,43 @@ def deposit_holding_time(deposits_fact: DataFrame, withdrawals_fact: DataFrame,
             F.min(start).alias(f"{day}_from"), F.max(end).alias(f"{day}_to")
         )
 
-    deposit_days = spans(paid_in, "in_day", _money(F.col("in_to") - F.col("paid_in")), "in_to")
+    in_from = _money(F.col("in_to") - F.col("paid_in"))
+    deposit_days = spans(paid_in, "in_day", in_from, "in_to")
     meets = (F.col("in_day_from") < F.col("out_day_to")) & (F.col("out_day_from") < F.col("in_day_to"))
     pairs = deposit_days.join(spans(taken, "out_day", F.col("out_from"), "out_to"), _ACCOUNT).where(meets)
     pairs = pairs.select(*_ACCOUNT, "in_day", F.col("out_day").alias("day"), "in_day_from", "in_day_to")
     pieces = taken.join(pairs, _DAY).where((F.col("out_from") < F.col("in_day_to")) & (F.col("in_day_from") < F.col("out_to")))
 
     # Every place where a deposit or a withdrawal ends closes a stretch of money with one fate.
+    # The first stretch of a day starts where its first deposit does, or the day that a withdrawal takes from.
     no_time = F.lit(None).cast("timestamp_ntz")
     ends = paid_in.select(
-        *_ACCOUNT, F.col("day").alias("in_day"), F.col("in_to").alias("to"), F.col("at").alias("deposited"), no_time.alias("withdrawn")
+        *_ACCOUNT,
+        F.col("day").alias("in_day"),
+        F.col("in_to").alias("to"),
+        in_from.alias("start"),
+        F.col("at").alias("deposited"),
+        no_time.alias("withdrawn"),
     ).unionByName(
         pieces.select(
-            *_ACCOUNT, "in_day", F.least("out_to", "in_day_to").alias("to"), no_time.alias("deposited"), F.col("at").alias("withdrawn")
+            *_ACCOUNT,
+            "in_day",
+            F.least("out_to", "in_day_to").alias("to"),
+            F.col("in_day_from").alias("start"),
+            no_time.alias("deposited"),
+            F.col("at").alias("withdrawn"),
         )
     )
     day = [*_ACCOUNT, "in_day"]
-    stretches = ends.groupBy(*day, "to").agg(F.max("deposited").alias("deposited"), F.max("withdrawn").alias("withdrawn"))
+    stretches = ends.groupBy(*day, "to").agg(
+        F.min("start").alias("start"), F.max("deposited").alias("deposited"), F.max("withdrawn").alias("withdrawn")
+    )
     backwards = Window.partitionBy(*day).orderBy(F.desc("to"))
     matched = (
         stretches.withColumn("deposited_at", F.last("deposited", ignorenulls=True).over(backwards))
         .withColumn("withdrawn_at", F.last("withdrawn", ignorenulls=True).over(backwards))
-        .withColumn("from", F.lead("to").over(backwards))
-        .join(deposit_days.select(*day, "in_day_from"), day)
-        .select(*_ACCOUNT, "deposited_at", "withdrawn_at", _money(F.col("to") - F.coalesce("from", "in_day_from")).alias("amount"))
+        .withColumn("from", F.coalesce(F.lead("to").over(backwards), "start"))
+        .select(*_ACCOUNT, "deposited_at", "withdrawn_at", _money(F.col("to") - F.col("from")).alias("amount"))
     )
     missing = places.where(F.col("uncovered") > 0).select(
         *_ACCOUNT, no_time.alias("deposited_at"), F.col("at").alias("withdrawn_at"), F.col("uncovered").alias("amount")

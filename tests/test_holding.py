@@ -9,6 +9,7 @@ from edge_data import edge_feeds, ts
 from helpers import bag_difference
 from starledger import schemas
 from starledger.operators import facts
+from starledger.plans import holding
 from starledger.plans.holding import deposit_holding_time
 
 
@@ -94,3 +95,31 @@ def test_stored_sums_give_the_same_rows(spark, workdir):
     got = deposit_holding_time(paid_in, paid_out, f"{workdir}/sums").collect()
     assert bag_difference(got, deposit_holding_time(paid_in, paid_out).collect()) is None
     assert spark.read.parquet(f"{workdir}/sums").count() > 0
+
+
+def test_running_sums_read_the_facts_once(spark, workdir):
+    feeds = edge_feeds(spark)
+    for name in ("deposits", "withdrawals"):
+        getattr(feeds, name).write.parquet(f"{workdir}/{name}")
+    paid_in = facts.fact_deposits(spark.read.parquet(f"{workdir}/deposits"))
+    places = holding._positions(holding._flows(paid_in, facts.fact_withdrawals(spark.read.parquet(f"{workdir}/withdrawals"))))
+    assert places.collect()
+    plan = places._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 2 and "ReusedExchange" in plan
+
+
+def test_first_money_of_a_day_is_taken_over_several_days(spark):
+    one, two, three = ts("2024-01-01 10:00"), ts("2024-01-02 10:00"), ts("2024-01-03 10:00")
+    deposits = [("a", at, Decimal(4), "USD", "complete") for at in (one, two, two + dt.timedelta(hours=1))]
+    deposits += [(None, one, Decimal(4), "USD", "complete"), ("a", None, Decimal(4), "USD", "complete"), ("a", one, None, "USD", "complete")]
+    withdrawals = [("a", two, Decimal(5), "USD", "complete"), ("a", three, Decimal(3), "USD", "complete")]
+    late = two + dt.timedelta(hours=1)
+    assert bag_difference(
+        run(spark, deposits, withdrawals),
+        [
+            ("a", "USD", one, two, Decimal(4), 86400.0),
+            ("a", "USD", two, two, Decimal(1), 0.0),
+            ("a", "USD", two, three, Decimal(3), 86400.0),
+            ("a", "USD", late, None, Decimal(4), None),
+        ],
+    ) is None
