@@ -70,8 +70,19 @@ class SnapshotIncomplete(RuntimeError):
     """A snapshot was read before all of its tables were written."""
 
 
-def build_tables(spark: SparkSession, feeds: Feeds, catalogues: Catalogues) -> dict[str, DataFrame]:
-    """Every dimension, bridge and fact of the star as lazy DataFrames."""
+def build_tables(
+    spark: SparkSession, feeds: Feeds, catalogues: Catalogues, sort_facts: bool = False
+) -> dict[str, DataFrame]:
+    """Every dimension, bridge and fact of the star as lazy DataFrames.
+
+    With ``sort_facts``, each partition of a fact is in order of time. The feeds
+    are sorted for that, since their rows are narrower than those of the facts
+    and more of them fit into a task's memory.
+    """
+    events = [feeds.deposits, feeds.withdrawals, feeds.login_events]
+    if sort_facts:
+        events = [feed.sortWithinPartitions("event_timestamp") for feed in events]
+    deposits, withdrawals, _ = events
     return {
         "DimDate": dim_date(spark),
         "DimUsers": dim_users(feeds.users),
@@ -80,9 +91,9 @@ def build_tables(spark: SparkSession, feeds: Feeds, catalogues: Catalogues) -> d
         "DimJurisdictions": dim_jurisdictions(catalogues.jurisdictions),
         "DimCurrencies": dim_currencies(feeds.deposits, feeds.withdrawals),
         "ProductJurisdiction": product_jurisdiction(catalogues.products, catalogues.jurisdictions),
-        "FactDeposits": fact_deposits(feeds.deposits),
-        "FactWithdrawals": fact_withdrawals(feeds.withdrawals),
-        "FactUserActivity": fact_user_activity(feeds.deposits, feeds.withdrawals, feeds.login_events),
+        "FactDeposits": fact_deposits(deposits),
+        "FactWithdrawals": fact_withdrawals(withdrawals),
+        "FactUserActivity": fact_user_activity(*events),
     }
 
 
@@ -110,14 +121,20 @@ def snapshot_state(spark: SparkSession, output_root: str, logical_date: str | dt
     return rows[0]["state"] if rows else None
 
 
-def save_star_table(df: DataFrame, folder: str, name: str, fmt: str = "parquet", partition_facts: bool = False) -> str:
+def save_star_table(
+    df: DataFrame, folder: str, name: str, fmt: str = "parquet", partition_facts: bool = False, facts_sorted: bool = False
+) -> str:
     """Write one table of the snapshot in ``folder``, facts sorted by time or partitioned by their day.
 
+    ``facts_sorted`` says that the partitions of a fact are in order of time already.
     CSV files are compressed: the activity fact repeats both money feeds, and
     days, currency keys and tags make most of its text.
     """
     by_day = [FACT_PARTITIONS[name]] if name in FACT_PARTITIONS else []
-    layout = {"partition_by": by_day} if partition_facts else {"sort_by": by_day and [*by_day, "event_timestamp"]}
+    if partition_facts:
+        layout = {"partition_by": by_day}
+    else:
+        layout = {"sort_by": [*by_day, "event_timestamp"] if by_day and not facts_sorted else []}
     return save_table(df, f"{folder}/{name}", fmt, gzip=True, **layout)
 
 
@@ -129,6 +146,7 @@ def write_snapshot(
     fmt: str = "parquet",
     parallel_writes: int = 4,
     partition_facts: bool = False,
+    facts_sorted: bool = False,
 ) -> str:
     """Write all tables of one logical date, marker last; returns the folder.
 
@@ -144,7 +162,8 @@ def write_snapshot(
     set_status(spark, folder, day, "building", run_id)
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
         futures = [
-            pool.submit(save_star_table, tables[name], folder, name, fmt, partition_facts) for name in STAR_TABLES
+            pool.submit(save_star_table, tables[name], folder, name, fmt, partition_facts, facts_sorted)
+            for name in STAR_TABLES
         ]
         for future in futures:
             future.result()
@@ -212,8 +231,11 @@ def build_star(
     """
     feeds = load_feeds(spark, input_dir, input_format, paths)
     catalogues = load_catalogues(spark, input_dir, input_format, paths)
-    tables = build_tables(spark, feeds, catalogues)
-    write_snapshot(spark, tables, output_root, logical_date, fmt, partition_facts=partition_facts)
+    in_order = not partition_facts
+    tables = build_tables(spark, feeds, catalogues, sort_facts=in_order)
+    write_snapshot(
+        spark, tables, output_root, logical_date, fmt, partition_facts=partition_facts, facts_sorted=in_order
+    )
     saved = read_snapshot(spark, tables, output_root, logical_date, fmt, partition_facts)
     register_views(saved)
     return _row_counts(saved)

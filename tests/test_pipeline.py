@@ -114,7 +114,20 @@ def test_facts_are_sorted_by_day_or_partitioned(spark, drop, workdir):
     for f in glob.glob(f"{out}/2024/1/31/FactDeposits/*.parquet"):
         days = [r.deposit_date for r in spark.read.parquet(f).collect()]
         assert days == sorted(days, key=lambda d: (d is not None, d))
+    for f in glob.glob(f"{out}/2024/1/31/FactUserActivity/*.parquet"):
+        times = [r.event_timestamp for r in spark.read.parquet(f).collect()]
+        assert times == sorted(times, key=lambda t: (t is not None, t))
     parted = f"{workdir}/parted"
     counts = star.build_star(spark, drop, parted, "2024-01-31", partition_facts=True).collect()
     assert {r.table_name: r.row_count for r in counts} == EXPECTED_COUNTS
     assert glob.glob(f"{parted}/2024/1/31/FactDeposits/deposit_date=2024-01-01")
+
+
+def test_facts_are_sorted_before_their_columns_are_computed(spark, drop):
+    feeds, catalogues = star.load_feeds(spark, drop), star.load_catalogues(spark, drop)
+    plain, tables = (star.build_tables(spark, feeds, catalogues, sort_facts=x) for x in (False, True))
+    for name in star.FACT_PARTITIONS:
+        assert bag_difference(tables[name].collect(), plain[name].collect()) is None
+    # The currency key is computed above the sort, which holds the feed's own columns.
+    above, _, below = tables["FactDeposits"]._jdf.queryExecution().optimizedPlan().toString().partition("Sort [")
+    assert "md5" in above and below and "md5" not in below
